@@ -136,44 +136,25 @@ def tile_features(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _day_layers(days, layers_of):
-    return [(d, r, layer) for d, r in days for layer in layers_of(d)]
-
-
 def stage_days(spark: SparkSession, staged: DataFrame, root: str, days: list[tuple[str, str]], layers_of) -> None:
-    """Overwrite each listed day of a staged store; every requested layer of a day is
-    rewritten, so a layer that disappeared in a rerun becomes empty."""
-    SK.replace_days(staged, root, days, partition_by=("layer",))
-    schema = staged.drop("dataset", "run_date", "layer").schema
-    empty = spark.createDataFrame([], schema)
-    for dataset, run_date, layer in _day_layers(days, layers_of):
-        path = SK.partition_path(root, dataset=dataset, run_date=run_date, layer=layer)
-        if not _exists(spark, path):
-            empty.write.mode("overwrite").parquet(path)
-
+    """Replace the listed days of a staged store in one write; every requested
+    layer of a day is replaced, so a layer that disappeared in a rerun becomes empty."""
+    SK.replace_days(staged, root, days, partition_by=("layer",), leaves=lambda d: [(x,) for x in layers_of(d)])
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
-
-def stage_entity_day(spark: SparkSession, landed_root: str, staged_root: str,
-                     days: list[tuple[str, str]]) -> None:
+def stage_entity_days(spark: SparkSession, landed_root: str, staged_root: str,
+                      days: list[tuple[str, str]]) -> None:
     """Restage entity days from the landed store."""
-    for dataset, run_date in days:
-        landed = LD.read_landed(spark, landed_root, LANDED_ENTITY_SCHEMA, dataset, run_date)
-        stage_days(spark, entity_features(EN.classify(landed)), staged_root, [(dataset, run_date)],
-                   lambda d: [d])
+    landed = LD.read_landed(spark, landed_root, LANDED_ENTITY_SCHEMA)
+    stage_days(spark, entity_features(EN.classify(landed)), staged_root, days, lambda d: [d])
 
 
-def stage_tile_day(spark: SparkSession, landed_root: str, staged_root: str, days: list[tuple[str, str]]) -> None:
+def stage_tile_days(spark: SparkSession, landed_root: str, staged_root: str, days: list[tuple[str, str]]) -> None:
     """Restage tile days from the landed store; failed tiles yield no features."""
-    for dataset, run_date in days:
-        landed = LD.read_landed(spark, landed_root, LANDED_TILE_SCHEMA, dataset, run_date)
-        dec = TL.decode_tiles(landed, TL.TILE_LAYERS, carry=C.TILE_CARRY)
-        stage_days(spark, tile_features(dec), staged_root, [(dataset, run_date)],
-                   lambda d: TL.TILE_LAYERS.get(d, ()))
+    landed = LD.read_landed(spark, landed_root, LANDED_TILE_SCHEMA)
+    landed = landed.where(F.col("dataset").isin(*{d for d, _ in days}) & F.col("run_date").isin(*{r for _, r in days}))
+    dec = TL.decode_tiles(landed, TL.TILE_LAYERS, carry=C.TILE_CARRY)
+    stage_days(spark, tile_features(dec), staged_root, days, lambda d: TL.TILE_LAYERS.get(d, ()))
 
 
 def read_staged(spark: SparkSession, root: str, schema: T.StructType, dataset: str | None = None,
@@ -189,7 +170,7 @@ def stage_entity_features(spark: SparkSession, data_dir: str, root: str | None =
     raw = TB.read_entity_payloads(spark, data_dir)
     landed_root, staged_root = under(root, "landed", "entity"), under(root, "staged", "entity")
     days = LD.land_payloads(spark, raw, landed_root, LD.ENTITY_REQUEST_KEY)
-    stage_entity_day(spark, landed_root, staged_root, days)
+    stage_entity_days(spark, landed_root, staged_root, days)
     return read_staged(spark, staged_root, STAGED_ENTITY_SCHEMA).select(*STAGED_ENTITY_COLUMNS)
 
 
@@ -199,7 +180,7 @@ def stage_tile_features(spark: SparkSession, data_dir: str, root: str | None = N
     raw = TB.read_tile_payloads(spark, data_dir)
     landed_root, staged_root = under(root, "landed", "tile"), under(root, "staged", "tile")
     days = LD.land_payloads(spark, raw, landed_root, LD.TILE_REQUEST_KEY)
-    stage_tile_day(spark, landed_root, staged_root, days)
+    stage_tile_days(spark, landed_root, staged_root, days)
     return read_staged(spark, staged_root, STAGED_TILE_SCHEMA).select(*STAGED_TILE_COLUMNS)
 
 
@@ -238,7 +219,7 @@ def _load_entities(spark, data_dir, root, dataset, run_date, allow_partial, tabl
     landed = LD.read_landed(spark, landed_root, LANDED_ENTITY_SCHEMA, dataset, run_date)
     failed = EN.classify(landed).where(F.col("state") == "failed").count()
     check_publishable(failed, f"{dataset} {run_date}", allow_partial)
-    stage_entity_day(spark, landed_root, staged_root, [(dataset, run_date)])
+    stage_entity_days(spark, landed_root, staged_root, [(dataset, run_date)])
     staged = read_staged(spark, staged_root, STAGED_ENTITY_SCHEMA, dataset, run_date, dataset)
     cut = C.area_cutoffs(TB.read_areas(spark, data_dir))
     rows = FL.filter_since(staged.join(cut, "area_id"), dataset)
@@ -295,7 +276,7 @@ def _load_tiles(spark, data_dir, root, dataset, run_date, allow_partial, table_p
     landed = LD.read_landed(spark, landed_root, LANDED_TILE_SCHEMA, dataset, run_date)
     failed = TL.tile_rows(TL.decode_tiles(landed, TL.TILE_LAYERS)).where(F.col("state") == "failed").count()
     check_publishable(failed, f"{dataset} {run_date}", allow_partial)
-    stage_tile_day(spark, landed_root, staged_root, [(dataset, run_date)])
+    stage_tile_days(spark, landed_root, staged_root, [(dataset, run_date)])
     cut = C.area_cutoffs(TB.read_areas(spark, data_dir))
     out = {}
     for layer in TL.TILE_LAYERS[dataset]:

@@ -97,15 +97,13 @@ def land_payloads(spark: SparkSession, payloads: DataFrame, root: str, request_k
 
     Bodies are written unchanged (zero-byte bodies included, unlike a file
     listing); urls and error texts are written with the credential masked.
-    Each day's folder is overwritten as a whole, so a rerun replaces only its
-    day and a day with no rows becomes empty. Returns the days written.
+    Each landed day's folder is replaced as a whole, so a rerun replaces only
+    its day and a listed day with no rows becomes empty. Returns the days.
     """
+    from kerbside.sources.sinks import replace_days
+
     days = list(days) if days is not None else payload_days(payloads)
-    landed = redacted(resolve_landed(payloads, request_key))
-    for dataset, run_date in days:
-        (only_days(landed, dataset, run_date).drop(*DAY_COLS)
-         .write.mode("overwrite").parquet(day_path(root, dataset, run_date)))
-    return days
+    return replace_days(redacted(resolve_landed(payloads, request_key)), root, days)
 
 
 def read_landed(spark: SparkSession, root: str, schema, dataset: str | None = None,

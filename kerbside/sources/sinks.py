@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -12,20 +13,53 @@ def partition_path(root: str, **keys: str) -> str:
     return "/".join([root.rstrip("/")] + [f"{k}={v}" for k, v in keys.items()])
 
 
-def replace_days(df: DataFrame, root: str, days: Iterable[tuple[str, str]],
-                 partition_by: Sequence[str] = ()) -> list[tuple[str, str]]:
-    """Overwrite ``root/dataset=../run_date=..`` for each listed day with its rows.
+def _fs(spark, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
 
-    The day filter is pushed down to the source, so each write reads only its
-    day. A listed day with no rows becomes empty; days not listed are untouched.
+def written_since(spark, path: str, since_ms: int) -> bool:
+    """Whether ``path`` holds a data file modified at or after ``since_ms`` (metadata only)."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return False
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        st = it.next()
+        name = st.getPath().getName()
+        if not name.startswith(("_", ".")) and st.getModificationTime() >= since_ms:
+            return True
+    return False
+
+
+def replace_days(df: DataFrame, root: str, days: Iterable[tuple[str, str]],
+                 partition_by: Sequence[str] = (), leaves=None) -> list[tuple[str, str]]:
+    """Replace the listed days of a store partitioned by dataset, run_date (and ``partition_by``).
+
+    One write job with dynamic partition overwrite replaces every partition the
+    rows reach; days not listed are untouched. Listed leaf folders the rows did
+    not reach (a day, or a day's layer, that has no rows any more) are then
+    overwritten empty. ``leaves(dataset)`` lists a dataset's expected values of
+    ``partition_by``. Returns the days.
     """
-    days = list(days)
+    days = sorted(set(days))
+    if not days:
+        return days
+    spark = df.sparkSession
+    keys = F.concat_ws("\u0001", F.col("dataset"), F.col("run_date"))
+    wanted = df.where(F.col("dataset").isin(*{d for d, _ in days}) & F.col("run_date").isin(*{r for _, r in days})
+                      & keys.isin(*[f"{d}\u0001{r}" for d, r in days]))
+    started = int(time.time() * 1000) - 1
+    (wanted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("dataset", "run_date", *partition_by).parquet(root))
+    schema = df.drop("dataset", "run_date", *partition_by).schema
     for dataset, run_date in days:
-        part = df.where((F.col("dataset") == dataset) & (F.col("run_date") == run_date)).drop("dataset", "run_date")
-        w = part.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(partition_path(root, dataset=dataset, run_date=run_date))
+        combos = [dict(zip(partition_by, v)) for v in (leaves(dataset) if leaves else [()])]
+        for combo in combos:
+            path = partition_path(root, dataset=dataset, run_date=run_date, **combo)
+            if not written_since(spark, path, started):
+                spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
     return days
 
 

@@ -12,6 +12,7 @@ the batch sizes, arrival order, or stops and restarts from the checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbside.plans import common as C
@@ -46,10 +47,9 @@ def restage_days(spark: SparkSession, kind: str, raw_root: str, staged_root: str
     schema, key = KINDS[kind]
     raw = spark.read.schema(_raw_schema(schema)).option("basePath", raw_root).parquet(raw_root)
     layers_of = (lambda d: [d]) if kind == "entity" else (lambda d: TL.TILE_LAYERS.get(d, ()))
-    for dataset, run_date in days:
-        day = LD.only_days(raw, dataset, run_date).drop("batch")
-        landed = LD.resolve_landed(day, key)
-        J.stage_days(spark, _staged_rows(kind, landed), staged_root, [(dataset, run_date)], layers_of)
+    touched = raw.where(F.col("dataset").isin(*{d for d, _ in days}) & F.col("run_date").isin(*{r for _, r in days}))
+    landed = LD.resolve_landed(touched.drop("batch"), key)
+    J.stage_days(spark, _staged_rows(kind, landed), staged_root, days, layers_of)
 
 
 def batch_handler(spark: SparkSession, kind: str, raw_root: str, staged_root: str):
