@@ -325,3 +325,64 @@ def density_forecast(spark: SparkSession, data_dir: str, cap: int = 500, safety:
     return j.select("area_id", "payloads", "mean_density", F.col("p_density").alias("density_q"), "capped_share",
                     "step", (F.col("p_density") * F.col("step") * F.col("step")).alias("expected_records"),
                     F.when(F.col("p_density") > 0, rec).alias("recommended_step"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each states the result of the query of the same name over views named after the tables.
+# Grid sizes use integer arithmetic on bounds scaled by 1e8, so they are exact.
+
+_GRID_SQL = """
+WITH a AS (
+  SELECT area_id, CAST(round(west * 100000000) AS BIGINT) w, CAST(round(south * 100000000) AS BIGINT) s,
+         CAST(round(east * 100000000) AS BIGINT) e, CAST(round(north * 100000000) AS BIGINT) n,
+         CAST(round(step * 100000000) AS BIGINT) st
+  FROM areas WHERE step IS NOT NULL AND step > 0 AND east > west AND north > south),
+c AS (SELECT *, {nx} AS nx, {ny} AS ny FROM a),
+x AS (SELECT *, unnest(range(1, nx + 1)) AS ix FROM c),
+xy AS (SELECT *, unnest(range(1, ny + 1)) AS iy FROM x)
+SELECT area_id, ix, iy,
+  CAST(CAST(w + (ix - 1) * st AS DECIMAL(18,0)) * 0.00000001 AS DECIMAL(12,8)) AS west,
+  CAST(CAST(s + (iy - 1) * st AS DECIMAL(18,0)) * 0.00000001 AS DECIMAL(12,8)) AS south,
+  CAST(CAST({east} AS DECIMAL(18,0)) * 0.00000001 AS DECIMAL(12,8)) AS east,
+  CAST(CAST({north} AS DECIMAL(18,0)) * 0.00000001 AS DECIMAL(12,8)) AS north
+FROM xy
+"""
+
+BBOX_GRID_SQL = _GRID_SQL.format(nx="(e - w + st - 1) // st", ny="(n - s + st - 1) // st",
+                                 east="least(w + ix * st, e)", north="least(s + iy * st, n)")
+BBOX_GRID_DROP_SQL = _GRID_SQL.format(nx="(e - w) // st", ny="(n - s) // st", east="w + ix * st", north="s + iy * st")
+
+_TILE_COVER_SQL = """
+WITH a AS (
+  SELECT area_id, zoom AS z, pow(2, zoom) AS nt,
+         CAST(west AS DOUBLE) w, CAST(east AS DOUBLE) e,
+         least(greatest(CAST(north AS DOUBLE), -85.05112878), 85.05112878) n,
+         least(greatest(CAST(south AS DOUBLE), -85.05112878), 85.05112878) s
+  FROM areas WHERE zoom IS NOT NULL AND east >= west AND north >= south),
+r AS (
+  SELECT area_id, z, nt,
+    least(greatest(CAST({f}(nt * (w + 180) / 360) AS BIGINT), 0), CAST(nt AS BIGINT) - 1) x0,
+    least(greatest(CAST({f}(nt * (e + 180) / 360) AS BIGINT), 0), CAST(nt AS BIGINT) - 1) x1,
+    least(greatest(CAST({f}(nt * (1 - asinh(tan(radians(n))) / pi()) / 2) AS BIGINT), 0), CAST(nt AS BIGINT) - 1) y0,
+    least(greatest(CAST({f}(nt * (1 - asinh(tan(radians(s))) / pi()) / 2) AS BIGINT), 0), CAST(nt AS BIGINT) - 1) y1
+  FROM a),
+x AS (SELECT *, unnest(range(x0, x1 + 1)) AS tile_x FROM r)
+SELECT area_id, z, tile_x, unnest(range(y0, y1 + 1)) AS tile_y FROM x
+"""
+
+TILE_COVER_SQL = _TILE_COVER_SQL.format(f="floor")
+TILE_COVER_NEAREST_SQL = _TILE_COVER_SQL.format(f="round")
+
+CLASSIFY_PAYLOADS_SQL = """
+WITH p AS (SELECT DISTINCT fetch_id, status, body FROM entity_payloads),
+t AS (SELECT fetch_id, status,
+             CASE WHEN body IS NULL OR octet_length(body) = 0 THEN NULL ELSE try(decode(body)) END AS txt FROM p),
+j AS (SELECT fetch_id, status, CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN txt END AS js FROM t),
+k AS (SELECT fetch_id,
+             status IS NULL OR status NOT BETWEEN 200 AND 299 OR js IS NULL
+               OR coalesce(json_type(js, '$.data'), '') <> 'ARRAY' AS failed, js FROM j)
+SELECT fetch_id,
+  CASE WHEN failed THEN 'failed' WHEN json_array_length(js, '$.data') = 0 THEN 'empty' ELSE 'ok' END AS state,
+  CASE WHEN failed THEN NULL ELSE CAST(json_array_length(js, '$.data') AS INTEGER) END AS records
+FROM k
+"""

@@ -13,6 +13,7 @@ costs the tasks of the current step. Publishing replaces the whole target.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -149,11 +150,16 @@ def stage_entity_days(spark: SparkSession, landed_root: str, staged_root: str,
     stage_days(spark, entity_features(EN.classify(landed)), staged_root, days, lambda d: [d])
 
 
-def stage_tile_days(spark: SparkSession, landed_root: str, staged_root: str, days: list[tuple[str, str]]) -> None:
-    """Restage tile days from the landed store; failed tiles yield no features."""
+def decode_landed_days(spark: SparkSession, landed_root: str, days: list[tuple[str, str]]) -> DataFrame:
     landed = LD.read_landed(spark, landed_root, LANDED_TILE_SCHEMA)
     landed = landed.where(F.col("dataset").isin(*{d for d, _ in days}) & F.col("run_date").isin(*{r for _, r in days}))
-    dec = TL.decode_tiles(landed, TL.TILE_LAYERS, carry=C.TILE_CARRY)
+    return TL.decode_tiles(landed, TL.TILE_LAYERS, carry=C.TILE_CARRY)
+
+
+def stage_tile_days(spark: SparkSession, landed_root: str, staged_root: str, days: list[tuple[str, str]],
+                    decoded: DataFrame | None = None) -> None:
+    """Restage tile days from the landed store (or their given decode); failed tiles yield no features."""
+    dec = decoded if decoded is not None else decode_landed_days(spark, landed_root, days)
     stage_days(spark, tile_features(dec), staged_root, days, lambda d: TL.TILE_LAYERS.get(d, ()))
 
 
@@ -273,10 +279,14 @@ def _load_tiles(spark, data_dir, root, dataset, run_date, allow_partial, table_p
     raw = LD.only_days(TB.read_tile_payloads(spark, data_dir), dataset, run_date)
     landed_root, staged_root = under(root, "landed", "tile"), under(root, "staged", "tile")
     LD.land_payloads(spark, raw, landed_root, LD.TILE_REQUEST_KEY, days=[(dataset, run_date)])
-    landed = LD.read_landed(spark, landed_root, LANDED_TILE_SCHEMA, dataset, run_date)
-    failed = TL.tile_rows(TL.decode_tiles(landed, TL.TILE_LAYERS)).where(F.col("state") == "failed").count()
-    check_publishable(failed, f"{dataset} {run_date}", allow_partial)
-    stage_tile_days(spark, landed_root, staged_root, [(dataset, run_date)])
+    # Decode once: the guard and the staging both read this (spilled to disk if large).
+    decoded = decode_landed_days(spark, landed_root, [(dataset, run_date)]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        failed = TL.tile_rows(decoded).where(F.col("state") == "failed").count()
+        check_publishable(failed, f"{dataset} {run_date}", allow_partial)
+        stage_tile_days(spark, landed_root, staged_root, [(dataset, run_date)], decoded)
+    finally:
+        decoded.unpersist()
     cut = C.area_cutoffs(TB.read_areas(spark, data_dir))
     out = {}
     for layer in TL.TILE_LAYERS[dataset]:
@@ -333,3 +343,20 @@ def load_by_mode(spark: SparkSession, data_dir: str, root: str | None = None, mo
     if mode == "point":
         return load_tile_points(spark, data_dir, root)
     return load_tile_signs(spark, data_dir, root)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LAND_ENTITY_PAYLOADS_SQL = r"""
+WITH e AS (SELECT DISTINCT * FROM entity_payloads),
+runs AS (SELECT dataset, run_date, run_id, min(fetched_at) AS started FROM e GROUP BY ALL),
+latest AS (SELECT dataset, run_date, arg_max(run_id, started) AS run_id FROM runs GROUP BY ALL),
+k AS (SELECT e.*, row_number() OVER (PARTITION BY e.dataset, e.run_date, e.cell_key
+                                     ORDER BY e.fetched_at DESC, e.fetch_id DESC) AS rn
+      FROM e JOIN latest USING (dataset, run_date, run_id))
+SELECT dataset, run_date, cell_key, run_id, fetch_id, status, CAST(octet_length(body) AS INTEGER) AS body_bytes,
+       timezone('UTC', fetched_at) AS fetched_at,
+       regexp_replace(url, 'access_token=[^&\s]*', 'access_token=***', 'g') AS url,
+       regexp_replace(error, 'access_token=[^&\s]*', 'access_token=***', 'g') AS error
+FROM k WHERE rn = 1
+"""
