@@ -272,11 +272,28 @@ def retry_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.when(F.col("bad") == 1, F.lit("failed")).otherwise(F.lit("missing")).alias("reason")))
 
 
-def latest_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per detected object: the one last seen most recently."""
+def latest_per_feature(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One current row per detected object: the one last seen most recently.
+
+    Landed days are merged into a persistent table in day order, each merge
+    writing a new snapshot ``<root>/latest_features/run_date=<day>`` that the
+    next merge reads; merging a day again changes nothing.
+    """
+    from kerbside.plans.jobs import job_root
+
+    base = f"{job_root(spark, root)}/latest_features"
     pts = C.landed_points(spark, data_dir, "map_features").where(
         F.col("id").isNotNull() & F.col("last_seen_at").isNotNull())
-    return merge_latest(None, pts)
+    days = sorted(r[0] for r in pts.select("run_date").distinct().collect())
+    current = None
+    for day in days:
+        merged = merge_latest(current, pts.where(F.col("run_date") == day))
+        snapshot = f"{base}/run_date={day}"
+        merged.write.mode("overwrite").parquet(snapshot)
+        current = spark.read.parquet(snapshot)
+    if current is None:
+        return merge_latest(None, pts)
+    return current.select(*LATEST_COLUMNS)
 
 
 LATEST_COLUMNS = ("id", "object_value", "object_type", "aligned_direction", "first_seen_at", "last_seen_at",
@@ -296,7 +313,7 @@ def merge_latest(current: DataFrame | None, new_rows: DataFrame) -> DataFrame:
         rows = rows.unionByName(current.select(*cols))
     w = Window.partitionBy("id").orderBy(F.col("last_seen_at").desc(), F.col("run_date").desc(),
                                          F.col("cell_key").asc())
-    return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(*LATEST_COLUMNS)
+    return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(*cols)
 
 
 def density_forecast(spark: SparkSession, data_dir: str, cap: int = 500, safety: float = 0.8,
