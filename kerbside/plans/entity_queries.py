@@ -403,3 +403,39 @@ SELECT fetch_id,
   CASE WHEN failed THEN NULL ELSE CAST(json_array_length(js, '$.data') AS INTEGER) END AS records
 FROM k
 """
+
+_ISO_MS = """CASE json_type(rec, '$.{f}')
+      WHEN 'VARCHAR' THEN epoch_us(try_cast(regexp_replace(json_extract_string(rec, '$.{f}'),
+                                                           '([+-]\\d{{2}})(\\d{{2}})$', '\\1:\\2') AS TIMESTAMPTZ)) // 1000
+      WHEN 'NULL' THEN NULL
+      ELSE try_cast(json_extract(rec, '$.{f}')::VARCHAR AS BIGINT) END"""
+
+READ_ENTITIES_SQL = f"""
+WITH p AS (SELECT DISTINCT fetch_id, status, body FROM entity_payloads),
+t AS (SELECT fetch_id, status,
+             CASE WHEN body IS NULL OR octet_length(body) = 0 THEN NULL ELSE try(decode(body)) END AS txt FROM p),
+j AS (SELECT fetch_id, status, CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN txt END AS js FROM t),
+ok AS (SELECT fetch_id, js FROM j
+       WHERE status BETWEEN 200 AND 299 AND js IS NOT NULL AND json_type(js, '$.data') = 'ARRAY'
+         AND json_array_length(js, '$.data') > 0),
+r AS (SELECT fetch_id, unnest(range(CAST(json_array_length(js, '$.data') AS BIGINT))) AS ordinal, js FROM ok),
+e AS (SELECT fetch_id, ordinal, json_extract(js, '$.data[' || ordinal || ']') AS rec FROM r),
+g AS (SELECT *, json_extract_string(rec, '$.geometry.type') AS geom_type,
+             coalesce(json_array_length(rec, '$.geometry.coordinates'), 0) AS ncoord FROM e)
+SELECT fetch_id, CAST(ordinal AS INTEGER) AS ordinal,
+  CASE json_type(rec, '$.id') WHEN 'VARCHAR' THEN json_extract_string(rec, '$.id') WHEN 'NULL' THEN NULL
+       ELSE json_extract(rec, '$.id')::VARCHAR END AS id,
+  geom_type,
+  CASE WHEN geom_type = 'Point' AND ncoord >= 2
+       THEN try_cast(json_extract(rec, '$.geometry.coordinates[0]')::VARCHAR AS DOUBLE) END AS lon,
+  CASE WHEN geom_type = 'Point' AND ncoord >= 2
+       THEN try_cast(json_extract(rec, '$.geometry.coordinates[1]')::VARCHAR AS DOUBLE) END AS lat,
+  {_ISO_MS.format(f="captured_at")} AS captured_at,
+  try_cast(json_extract_string(rec, '$.exif_orientation') AS INTEGER) AS exif_orientation,
+  json_extract_string(rec, '$.object_value') AS object_value,
+  json_extract_string(rec, '$.object_type') AS object_type,
+  try_cast(json_extract_string(rec, '$.aligned_direction') AS DOUBLE) AS aligned_direction,
+  {_ISO_MS.format(f="first_seen_at")} AS first_seen_at,
+  {_ISO_MS.format(f="last_seen_at")} AS last_seen_at
+FROM g
+"""
