@@ -87,9 +87,17 @@ def classification(payloads: DataFrame) -> DataFrame:
 
 
 def records(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One typed row per record of the ok payloads, with its 0-based ``ordinal``."""
-    ok = classified.where(F.col("state") == "ok")
-    rec = ok.select(*keep, "fetch_id", F.posexplode("doc.data").alias("ordinal", "r"))
+    """One typed row per record of the ok payloads, with its 0-based ``ordinal``.
+
+    Ok means a 2xx status with a non-empty ``data`` array; a null or empty
+    array yields no records, so only the status is filtered and each body is
+    parsed once.
+    """
+    ok = classified.where(_is_2xx(F.col("status")))
+    # The outer form keeps Spark from adding an inferred size(data) > 0 filter,
+    # which would parse every body a second time; its null row is dropped here.
+    rec = (ok.select(*keep, "fetch_id", F.posexplode_outer("doc.data").alias("ordinal", "r"))
+           .where(F.col("ordinal").isNotNull()))
     r = F.col("r")
     geom_type = r["geometry"]["type"]
     coords = r["geometry"]["coordinates"]
