@@ -86,19 +86,42 @@ def _decoder(layers_by_dataset: Mapping[str, Sequence[str]] | None, carry: Seque
     wanted = None if layers_by_dataset is None else {k: frozenset(v) for k, v in layers_by_dataset.items()}
     names = arrow_schema.names
 
+    plain = [n for n in names if n != "parts"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cols = {name: [] for name in names}
+        cols = {name: [] for name in plain}
+        # Geometry is gathered flat (vertex coordinates plus part and row offsets)
+        # and assembled into nested Arrow lists without per-vertex objects.
+        geo = {"rows": [0], "parts": [0], "x": [], "y": [], "null": []}
 
-        def add(carried, **row):
+        def add(carried, parts=None, **row):
             row.update(carried)
-            for name in names:
+            for name in plain:
                 cols[name].append(row.get(name))
+            geo["null"].append(parts is None)
+            if parts is not None:
+                for part in parts:
+                    for x, y in part:
+                        geo["x"].append(x)
+                        geo["y"].append(y)
+                    geo["parts"].append(len(geo["x"]))
+            geo["rows"].append(len(geo["parts"]) - 1)
 
         def flush():
-            batch = pa.RecordBatch.from_arrays(
-                [pa.array(cols[n], type=arrow_schema.field(n).type) for n in names], schema=arrow_schema)
+            arrays = []
+            for n in names:
+                if n == "parts":
+                    vertices = pa.StructArray.from_arrays(
+                        [pa.array(geo["x"], pa.int64()), pa.array(geo["y"], pa.int64())], names=["x", "y"])
+                    inner = pa.ListArray.from_arrays(pa.array(geo["parts"], pa.int32()), vertices)
+                    arrays.append(pa.ListArray.from_arrays(pa.array(geo["rows"], pa.int32()), inner,
+                                                           mask=pa.array(geo["null"], pa.bool_())))
+                else:
+                    arrays.append(pa.array(cols[n], type=arrow_schema.field(n).type))
+            batch = pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
             for v in cols.values():
                 v.clear()
+            geo.update({"rows": [0], "parts": [0], "x": [], "y": [], "null": []})
             return batch
 
         for batch in batches:
@@ -129,9 +152,9 @@ def _decoder(layers_by_dataset: Mapping[str, Sequence[str]] | None, carry: Seque
                 for name, li, fi, extent, feature_id, gtype, parts, attrs in feats:
                     add(carried, fetch_id=fid, state=state, layer=name, layer_index=li, feature_index=fi, extent=extent,
                         feature_id=None if feature_id is None else Decimal(feature_id), geom_type=gtype,
-                        parts=[[{"x": x, "y": y} for x, y in p] for p in parts],
+                        parts=parts,
                         attributes=list(attrs.items()))
-                if len(cols["fetch_id"]) >= _FLUSH_ROWS:
+                if len(cols["fetch_id"]) >= _FLUSH_ROWS or len(geo["x"]) >= 8 * _FLUSH_ROWS:
                     yield flush()
         if cols["fetch_id"]:
             yield flush()
