@@ -281,7 +281,7 @@ def latest_per_feature(spark: SparkSession, data_dir: str, root: str | None = No
     """
     from kerbside.plans.jobs import job_root
 
-    base = f"{job_root(spark, root)}/latest_features"
+    base = f"{job_root(spark, root, data_dir)}/latest_features"
     pts = C.landed_points(spark, data_dir, "map_features").where(
         F.col("id").isNotNull() & F.col("last_seen_at").isNotNull())
     days = sorted(r[0] for r in pts.select("run_date").distinct().collect())

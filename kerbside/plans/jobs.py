@@ -13,6 +13,8 @@ costs the tasks of the current step. Publishing replaces the whole target.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,9 +46,19 @@ class PartialDayError(RuntimeError):
     """A landed day holds failed payloads and partial publishing was not allowed."""
 
 
-def job_root(spark: SparkSession, root: str | None) -> str:
-    """The given root, or ``<spark.checkpoint.dir>/kerbside`` on the shared file system."""
-    return root if root else under(work_folder(spark), "kerbside")
+def job_root(spark: SparkSession, root: str | None, data_dir: str | None = None) -> str:
+    """The given root, or ``<spark.checkpoint.dir>/kerbside/<input key>`` on the shared file system.
+
+    The default is keyed by the input folder, so stores built from different
+    inputs never mix days.
+    """
+    if root:
+        return root
+    base = under(work_folder(spark), "kerbside")
+    if data_dir:
+        key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+        base = under(base, key)
+    return base
 
 
 # ---------------------------------------------------------------- staged schemas
@@ -172,7 +184,7 @@ def read_staged(spark: SparkSession, root: str, schema: T.StructType, dataset: s
 
 def stage_entity_features(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land and stage every day of the entity payload table; returns the staged store."""
-    root = job_root(spark, root)
+    root = job_root(spark, root, data_dir)
     raw = TB.read_entity_payloads(spark, data_dir)
     landed_root, staged_root = under(root, "landed", "entity"), under(root, "staged", "entity")
     days = LD.land_payloads(spark, raw, landed_root, LD.ENTITY_REQUEST_KEY)
@@ -182,7 +194,7 @@ def stage_entity_features(spark: SparkSession, data_dir: str, root: str | None =
 
 def stage_tile_features(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land and stage every day of the tile payload table; returns the staged store."""
-    root = job_root(spark, root)
+    root = job_root(spark, root, data_dir)
     raw = TB.read_tile_payloads(spark, data_dir)
     landed_root, staged_root = under(root, "landed", "tile"), under(root, "staged", "tile")
     days = LD.land_payloads(spark, raw, landed_root, LD.TILE_REQUEST_KEY)
@@ -192,7 +204,7 @@ def stage_tile_features(spark: SparkSession, data_dir: str, root: str | None = N
 
 def land_entity_payloads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land every day of the entity table; returns one row per landed request."""
-    root = job_root(spark, root)
+    root = job_root(spark, root, data_dir)
     landed_root = under(root, "landed", "entity")
     LD.land_payloads(spark, TB.read_entity_payloads(spark, data_dir), landed_root, LD.ENTITY_REQUEST_KEY)
     landed = LD.read_landed(spark, landed_root, LANDED_ENTITY_SCHEMA)
@@ -201,7 +213,7 @@ def land_entity_payloads(spark: SparkSession, data_dir: str, root: str | None =
 
 def land_tile_payloads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land every day of the tile table; returns one row per landed tile request."""
-    root = job_root(spark, root)
+    root = job_root(spark, root, data_dir)
     landed_root = under(root, "landed", "tile")
     LD.land_payloads(spark, TB.read_tile_payloads(spark, data_dir), landed_root, LD.TILE_REQUEST_KEY)
     landed = LD.read_landed(spark, landed_root, LANDED_TILE_SCHEMA)
@@ -218,7 +230,7 @@ def check_publishable(failed: int, what: str, allow_partial: bool) -> None:
 # ---------------------------------------------------------------- entity loads
 
 def _load_entities(spark, data_dir, root, dataset, run_date, allow_partial, table_prefix):
-    root = job_root(spark, root)
+    root = job_root(spark, root, data_dir)
     raw = LD.only_days(TB.read_entity_payloads(spark, data_dir), dataset, run_date)
     landed_root, staged_root = under(root, "landed", "entity"), under(root, "staged", "entity")
     LD.land_payloads(spark, raw, landed_root, LD.ENTITY_REQUEST_KEY, days=[(dataset, run_date)])
@@ -275,7 +287,7 @@ def _publish_tile_layer(spark, staged, cut, layer, target):
 
 
 def _load_tiles(spark, data_dir, root, dataset, run_date, allow_partial, table_prefix):
-    root = job_root(spark, root)
+    root = job_root(spark, root, data_dir)
     raw = LD.only_days(TB.read_tile_payloads(spark, data_dir), dataset, run_date)
     landed_root, staged_root = under(root, "landed", "tile"), under(root, "staged", "tile")
     LD.land_payloads(spark, raw, landed_root, LD.TILE_REQUEST_KEY, days=[(dataset, run_date)])

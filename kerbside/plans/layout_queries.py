@@ -42,7 +42,7 @@ def write_feature_collections(docs: DataFrame, root: str) -> None:
 def to_feature_collections(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """GeoJSON documents of every ok landed cell payload, also written as text files."""
     docs = feature_collections(C.classified_landed(spark, data_dir))
-    write_feature_collections(docs, under(J.job_root(spark, root), "geojson"))
+    write_feature_collections(docs, under(J.job_root(spark, root, data_dir), "geojson"))
     return docs
 
 
@@ -64,7 +64,7 @@ def write_clustered(df: DataFrame, target: str, files: int | None = None) -> Non
 
 def cluster_spatially(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Staged image points of every landed day, laid out by zoom-14 Z-order key."""
-    root = J.job_root(spark, root)
+    root = J.job_root(spark, root, data_dir)
     staged = J.stage_entity_features(spark, data_dir, root).where(F.col("dataset") == "images")
     rows = zorder(staged.select("run_date", "cell_key", "id", "lon", "lat"))
     target = under(root, "clustered", "images")
