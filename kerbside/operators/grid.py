@@ -110,3 +110,27 @@ def assign_cells(points: DataFrame, areas: DataFrame, lon: str = "lon_dec", lat:
     return (j.where(inside & (F.col("_nx") > 0) & (F.col("_ny") > 0))
             .withColumn("ix", ix).withColumn("iy", iy)
             .drop("_w", "_s", "_e", "_n", "_step", "_nx", "_ny"))
+
+
+def cell_counts(areas: DataFrame, edge: str = "clip") -> DataFrame:
+    """``area_id, cells``: the number of grid cells of each area, computed without generating them."""
+    nx = G.grid_size(F.col("west"), F.col("east"), F.col("step"), edge)
+    ny = G.grid_size(F.col("south"), F.col("north"), F.col("step"), edge)
+    return areas.select("area_id", (nx * ny).alias("cells"))
+
+
+def tile_counts(areas: DataFrame, rounding: str = "floor") -> DataFrame:
+    """``area_id, tiles``: the number of tiles in each area's cover, computed from its corner tiles."""
+    r = tile_range(areas, rounding)
+    n = (F.greatest(F.col("x1") - F.col("x0") + 1, F.lit(0))
+         * F.greatest(F.col("y1") - F.col("y0") + 1, F.lit(0)))
+    return r.select("area_id", n.alias("tiles"))
+
+
+def degree_buckets(areas: DataFrame) -> DataFrame:
+    """Each area's 1-degree buckets ``(gx, gy)``: the floor of every longitude and
+    latitude it spans. A point lies in an area only if its bucket is one of them,
+    so rectangles can be matched to points by an equi-join on the bucket."""
+    gx = F.sequence(F.floor("west").cast("bigint"), F.floor("east").cast("bigint"))
+    gy = F.sequence(F.floor("south").cast("bigint"), F.floor("north").cast("bigint"))
+    return (areas.withColumn("gx", F.explode(gx)).withColumn("gy", F.explode(gy)))

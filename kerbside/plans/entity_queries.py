@@ -71,12 +71,16 @@ def points_in_area(spark: SparkSession, data_dir: str, run_date: str = DAY) -> D
     areas = TB.read_areas(spark, data_dir).where(
         (F.col("west") < F.col("east")) & (F.col("south") < F.col("north")))
     ids = C.day_points(spark, data_dir, "images", run_date).groupBy("id").agg(
-        F.min(F.struct("lon_dec", "lat_dec")).alias("p"))
-    # A range join: the rectangle table is small per area; Spark evaluates the
-    # bounds as a join condition, and AQE broadcasts the areas when they are small.
-    cond = ((F.col("p.lon_dec") >= F.col("west")) & (F.col("p.lon_dec") <= F.col("east"))
-            & (F.col("p.lat_dec") >= F.col("south")) & (F.col("p.lat_dec") <= F.col("north")))
-    return ids.join(areas, cond).select("area_id", "id")
+        F.min(F.struct("lon_dec", "lat_dec")).alias("p")).select("id", "p.*")
+    # Rectangles meet points through an equi-join on 1-degree buckets, then the
+    # exact decimal bounds decide; no point is compared with every area.
+    buckets = GR.degree_buckets(areas).select("area_id", "west", "south", "east", "north", "gx", "gy")
+    pts = (ids.withColumn("gx", F.floor("lon_dec").cast("bigint"))
+           .withColumn("gy", F.floor("lat_dec").cast("bigint")))
+    j = pts.join(buckets, ["gx", "gy"])
+    inside = ((F.col("lon_dec") >= F.col("west")) & (F.col("lon_dec") <= F.col("east"))
+              & (F.col("lat_dec") >= F.col("south")) & (F.col("lat_dec") <= F.col("north")))
+    return j.where(inside).select("area_id", "id")
 
 
 def assign_cells(spark: SparkSession, data_dir: str, run_date: str = DAY) -> DataFrame:
