@@ -348,7 +348,7 @@ def density_forecast(spark: SparkSession, data_dir: str, cap: int = 500, safety:
                     F.when(F.col("p_density") > 0, rec).alias("recommended_step"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 # Each states the result of the query of the same name over views named after the tables.
 # Grid sizes use integer arithmetic on bounds scaled by 1e8, so they are exact.
 
@@ -414,19 +414,23 @@ _ISO_MS = """CASE json_type(rec, '$.{f}')
       WHEN 'NULL' THEN NULL
       ELSE try_cast(json_extract(rec, '$.{f}')::VARCHAR AS BIGINT) END"""
 
-READ_ENTITIES_SQL = f"""
-WITH p AS (SELECT DISTINCT fetch_id, status, body FROM entity_payloads),
-t AS (SELECT fetch_id, status,
-             CASE WHEN body IS NULL OR octet_length(body) = 0 THEN NULL ELSE try(decode(body)) END AS txt FROM p),
-j AS (SELECT fetch_id, status, CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN txt END AS js FROM t),
-ok AS (SELECT fetch_id, js FROM j
+def _records_sql(source: str, keep: str = "") -> str:
+    """CTEs ``recs``: one row per record of the ok payloads selected by ``source``
+    (which yields fetch_id, status, body and the ``keep`` columns)."""
+    k = f"{keep}, " if keep else ""
+    return f"""
+p AS ({source}),
+t AS (SELECT *, CASE WHEN body IS NULL OR octet_length(body) = 0 THEN NULL ELSE try(decode(body)) END AS txt FROM p),
+j AS (SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN txt END AS js FROM t),
+ok AS (SELECT * FROM j
        WHERE status BETWEEN 200 AND 299 AND js IS NOT NULL AND json_type(js, '$.data') = 'ARRAY'
          AND json_array_length(js, '$.data') > 0),
-r AS (SELECT fetch_id, unnest(range(CAST(json_array_length(js, '$.data') AS BIGINT))) AS ordinal, js FROM ok),
-e AS (SELECT fetch_id, ordinal, json_extract(js, '$.data[' || ordinal || ']') AS rec FROM r),
+r AS (SELECT *, unnest(range(CAST(json_array_length(js, '$.data') AS BIGINT))) AS ordinal FROM ok),
+e AS (SELECT *, json_extract(js, '$.data[' || ordinal || ']') AS rec FROM r),
 g AS (SELECT *, json_extract_string(rec, '$.geometry.type') AS geom_type,
-             coalesce(json_array_length(rec, '$.geometry.coordinates'), 0) AS ncoord FROM e)
-SELECT fetch_id, CAST(ordinal AS INTEGER) AS ordinal,
+             coalesce(json_array_length(rec, '$.geometry.coordinates'), 0) AS ncoord FROM e),
+recs AS (
+SELECT {k}fetch_id, CAST(ordinal AS INTEGER) AS ordinal,
   CASE json_type(rec, '$.id') WHEN 'VARCHAR' THEN json_extract_string(rec, '$.id') WHEN 'NULL' THEN NULL
        ELSE json_extract(rec, '$.id')::VARCHAR END AS id,
   geom_type,
@@ -441,5 +445,55 @@ SELECT fetch_id, CAST(ordinal AS INTEGER) AS ordinal,
   try_cast(json_extract_string(rec, '$.aligned_direction') AS DOUBLE) AS aligned_direction,
   {_ISO_MS.format(f="first_seen_at")} AS first_seen_at,
   {_ISO_MS.format(f="last_seen_at")} AS last_seen_at
-FROM g
-"""
+FROM g)"""
+
+
+READ_ENTITIES_SQL = ("WITH " + _records_sql("SELECT DISTINCT fetch_id, status, body FROM entity_payloads")
+                     + "\nSELECT * FROM recs")
+
+# The landed rows of entity_payloads: latest run per day, latest try per cell.
+_LANDED_ENTITIES_CTE = """
+dedup AS (SELECT DISTINCT * FROM entity_payloads),
+runs AS (SELECT dataset, run_date, run_id, min(fetched_at) AS started FROM dedup GROUP BY ALL),
+latest AS (SELECT dataset, run_date, arg_max(run_id, started) AS run_id FROM runs GROUP BY ALL),
+ranked AS (SELECT d.*, row_number() OVER (PARTITION BY d.dataset, d.run_date, d.cell_key
+                                          ORDER BY d.fetched_at DESC, d.fetch_id DESC) AS rn
+           FROM dedup d JOIN latest USING (dataset, run_date, run_id)),
+landed AS (SELECT * FROM ranked WHERE rn = 1)"""
+
+
+def _day_points_sql(dataset: str, run_date: str) -> str:
+    """CTEs ending in ``pts``: distinct (area_id, id) Point records of one landed day,
+    the copy of the smallest (fetch_id, ordinal) kept."""
+    src = (f"SELECT fetch_id, status, body, area_id, cell_key FROM landed "
+           f"WHERE dataset = '{dataset}' AND run_date = '{run_date}'")
+    return ("WITH " + _LANDED_ENTITIES_CTE + "," + _records_sql(src, "area_id, cell_key") + """,
+pt AS (SELECT *, row_number() OVER (PARTITION BY area_id, id ORDER BY fetch_id, ordinal) AS k FROM recs
+       WHERE geom_type = 'Point' AND lon IS NOT NULL AND lat IS NOT NULL AND id IS NOT NULL),
+pts AS (SELECT * FROM pt WHERE k = 1)""")
+
+
+ORIENTATION_COUNTS_SQL = _day_points_sql("images", DAY) + """
+SELECT area_id, exif_orientation, count(*) AS images FROM pts GROUP BY area_id, exif_orientation"""
+
+IMAGES_PER_CELL_SQL = ("WITH " + _LANDED_ENTITIES_CTE + "," + _records_sql(
+    f"SELECT fetch_id, status, body, area_id, cell_key FROM landed WHERE dataset = 'images' AND run_date = '{DAY}'",
+    "area_id, cell_key") + f""",
+cls AS (SELECT area_id, cell_key FROM j
+        WHERE status BETWEEN 200 AND 299 AND js IS NOT NULL AND json_type(js, '$.data') = 'ARRAY'),
+per AS (SELECT cell_key, count(DISTINCT id) AS images, max(captured_at) AS latest FROM recs
+        WHERE geom_type = 'Point' AND lon IS NOT NULL AND lat IS NOT NULL AND id IS NOT NULL GROUP BY cell_key)
+SELECT c.area_id, c.cell_key, coalesce(per.images, 0) AS images, per.latest
+FROM cls c LEFT JOIN per USING (cell_key)""")
+
+DUPLICATE_IDS_SQL = ("WITH " + _LANDED_ENTITIES_CTE + "," + _records_sql(
+    "SELECT fetch_id, status, body, dataset, run_date, cell_key FROM landed", "dataset, run_date, cell_key") + """
+SELECT dataset, run_date, id, CAST(count(DISTINCT cell_key) AS INTEGER) AS cells FROM recs
+WHERE id IS NOT NULL GROUP BY dataset, run_date, id HAVING count(DISTINCT cell_key) >= 2""")
+
+CAPTURE_DAYS_SQL = ("WITH " + _LANDED_ENTITIES_CTE + "," + _records_sql(
+    "SELECT fetch_id, status, body, area_id FROM landed WHERE dataset = 'images'", "area_id") + """,
+pt AS (SELECT *, row_number() OVER (PARTITION BY area_id, id ORDER BY fetch_id, ordinal) AS k FROM recs
+       WHERE geom_type = 'Point' AND lon IS NOT NULL AND lat IS NOT NULL AND id IS NOT NULL)
+SELECT area_id, CAST(make_timestamp(captured_at * 1000) AS DATE) AS day, count(*) AS images
+FROM pt WHERE k = 1 AND captured_at IS NOT NULL GROUP BY ALL""")

@@ -357,7 +357,7 @@ def load_by_mode(spark: SparkSession, data_dir: str, root: str | None = None, mo
     return load_tile_signs(spark, data_dir, root)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 LAND_ENTITY_PAYLOADS_SQL = r"""
 WITH e AS (SELECT DISTINCT * FROM entity_payloads),
