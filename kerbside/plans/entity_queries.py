@@ -497,3 +497,20 @@ pt AS (SELECT *, row_number() OVER (PARTITION BY area_id, id ORDER BY fetch_id,
        WHERE geom_type = 'Point' AND lon IS NOT NULL AND lat IS NOT NULL AND id IS NOT NULL)
 SELECT area_id, CAST(make_timestamp(captured_at * 1000) AS DATE) AS day, count(*) AS images
 FROM pt WHERE k = 1 AND captured_at IS NOT NULL GROUP BY ALL""")
+
+_L93_SQL = (f"(700000 + {crs.L93_C!r} * exp(-{crs.L93_N!r} * L) * sin({crs.L93_N!r} * (radians(lon) - radians(3.0))))",
+            f"({crs.L93_YS!r} - {crs.L93_C!r} * exp(-{crs.L93_N!r} * L) * cos({crs.L93_N!r} * (radians(lon) - radians(3.0))))")
+
+REPROJECT_POINTS_SQL = _day_points_sql("images", DAY) + f""",
+iso AS (SELECT area_id, id, lon,
+          0.5 * ln((1 + sin(radians(lat))) / (1 - sin(radians(lat))))
+          - {crs.L93_E!r} * 0.5 * ln((1 + {crs.L93_E!r} * sin(radians(lat))) / (1 - {crs.L93_E!r} * sin(radians(lat))))
+          AS L FROM pts)
+SELECT area_id, id, CAST(floor({_L93_SQL[0]} * 100 + 0.5) AS BIGINT) AS x_cm,
+       CAST(floor({_L93_SQL[1]} * 100 + 0.5) AS BIGINT) AS y_cm FROM iso"""
+
+POINT_TILES_SQL = _day_points_sql("images", DAY) + """,
+f AS (SELECT area_id, id, pow(2, 14) * (lon + 180) / 360 AS fx,
+             pow(2, 14) * (1 - asinh(tan(radians(lat))) / pi()) / 2 AS fy FROM pts)
+SELECT area_id, id, CAST(floor(fx) AS BIGINT) AS tile_x, CAST(floor(fy) AS BIGINT) AS tile_y,
+       CAST(round(fx) AS BIGINT) AS near_x, CAST(round(fy) AS BIGINT) AS near_y FROM f"""
