@@ -514,3 +514,46 @@ f AS (SELECT area_id, id, pow(2, 14) * (lon + 180) / 360 AS fx,
              pow(2, 14) * (1 - asinh(tan(radians(lat))) / pi()) / 2 AS fy FROM pts)
 SELECT area_id, id, CAST(floor(fx) AS BIGINT) AS tile_x, CAST(floor(fy) AS BIGINT) AS tile_y,
        CAST(round(fx) AS BIGINT) AS near_x, CAST(round(fy) AS BIGINT) AS near_y FROM f"""
+
+_CUTOFF_CTE = r"""
+sv AS (SELECT area_id, tz, trim(since) AS s FROM areas),
+sp AS (SELECT area_id, tz, regexp_matches(s, '^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2}))?(Z|[+-]\d{2}:\d{2})?$') AS ok,
+              regexp_extract(s, '^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2}))?(Z|[+-]\d{2}:\d{2})?$',
+                             ['y', 'mo', 'd', 'h', 'mi', 'se', 'off']) AS g FROM sv),
+sl AS (SELECT area_id, tz, ok, g.off AS off,
+              try(make_timestamp(CAST(g.y AS BIGINT), CAST(g.mo AS BIGINT), CAST(g.d AS BIGINT),
+                                 CAST(coalesce(nullif(g.h, ''), '0') AS BIGINT),
+                                 CAST(coalesce(nullif(g.mi, ''), '0') AS BIGINT),
+                                 CAST(coalesce(nullif(g.se, ''), '0') AS DOUBLE))) AS local_ts FROM sp),
+cutoffs AS (
+  SELECT area_id, CASE WHEN NOT ok OR local_ts IS NULL THEN NULL
+    WHEN off = 'Z' THEN epoch_us(local_ts) // 1000
+    WHEN off <> '' THEN epoch_us(local_ts) // 1000
+         - (CASE WHEN substr(off, 1, 1) = '-' THEN -1 ELSE 1 END)
+           * (CAST(substr(off, 2, 2) AS BIGINT) * 60 + CAST(substr(off, 5, 2) AS BIGINT)) * 60000
+    ELSE epoch_us(timezone(coalesce(tz, 'UTC'), local_ts)) // 1000 END AS cutoff_ms
+  FROM sl)"""
+
+SINCE_CUTOFF_SQL = "WITH " + _CUTOFF_CTE + "\nSELECT area_id, cutoff_ms FROM cutoffs"
+
+
+def _load_sql(dataset: str, cols: str) -> str:
+    src = (f"SELECT fetch_id, status, body, area_id FROM landed "
+           f"WHERE dataset = '{dataset}' AND run_date = '{DAY}'")
+    time_col = EN.ENTITY_TIME_COLUMN[dataset]
+    return ("WITH " + _LANDED_ENTITIES_CTE + "," + _records_sql(src, "area_id") + "," + _CUTOFF_CTE + f""",
+pt AS (SELECT r.*, c.cutoff_ms FROM recs r JOIN cutoffs c USING (area_id)
+       WHERE geom_type = 'Point' AND lon IS NOT NULL AND lat IS NOT NULL AND {time_col} >= cutoff_ms),
+iso AS (SELECT *, 0.5 * ln((1 + sin(radians(lat))) / (1 - sin(radians(lat))))
+          - {crs.L93_E!r} * 0.5 * ln((1 + {crs.L93_E!r} * sin(radians(lat))) / (1 - {crs.L93_E!r} * sin(radians(lat))))
+          AS L FROM pt)
+SELECT {cols}, {_L93_SQL[0]} AS x, {_L93_SQL[1]} AS y FROM iso""")
+
+
+LOAD_IMAGES_SQL = _load_sql("images", "area_id, id, captured_at, exif_orientation")
+LOAD_MAP_FEATURES_SQL = _load_sql("map_features", "area_id, id, object_value, object_type, aligned_direction, "
+                                                  "first_seen_at, last_seen_at")
+
+SIGN_INVENTORY_SQL = _day_points_sql("map_features", DAY) + "," + _CUTOFF_CTE + """
+SELECT p.area_id, p.object_value, count(*) AS signs FROM pts p JOIN cutoffs c USING (area_id)
+WHERE p.object_type = 'traffic_sign' AND p.last_seen_at >= c.cutoff_ms GROUP BY p.area_id, p.object_value"""
