@@ -557,3 +557,65 @@ LOAD_MAP_FEATURES_SQL = _load_sql("map_features", "area_id, id, object_value, ob
 SIGN_INVENTORY_SQL = _day_points_sql("map_features", DAY) + "," + _CUTOFF_CTE + """
 SELECT p.area_id, p.object_value, count(*) AS signs FROM pts p JOIN cutoffs c USING (area_id)
 WHERE p.object_type = 'traffic_sign' AND p.last_seen_at >= c.cutoff_ms GROUP BY p.area_id, p.object_value"""
+
+
+def _landed_records_sql(where: str, keep: str) -> str:
+    src = f"SELECT fetch_id, status, body, {keep} FROM landed WHERE {where}"
+    return "WITH " + _LANDED_ENTITIES_CTE + "," + _records_sql(src, keep)
+
+
+LIMIT_PER_CELL_SQL = _landed_records_sql(f"dataset = 'images' AND run_date = '{DAY}'", "cell_key") + """,
+d AS (SELECT DISTINCT cell_key, id FROM recs WHERE id IS NOT NULL),
+rk AS (SELECT cell_key, id, CAST(row_number() OVER (PARTITION BY cell_key ORDER BY id) AS INTEGER) AS rank FROM d)
+SELECT * FROM rk WHERE rank <= 5"""
+
+NEW_IMAGES_PER_RUN_SQL = _landed_records_sql("dataset = 'images'", "area_id, run_date") + """,
+okd AS (SELECT DISTINCT area_id, run_date FROM j
+        WHERE status BETWEEN 200 AND 299 AND js IS NOT NULL AND json_type(js, '$.data') = 'ARRAY'
+          AND json_array_length(js, '$.data') > 0),
+seen AS (SELECT DISTINCT area_id, run_date, id FROM recs
+         WHERE geom_type = 'Point' AND lon IS NOT NULL AND lat IS NOT NULL AND id IS NOT NULL),
+firsts AS (SELECT area_id, id, min(run_date) AS first_day FROM seen GROUP BY ALL),
+per AS (SELECT s.area_id, s.run_date, count(*) AS seen, count(*) FILTER (WHERE s.run_date = f.first_day) AS new
+        FROM seen s JOIN firsts f USING (area_id, id) GROUP BY ALL)
+SELECT o.area_id, o.run_date, coalesce(per.seen, 0) AS seen, coalesce(per.new, 0) AS new
+FROM okd o LEFT JOIN per USING (area_id, run_date)"""
+
+ROLLING_CAPTURE_COUNTS_SQL = _landed_records_sql("dataset = 'images'", "area_id") + """,
+pt AS (SELECT *, row_number() OVER (PARTITION BY area_id, id ORDER BY fetch_id, ordinal) AS k FROM recs
+       WHERE geom_type = 'Point' AND lon IS NOT NULL AND lat IS NOT NULL AND id IS NOT NULL),
+daily AS (SELECT area_id, CAST(make_timestamp(captured_at * 1000) AS DATE) AS day, count(*) AS daily
+          FROM pt WHERE k = 1 AND captured_at IS NOT NULL GROUP BY ALL)
+SELECT a.area_id, a.day, a.daily, CAST(sum(b.daily) AS BIGINT) AS trailing_7d
+FROM daily a JOIN daily b ON a.area_id = b.area_id AND b.day BETWEEN a.day - 6 AND a.day
+GROUP BY a.area_id, a.day, a.daily"""
+
+CAPPED_CELLS_SQL = _landed_records_sql("true", "dataset, run_date, area_id, cell_key") + """
+SELECT dataset, run_date, area_id, cell_key, CAST(json_array_length(js, '$.data') AS INTEGER) AS records FROM ok
+WHERE json_array_length(js, '$.data') >= 500"""
+
+LATEST_PER_FEATURE_SQL = _landed_records_sql("dataset = 'map_features'", "run_date, cell_key") + """,
+c AS (SELECT * FROM recs WHERE geom_type = 'Point' AND lon IS NOT NULL AND lat IS NOT NULL
+                           AND id IS NOT NULL AND last_seen_at IS NOT NULL),
+best AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY last_seen_at DESC, run_date DESC, cell_key) AS k
+         FROM c)
+SELECT id, object_value, object_type, aligned_direction, first_seen_at, last_seen_at, lon, lat, run_date
+FROM best WHERE k = 1"""
+
+FEATURE_CHANGES_SQL = _landed_records_sql(
+    "dataset = 'map_features' AND run_date IN ('20240603', '20240617')", "run_date, area_id, cell_key") + """,
+b AS (SELECT *, substr(cell_key, length(run_date) + length('map_features') + 3) AS bounds FROM j),
+good AS (SELECT bounds FROM b
+         WHERE status BETWEEN 200 AND 299 AND js IS NOT NULL AND json_type(js, '$.data') = 'ARRAY'
+         GROUP BY bounds HAVING count(DISTINCT run_date) = 2),
+rb AS (SELECT r.*, substr(r.cell_key, length(r.run_date) + length('map_features') + 3) AS bounds FROM recs r),
+ls AS (SELECT run_date, area_id, id, max(last_seen_at) AS last_seen FROM rb
+       WHERE geom_type = 'Point' AND lon IS NOT NULL AND lat IS NOT NULL AND id IS NOT NULL
+         AND bounds IN (SELECT bounds FROM good) GROUP BY ALL),
+d1 AS (SELECT * FROM ls WHERE run_date = '20240603'), d2 AS (SELECT * FROM ls WHERE run_date = '20240617'),
+f AS (SELECT coalesce(d1.area_id, d2.area_id) AS area_id, coalesce(d1.id, d2.id) AS id,
+             d1.id IS NOT NULL AS p1, d2.id IS NOT NULL AS p2, d1.last_seen AS last_seen_d1, d2.last_seen AS last_seen_d2
+      FROM d1 FULL JOIN d2 ON d1.area_id = d2.area_id AND d1.id = d2.id)
+SELECT area_id, id, CASE WHEN p1 AND NOT p2 THEN 'removed' WHEN p2 AND NOT p1 THEN 'added' ELSE 'updated' END AS change,
+       last_seen_d1, last_seen_d2
+FROM f WHERE NOT (p1 AND p2) OR last_seen_d1 IS DISTINCT FROM last_seen_d2"""
