@@ -414,22 +414,23 @@ _ISO_MS = """CASE json_type(rec, '$.{f}')
       WHEN 'NULL' THEN NULL
       ELSE try_cast(json_extract(rec, '$.{f}')::VARCHAR AS BIGINT) END"""
 
-def _records_sql(source: str, keep: str = "") -> str:
+def _records_sql(source: str, keep: str = "", prefix: str = "") -> str:
     """CTEs ``recs``: one row per record of the ok payloads selected by ``source``
     (which yields fetch_id, status, body and the ``keep`` columns)."""
     k = f"{keep}, " if keep else ""
+    x = prefix
     return f"""
-p AS ({source}),
-t AS (SELECT *, CASE WHEN body IS NULL OR octet_length(body) = 0 THEN NULL ELSE try(decode(body)) END AS txt FROM p),
-j AS (SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN txt END AS js FROM t),
-ok AS (SELECT * FROM j
+{x}p AS ({source}),
+{x}t AS (SELECT *, CASE WHEN body IS NULL OR octet_length(body) = 0 THEN NULL ELSE try(decode(body)) END AS txt FROM {x}p),
+{x}j AS (SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN txt END AS js FROM {x}t),
+{x}ok AS (SELECT * FROM {x}j
        WHERE status BETWEEN 200 AND 299 AND js IS NOT NULL AND json_type(js, '$.data') = 'ARRAY'
          AND json_array_length(js, '$.data') > 0),
-r AS (SELECT *, unnest(range(CAST(json_array_length(js, '$.data') AS BIGINT))) AS ordinal FROM ok),
-e AS (SELECT *, json_extract(js, '$.data[' || ordinal || ']') AS rec FROM r),
-g AS (SELECT *, json_extract_string(rec, '$.geometry.type') AS geom_type,
-             coalesce(json_array_length(rec, '$.geometry.coordinates'), 0) AS ncoord FROM e),
-recs AS (
+{x}r AS (SELECT *, unnest(range(CAST(json_array_length(js, '$.data') AS BIGINT))) AS ordinal FROM {x}ok),
+{x}e AS (SELECT *, json_extract(js, '$.data[' || ordinal || ']') AS rec FROM {x}r),
+{x}g AS (SELECT *, json_extract_string(rec, '$.geometry.type') AS geom_type,
+             coalesce(json_array_length(rec, '$.geometry.coordinates'), 0) AS ncoord FROM {x}e),
+{x}recs AS (
 SELECT {k}fetch_id, CAST(ordinal AS INTEGER) AS ordinal,
   CASE json_type(rec, '$.id') WHEN 'VARCHAR' THEN json_extract_string(rec, '$.id') WHEN 'NULL' THEN NULL
        ELSE json_extract(rec, '$.id')::VARCHAR END AS id,
@@ -445,7 +446,7 @@ SELECT {k}fetch_id, CAST(ordinal AS INTEGER) AS ordinal,
   try_cast(json_extract_string(rec, '$.aligned_direction') AS DOUBLE) AS aligned_direction,
   {_ISO_MS.format(f="first_seen_at")} AS first_seen_at,
   {_ISO_MS.format(f="last_seen_at")} AS last_seen_at
-FROM g)"""
+FROM {x}g)"""
 
 
 READ_ENTITIES_SQL = ("WITH " + _records_sql("SELECT DISTINCT fetch_id, status, body FROM entity_payloads")
@@ -462,15 +463,20 @@ ranked AS (SELECT d.*, row_number() OVER (PARTITION BY d.dataset, d.run_date, d.
 landed AS (SELECT * FROM ranked WHERE rn = 1)"""
 
 
-def _day_points_sql(dataset: str, run_date: str) -> str:
-    """CTEs ending in ``pts``: distinct (area_id, id) Point records of one landed day,
-    the copy of the smallest (fetch_id, ordinal) kept."""
+def _points_ctes(dataset: str, run_date: str, prefix: str = "") -> str:
+    """CTEs ending in ``<prefix>pts``: distinct (area_id, id) Point records of one landed
+    day, the copy of the smallest (fetch_id, ordinal) kept. Needs ``landed``."""
+    x = prefix
     src = (f"SELECT fetch_id, status, body, area_id, cell_key FROM landed "
            f"WHERE dataset = '{dataset}' AND run_date = '{run_date}'")
-    return ("WITH " + _LANDED_ENTITIES_CTE + "," + _records_sql(src, "area_id, cell_key") + """,
-pt AS (SELECT *, row_number() OVER (PARTITION BY area_id, id ORDER BY fetch_id, ordinal) AS k FROM recs
+    return _records_sql(src, "area_id, cell_key", prefix) + f""",
+{x}pt AS (SELECT *, row_number() OVER (PARTITION BY area_id, id ORDER BY fetch_id, ordinal) AS k FROM {x}recs
        WHERE geom_type = 'Point' AND lon IS NOT NULL AND lat IS NOT NULL AND id IS NOT NULL),
-pts AS (SELECT * FROM pt WHERE k = 1)""")
+{x}pts AS (SELECT * FROM {x}pt WHERE k = 1)"""
+
+
+def _day_points_sql(dataset: str, run_date: str) -> str:
+    return "WITH " + _LANDED_ENTITIES_CTE + "," + _points_ctes(dataset, run_date)
 
 
 ORIENTATION_COUNTS_SQL = _day_points_sql("images", DAY) + """
@@ -619,3 +625,45 @@ f AS (SELECT coalesce(d1.area_id, d2.area_id) AS area_id, coalesce(d1.id, d2.id)
 SELECT area_id, id, CASE WHEN p1 AND NOT p2 THEN 'removed' WHEN p2 AND NOT p1 THEN 'added' ELSE 'updated' END AS change,
        last_seen_d1, last_seen_d2
 FROM f WHERE NOT (p1 AND p2) OR last_seen_d1 IS DISTINCT FROM last_seen_d2"""
+
+ENTITY_REQUESTS_SQL = "WITH cells AS (" + BBOX_GRID_SQL + f"""),
+ds AS (SELECT * FROM (VALUES ('images', '{",".join(EN.ENTITY_FIELDS["images"])}', 'start_captured_at'),
+                             ('map_features', '{",".join(EN.ENTITY_FIELDS["map_features"])}', 'start_last_seen_at'))
+       AS t(dataset, fields, start_param)),
+b AS (SELECT c.*, d.*, a.since,
+             CAST(CAST(c.west AS DECIMAL(12,4)) AS VARCHAR) AS w4, CAST(CAST(c.south AS DECIMAL(12,4)) AS VARCHAR) AS s4,
+             CAST(CAST(c.east AS DECIMAL(12,4)) AS VARCHAR) AS e4, CAST(CAST(c.north AS DECIMAL(12,4)) AS VARCHAR) AS n4
+      FROM cells c JOIN areas a USING (area_id), ds d)
+SELECT dataset, area_id, ix, iy, concat_ws(',', w4, s4, e4, n4) AS bbox,
+       replace(concat_ws('_', '{DAY}', dataset, w4, s4, e4, n4), '.', '_') AS cell_key, fields,
+       concat('{RQ.DEFAULT_ENTITY_HOST}/', dataset, '?fields=', fields, '&', start_param, '=', coalesce(since, ''),
+              '&bbox=', concat_ws(',', w4, s4, e4, n4)) AS url
+FROM b"""
+
+
+def _l93_points_sql(name: str, source: str) -> str:
+    return f"""{name} AS (SELECT *, {_L93_SQL[0]} AS x, {_L93_SQL[1]} AS y FROM (
+  SELECT *, 0.5 * ln((1 + sin(radians(lat))) / (1 - sin(radians(lat))))
+     - {crs.L93_E!r} * 0.5 * ln((1 + {crs.L93_E!r} * sin(radians(lat))) / (1 - {crs.L93_E!r} * sin(radians(lat)))) AS L
+  FROM {source}))"""
+
+
+def _two_day_sets_sql() -> str:
+    return ("WITH " + _LANDED_ENTITIES_CTE + "," + _points_ctes("images", DAY, "i_") + ","
+            + _points_ctes("map_features", DAY, "f_") + ",\n" + _l93_points_sql("ip", "i_pts") + ",\n"
+            + _l93_points_sql("fp", "f_pts"))
+
+
+NEAREST_SIGN_SQL = _two_day_sets_sql() + """,
+c AS (SELECT i.area_id, i.id AS image_id, f.id AS sign_id, sqrt((i.x - f.x) ^ 2 + (i.y - f.y) ^ 2) AS d
+      FROM ip i JOIN fp f ON i.area_id = f.area_id AND f.object_type = 'traffic_sign'),
+best AS (SELECT area_id, image_id, arg_min(sign_id, (d, sign_id)) AS sign_id, min(d) AS distance_m FROM c
+         WHERE d <= 50.0 GROUP BY ALL)
+SELECT i.area_id, i.id AS image_id, best.sign_id, best.distance_m
+FROM ip i LEFT JOIN best ON best.area_id = i.area_id AND best.image_id = i.id"""
+
+IMAGES_NEAR_FEATURES_SQL = _two_day_sets_sql() + """,
+c AS (SELECT f.area_id, f.id AS feature_id, count(DISTINCT i.id) AS images FROM fp f JOIN ip i
+      ON i.area_id = f.area_id AND sqrt((i.x - f.x) ^ 2 + (i.y - f.y) ^ 2) <= 25.0 GROUP BY ALL)
+SELECT f.area_id, f.id AS feature_id, f.object_type, coalesce(c.images, 0) AS images
+FROM fp f LEFT JOIN c ON c.area_id = f.area_id AND c.feature_id = f.id"""
