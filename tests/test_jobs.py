@@ -93,3 +93,58 @@ def test_read_tiles_keeps_failures(spark, odd):
     rows = TQ.read_tiles(spark, odd)
     assert rows.where(F.col("error").isNotNull() & F.col("layer").isNull()).count() > 0
     assert rows.where(F.col("layer").isNotNull() & F.col("error").isNotNull()).count() == 0
+
+
+def _landed_tiles_python(spark, d, dataset=None, run_date=None):
+    """Landed tile rows decoded on the driver with the plain decoder, for small test tables."""
+    from kerbside.sources.mvt import TileError, decode_tile, json_error_message
+    rows = C.landed_tile_payloads(spark, d, dataset, run_date).collect()
+    out = []
+    for r in rows:
+        ok = r.status is not None and 200 <= r.status <= 299 and r.body is not None \
+            and json_error_message(r.body) is None
+        feats = []
+        if ok:
+            try:
+                feats = list(decode_tile(r.body))
+            except TileError:
+                ok = False
+        out.append((r, ok, feats))
+    return out
+
+
+def test_coverage_by_tile_matches_plain_decode(spark, small):
+    got = {(r.z, r.tile_x, r.tile_y): (r.images, r.sequences, r.latest)
+           for r in TQ.coverage_by_tile(spark, small, "20240618").collect()}
+    want = {}
+    for r, ok, feats in _landed_tiles_python(spark, small, "coverage", "20240618"):
+        if not ok:
+            continue
+        ids, seqs, latest = set(), set(), None
+        for name, _, _, extent, fid, gtype, parts, attrs in feats:
+            if name != "image" or gtype != 1:
+                continue
+            if not any(0 <= x <= extent and 0 <= y <= extent for p in parts for x, y in p):
+                continue
+            ids.add(fid)
+            if attrs.get("sequence_id") is not None:
+                seqs.add(attrs["sequence_id"])
+            if attrs.get("captured_at") is not None:
+                t = int(float(attrs["captured_at"]))
+                latest = t if latest is None else max(latest, t)
+        want[(r.z, r.x, r.y)] = (len(ids), len(seqs), latest)
+    assert got == want
+
+
+def test_layer_inventory_matches_plain_decode(spark, small):
+    from kerbside.sources.tiles import TILE_LAYERS
+    got = {(r.dataset, r.run_date, r.tile_x, r.tile_y, r.layer): (r.present, r.features, r.extent)
+           for r in TQ.layer_inventory(spark, small).collect()}
+    want = {}
+    for r, ok, feats in _landed_tiles_python(spark, small):
+        if not ok:
+            continue
+        for layer in TILE_LAYERS[r.dataset]:
+            fs = [f for f in feats if f[0] == layer]
+            want[(r.dataset, r.run_date, r.x, r.y, layer)] = (bool(fs), len(fs), fs[0][3] if fs else None)
+    assert got == want
