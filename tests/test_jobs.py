@@ -148,3 +148,36 @@ def test_layer_inventory_matches_plain_decode(spark, small):
             fs = [f for f in feats if f[0] == layer]
             want[(r.dataset, r.run_date, r.x, r.y, layer)] = (bool(fs), len(fs), fs[0][3] if fs else None)
     assert got == want
+
+
+def test_tile_points_match_plain_pipeline(spark, small, root):
+    import math
+
+    from kerbside.functions import crs
+    got = {(r.tile_x, r.tile_y, int(r.feature_id)): (r.x, r.y)
+           for r in J.load_tile_points(spark, small, root).collect()}
+    cut = {r.area_id: r.cutoff_ms for r in EQ.since_cutoff(spark, small).collect()}
+    R = 6378137.0
+    want = {}
+    for r, ok, feats in _landed_tiles_python(spark, small, "detections", J.TILE_DAY):
+        if not ok or cut.get(r.area_id) is None:
+            continue
+        for name, _, _, extent, fid, gtype, parts, attrs in feats:
+            seen = attrs.get("last_seen_at")
+            if name != "point" or gtype != 1 or seen is None or int(float(seen)) <= cut[r.area_id]:
+                continue
+            kept = [(x, y) for p in parts for x, y in p if 0 <= x <= extent and 0 <= y <= extent]
+            if not kept:
+                continue
+            px, py = kept[0]
+            s = 2 * math.pi * R / 2 ** r.z
+            mx, my = -math.pi * R + s * (r.x + px / extent), math.pi * R - s * (r.y + py / extent)
+            lon, lat = math.degrees(mx / R), math.degrees(math.atan(math.sinh(my / R)))
+            sp = math.sin(math.radians(lat))
+            iso = math.atanh(sp) - crs.L93_E * math.atanh(crs.L93_E * sp)
+            rr = crs.L93_C * math.exp(-crs.L93_N * iso)
+            th = crs.L93_N * math.radians(lon - 3.0)
+            want[(r.x, r.y, fid)] = (700000 + rr * math.sin(th), crs.L93_YS - rr * math.cos(th))
+    assert want and got.keys() == want.keys()
+    for k, (x, y) in want.items():
+        assert abs(got[k][0] - x) < 1e-3 and abs(got[k][1] - y) < 1e-3
