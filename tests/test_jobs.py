@@ -181,3 +181,70 @@ def test_tile_points_match_plain_pipeline(spark, small, root):
     assert want and got.keys() == want.keys()
     for k, (x, y) in want.items():
         assert abs(got[k][0] - x) < 1e-3 and abs(got[k][1] - y) < 1e-3
+
+
+def _clip_line_python(line, e):
+    """Straightforward Liang-Barsky clip of a polyline to [0, e]^2, for comparison."""
+    pieces, cur = [], None
+    for (ax, ay), (bx, by) in zip(line, line[1:]):
+        dx, dy = bx - ax, by - ay
+        t0, t1, out = 0.0, 1.0, False
+        for p, q in ((-dx, ax), (dx, e - ax), (-dy, ay), (dy, e - ay)):
+            if p == 0:
+                out = out or q < 0
+            elif p < 0:
+                t0 = max(t0, q / p)
+            else:
+                t1 = min(t1, q / p)
+        if out or not t0 < t1:
+            cur = None
+            continue
+        c0 = (ax, ay) if t0 == 0 else (ax + t0 * dx, ay + t0 * dy)
+        c1 = (bx, by) if t1 == 1 else (ax + t1 * dx, ay + t1 * dy)
+        if cur is None:
+            cur = [c0]
+            pieces.append(cur)
+        cur.append(c1)
+        if t1 != 1:
+            cur = None
+    return [p for p in pieces if len(set(p)) >= 2]
+
+
+def test_tile_sequences_match_plain_pipeline(spark, small, root):
+    import math
+
+    from kerbside.functions import crs
+    got = {(r.tile_x, r.tile_y, int(r.feature_id)): (r.parts, r.points, r.length_m)
+           for r in J.load_tile_sequences(spark, small, root).collect()}
+    cut = {r.area_id: r.cutoff_ms for r in EQ.since_cutoff(spark, small).collect()}
+    R = 6378137.0
+
+    def l93(r, extent, px, py):
+        s = 2 * math.pi * R / 2 ** r.z
+        mx, my = -math.pi * R + s * (r.x + px / extent), math.pi * R - s * (r.y + py / extent)
+        lon, lat = math.degrees(mx / R), math.degrees(math.atan(math.sinh(my / R)))
+        sp = math.sin(math.radians(lat))
+        rr = crs.L93_C * math.exp(-crs.L93_N * (math.atanh(sp) - crs.L93_E * math.atanh(crs.L93_E * sp)))
+        th = crs.L93_N * math.radians(lon - 3.0)
+        return 700000 + rr * math.sin(th), crs.L93_YS - rr * math.cos(th)
+
+    want = {}
+    for r, ok, feats in _landed_tiles_python(spark, small, "coverage", J.TILE_DAY):
+        if not ok or cut.get(r.area_id) is None:
+            continue
+        for name, _, _, extent, fid, gtype, parts, attrs in feats:
+            t = attrs.get("captured_at")
+            if name != "sequence" or gtype != 2 or t is None or int(float(t)) <= cut[r.area_id]:
+                continue
+            pieces = [q for p in parts for q in _clip_line_python([(float(x), float(y)) for x, y in p], extent)]
+            if not pieces:
+                continue
+            length = 0.0
+            for q in pieces:
+                pts = [l93(r, extent, x, y) for x, y in q]
+                length += sum(math.dist(a, b) for a, b in zip(pts, pts[1:]))
+            want[(r.x, r.y, fid)] = (len(pieces), sum(len(q) for q in pieces), length)
+    assert want and got.keys() == want.keys()
+    for k, (parts, points, length) in want.items():
+        assert got[k][:2] == (parts, points)
+        assert got[k][2] == pytest.approx(length, rel=1e-9, abs=1e-6)
