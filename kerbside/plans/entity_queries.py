@@ -667,3 +667,23 @@ c AS (SELECT f.area_id, f.id AS feature_id, count(DISTINCT i.id) AS images FROM
       ON i.area_id = f.area_id AND sqrt((i.x - f.x) ^ 2 + (i.y - f.y) ^ 2) <= 25.0 GROUP BY ALL)
 SELECT f.area_id, f.id AS feature_id, f.object_type, coalesce(c.images, 0) AS images
 FROM fp f LEFT JOIN c ON c.area_id = f.area_id AND c.feature_id = f.id"""
+
+# Coordinates are compared exactly: the record's coordinate text as a decimal,
+# scaled by 1e8 alongside the bounds (8 decimals), so cell edges are integer tests.
+ASSIGN_CELLS_SQL = ("WITH " + _LANDED_ENTITIES_CTE + ","
+                    + _points_ctes("images", DAY).replace(
+                        "  geom_type,\n", "  geom_type,\n"
+                        "  try_cast(json_extract(rec, '$.geometry.coordinates[0]')::VARCHAR AS DECIMAL(38,18)) AS lon_dec,\n"
+                        "  try_cast(json_extract(rec, '$.geometry.coordinates[1]')::VARCHAR AS DECIMAL(38,18)) AS lat_dec,\n", 1)
+                    + """,
+a AS (SELECT area_id, CAST(round(west * 100000000) AS HUGEINT) w, CAST(round(south * 100000000) AS HUGEINT) s,
+             CAST(round(east * 100000000) AS HUGEINT) e, CAST(round(north * 100000000) AS HUGEINT) n,
+             CAST(round(step * 100000000) AS HUGEINT) st
+      FROM areas WHERE step IS NOT NULL AND step > 0 AND east > west AND north > south),
+q AS (SELECT p.area_id, p.id, CAST(floor(p.lon_dec * 100000000) AS HUGEINT) AS xf,
+             CAST(floor(p.lat_dec * 100000000) AS HUGEINT) AS yf,
+             p.lon_dec * 100000000 AS xs, p.lat_dec * 100000000 AS ys, a.* EXCLUDE (area_id)
+      FROM pts p JOIN a USING (area_id))
+SELECT area_id, id, CAST(least((xf - w) // st + 1, (e - w + st - 1) // st) AS BIGINT) AS ix,
+       CAST(least((yf - s) // st + 1, (n - s + st - 1) // st) AS BIGINT) AS iy
+FROM q WHERE xs >= w AND xs <= e AND ys >= s AND ys <= n""")
