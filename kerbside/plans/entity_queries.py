@@ -670,7 +670,7 @@ FROM fp f LEFT JOIN c ON c.area_id = f.area_id AND c.feature_id = f.id"""
 
 # Coordinates are compared exactly: the record's coordinate text as a decimal,
 # scaled by 1e8 alongside the bounds (8 decimals), so cell edges are integer tests.
-ASSIGN_CELLS_SQL = ("WITH " + _LANDED_ENTITIES_CTE + ","
+_ASSIGN_TEMPLATE = ("WITH " + _LANDED_ENTITIES_CTE + ","
                     + _points_ctes("images", DAY).replace(
                         "  geom_type,\n", "  geom_type,\n"
                         "  try_cast(json_extract(rec, '$.geometry.coordinates[0]')::VARCHAR AS DECIMAL(38,18)) AS lon_dec,\n"
@@ -680,10 +680,20 @@ a AS (SELECT area_id, CAST(round(west * 100000000) AS HUGEINT) w, CAST(round(sou
              CAST(round(east * 100000000) AS HUGEINT) e, CAST(round(north * 100000000) AS HUGEINT) n,
              CAST(round(step * 100000000) AS HUGEINT) st
       FROM areas WHERE step IS NOT NULL AND step > 0 AND east > west AND north > south),
-q AS (SELECT p.area_id, p.id, CAST(floor(p.lon_dec * 100000000) AS HUGEINT) AS xf,
+q AS (SELECT p.area_id, p.id, p.captured_at, CAST(floor(p.lon_dec * 100000000) AS HUGEINT) AS xf,
              CAST(floor(p.lat_dec * 100000000) AS HUGEINT) AS yf,
              p.lon_dec * 100000000 AS xs, p.lat_dec * 100000000 AS ys, a.* EXCLUDE (area_id)
       FROM pts p JOIN a USING (area_id))
 SELECT area_id, id, CAST(least((xf - w) // st + 1, (e - w + st - 1) // st) AS BIGINT) AS ix,
-       CAST(least((yf - s) // st + 1, (n - s + st - 1) // st) AS BIGINT) AS iy
+       CAST(least((yf - s) // st + 1, (n - s + st - 1) // st) AS BIGINT) AS iy<extra>
 FROM q WHERE xs >= w AND xs <= e AND ys >= s AND ys <= n""")
+
+ASSIGN_CELLS_SQL = _ASSIGN_TEMPLATE.replace("<extra>", "")
+
+STALE_CELLS_SQL = f"""
+WITH assigned AS ({_ASSIGN_TEMPLATE.replace("<extra>", ", captured_at")}),
+cells AS ({BBOX_GRID_SQL}),
+latest AS (SELECT area_id, ix, iy, max(captured_at) AS latest FROM assigned GROUP BY ALL)
+SELECT c.area_id, c.ix, c.iy, l.latest FROM cells c LEFT JOIN latest l USING (area_id, ix, iy)
+WHERE l.latest IS NULL OR l.latest < epoch_us(CAST(strptime('{DAY}', '%Y%m%d') AS TIMESTAMP)) // 1000 - CAST(365 AS BIGINT) * 86400000
+"""
