@@ -24,9 +24,9 @@ SPACE, LETTER, NUMBER, OTHER = range(4)
 # Unicode's White_Space code points.
 BLANKS = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 CONTRACTIONS = ["s", "t", "m", "d", "re", "ve", "ll"]
-CACHED = 1 << 18
+CACHED = 1 << 17
 LONG = 100
-TOGETHER = 1 << 20
+TOGETHER = 1 << 19
 PIECE = 1 << 22
 
 

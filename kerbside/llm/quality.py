@@ -102,7 +102,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 1500, dimensions: i
         return lambda quality, text: ((q, text_vector(t).tobytes()) for q, t in zip(quality, text))
 
     found = map_rows(rows.select("quality", "text"), "quality int, vector binary", make).collect()
-    vectors = np.array([np.frombuffer(r["vector"], np.float32) for r in found]).reshape(len(found), -1)
+    vectors = np.array([np.frombuffer(r["vector"], np.float32) for r in found])
     return LatentNeighbours(vectors, np.array([r["quality"] for r in found]), dimensions, neighbours)
 
 

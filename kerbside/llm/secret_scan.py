@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from kerbside.llm.shared import kept, map_rows
 
 CANDIDATE = re.compile(r"[A-Za-z0-9_+/=-]{16,}")
-LETTER_AND_DIGIT = re.compile(r"[A-Za-z].*[0-9]|[0-9].*[A-Za-z]", re.S)
+LETTER, DIGIT = re.compile("[A-Za-z]"), re.compile("[0-9]")
 WORD = re.compile(r"[a-z]{3,}")
 # Words next to a credential, and those next to identifiers that are no secret.
 SECRET_WORDS = re.compile(r"(?i)token|secret|passw|pwd|api.?key|apikey|credential|auth|bearer|private")
@@ -48,8 +48,9 @@ def features(secret: str, before: str, after: str, words: frozenset[str]) -> lis
 
 
 def common_words(docs: DataFrame, sample: int = 2000, most: int = 20_000) -> frozenset[str]:
-    """The dictionary: the ``most`` frequent words of ``sample`` documents at most."""
-    words = (docs.select("text").limit(sample).select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{3,}"), 0)).alias("word"))
+    """The dictionary: the ``most`` frequent words of ``sample`` documents, chosen by a hash of their id."""
+    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    words = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{3,}"), 0)).alias("word"))
              .groupBy("word").count().orderBy(F.desc("count"), "word").limit(most))
     return frozenset(r["word"] for r in words.collect())
 
@@ -62,7 +63,7 @@ def candidates(docs: DataFrame, words: frozenset[str]) -> DataFrame:
         def work(ids: list, texts: list) -> Iterator[tuple]:
             for key, text in zip(ids, texts):
                 for m in CANDIDATE.finditer(text or ""):
-                    if LETTER_AND_DIGIT.search(m[0]):
+                    if LETTER.search(m[0]) and DIGIT.search(m[0]):
                         before, after = text[max(0, m.start() - 30):m.start()], text[m.end():m.end() + 10]
                         yield key, m.start(), m.end(), m[0], before, after, features(m[0], before, after, shared.value)
         return work

@@ -98,6 +98,11 @@ def _at_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(found * 2 + side), pa.array(values[at])], ["anchor", "fingerprint"])
 
 
+def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Differing bits; unsigned, as bits are counted in absolute values."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def _forest(values: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
     """Links that connect what lies within ``most`` bits, one fewer than each group's size."""
     left = values
@@ -106,7 +111,7 @@ def _forest(values: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
         while len(edge) and len(left):
             near = np.zeros(len(left), bool)
             for value in edge:
-                near |= np.bitwise_count(left ^ value) <= most
+                near |= _apart(left, value) <= most
             edge, left = left[near], left[~near]
             for value in edge:
                 yield root, value
@@ -120,7 +125,7 @@ def _linked(most: int):
         sizes = np.diff(np.concatenate([starts, [len(keys)]]))
         src, dst = [], []
         small = starts[sizes == 2]
-        near = small[np.bitwise_count(values[small] ^ values[small + 1]) <= most]
+        near = small[_apart(values[small], values[small + 1]) <= most]
         src.append(values[near])
         dst.append(values[near + 1])
         for start, size in zip(starts[sizes > 2], sizes[sizes > 2]):
