@@ -33,8 +33,9 @@ def since_to_millis(since: Column, tz: Column) -> Column:
     optionally ``Z`` or ``+HH:MM`` / ``-HH:MM``. A bare date is midnight. Text
     without an offset is local to ``tz`` (null means UTC). Anything else is null.
     """
-    s = F.trim(since)
-    ok = s.rlike(SINCE_PATTERN)
+    s = F.regexp_replace(since, r"^\s+|\s+$", "")
+    # Offsets reach 18 hours at most.
+    ok = s.rlike(SINCE_PATTERN) & ~s.rlike(r"[+-](?:19|[2-9]\d|18:(?!00)\d\d)(?::\d\d)?$|:\d\d[+-]\d\d:[6-9]\d$")
 
     def p(i):
         return _part(s, SINCE_PATTERN, i)

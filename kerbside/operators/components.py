@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each vertex with the smallest vertex of its component.
 
     ``vertices`` has one column ``v``; ``edges`` has ``src`` and ``dst`` (any
@@ -25,7 +25,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     linked = both.select(F.col("src").alias("v")).distinct()
     labels = linked.withColumn("label", F.col("v")).checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         nb = (both.join(labels.withColumnRenamed("v", "src"), "src")
               .groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("nb")))
         step = (labels.join(nb, "v", "left")
@@ -37,9 +38,5 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "v")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     single = vertices.select("v").join(labels.select("v"), "v", "left_anti").withColumn("label", F.col("v"))
     return labels.unionByName(single)

@@ -105,8 +105,14 @@ def assign_cells(points: DataFrame, areas: DataFrame, lon: str = "lon_dec", lat:
         x_hi = F.col("_w") + F.col("_nx").cast("decimal(20,0)") * F.col("_step")
         y_hi = F.col("_s") + F.col("_ny").cast("decimal(20,0)") * F.col("_step")
     inside = (x >= F.col("_w")) & (x <= x_hi) & (y >= F.col("_s")) & (y <= y_hi)
-    ix = F.least(F.floor((x - F.col("_w")) / F.col("_step")).cast("bigint") + 1, F.col("_nx"))
-    iy = F.least(F.floor((y - F.col("_s")) / F.col("_step")).cast("bigint") + 1, F.col("_ny"))
+
+    def index(at, start: str, cells: str):
+        # Division rounds, so the cell it gives is checked against the exact cell edge.
+        near = F.floor((at - F.col(start)) / F.col("_step")).cast("bigint")
+        edge_of = F.col(start) + near.cast("decimal(20,0)") * F.col("_step")
+        return F.least(F.when(at < edge_of, near).otherwise(near + 1), F.col(cells))
+
+    ix, iy = index(x, "_w", "_nx"), index(y, "_s", "_ny")
     return (j.where(inside & (F.col("_nx") > 0) & (F.col("_ny") > 0))
             .withColumn("ix", ix).withColumn("iy", iy)
             .drop("_w", "_s", "_e", "_n", "_step", "_nx", "_ny"))

@@ -123,8 +123,9 @@ def orientation_counts(spark: SparkSession, data_dir: str, run_date: str = DAY)
     return pts.groupBy("area_id", "exif_orientation").agg(F.count("*").alias("images"))
 
 
-def _all_day_points(spark, data_dir, dataset, cols):
-    return C.distinct_by_area_id(C.landed_points(spark, data_dir, dataset), cols)
+def _captured_points(spark, data_dir):
+    """Images with a capture time, one row each: a copy without a time must not hide one with it."""
+    return C.distinct_by_area_id(C.landed_points(spark, data_dir, "images").where(F.col("captured_at").isNotNull()), ("captured_at",))
 
 
 def approx_distinct_images(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -135,7 +136,7 @@ def approx_distinct_images(spark: SparkSession, data_dir: str, rsd: float = 0.01
 
 def approx_capture_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Per area, exact image count and approximate median and 90th percentile capture time."""
-    pts = _all_day_points(spark, data_dir, "images", ("captured_at",)).where(F.col("captured_at").isNotNull())
+    pts = _captured_points(spark, data_dir)
     q = F.percentile_approx("captured_at", [0.5, 0.9], accuracy)
     return pts.groupBy("area_id").agg(F.count("*").alias("n"), q.alias("q")).select(
         "area_id", "n", F.col("q")[0].cast("bigint").alias("p50"), F.col("q")[1].cast("bigint").alias("p90"))
@@ -196,7 +197,7 @@ def stale_cells(spark: SparkSession, data_dir: str, run_date: str = DAY, horizon
 
 def capture_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct images per area and UTC capture day over all landed image payloads."""
-    pts = _all_day_points(spark, data_dir, "images", ("captured_at",)).where(F.col("captured_at").isNotNull())
+    pts = _captured_points(spark, data_dir)
     return pts.groupBy("area_id", millis_to_utc_day(F.col("captured_at")).alias("day")).agg(
         F.count("*").alias("images"))
 

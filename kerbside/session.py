@@ -24,11 +24,10 @@ def work_folder(spark: SparkSession) -> str:
     Jobs that land, stage or publish write below it unless given a root.
     """
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder:
-            sc.setCheckpointDir(folder)
+    # Spark adds a name of its own for each application to the folder it is given.
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if folder and not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
     if not folder:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
     return folder.rstrip("/")

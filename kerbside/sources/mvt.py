@@ -77,7 +77,10 @@ def value_text(v) -> str | None:
     """A tile attribute value as text: the decimal digits of integers, the
     shortest round-trip form of floats and doubles, ``true``/``false``."""
     if v.HasField("string_value"):
-        return v.string_value
+        try:
+            return v.string_value
+        except UnicodeDecodeError as exc:
+            raise TileError(f"attribute text is not UTF-8: {exc.reason}") from exc
     if v.HasField("float_value"):
         return str(np.float32(v.float_value))
     if v.HasField("double_value"):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import time
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -19,18 +19,15 @@ def _fs(spark, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def written_since(spark, path: str, since_ms: int) -> bool:
-    """Whether ``path`` holds a data file modified at or after ``since_ms`` (metadata only)."""
+def data_files(spark, path: str) -> set[str]:
+    """Names of the data files below ``path``; each write job gives its files new names."""
     p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return False
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        if not name.startswith(("_", ".")) and st.getModificationTime() >= since_ms:
-            return True
-    return False
+    names = set()
+    if fs.exists(p):
+        it = fs.listFiles(p, True)
+        while it.hasNext():
+            names.add(it.next().getPath().getName())
+    return {n for n in names if not n.startswith(("_", "."))}
 
 
 def replace_days(df: DataFrame, root: str, days: Iterable[tuple[str, str]],
@@ -50,25 +47,31 @@ def replace_days(df: DataFrame, root: str, days: Iterable[tuple[str, str]],
     keys = F.concat_ws("\u0001", F.col("dataset"), F.col("run_date"))
     wanted = df.where(F.col("dataset").isin(*{d for d, _ in days}) & F.col("run_date").isin(*{r for _, r in days})
                       & keys.isin(*[f"{d}\u0001{r}" for d, r in days]))
-    started = int(time.time() * 1000) - 1
+    paths = [partition_path(root, dataset=dataset, run_date=run_date, **dict(zip(partition_by, values)))
+             for dataset, run_date in days for values in (leaves(dataset) if leaves else [()])]
+    before = {path: data_files(spark, path) for path in paths}
     (wanted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dataset", "run_date", *partition_by).parquet(root))
     schema = df.drop("dataset", "run_date", *partition_by).schema
-    for dataset, run_date in days:
-        combos = [dict(zip(partition_by, v)) for v in (leaves(dataset) if leaves else [()])]
-        for combo in combos:
-            path = partition_path(root, dataset=dataset, run_date=run_date, **combo)
-            if not written_since(spark, path, started):
-                spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+    for path in paths:
+        if not data_files(spark, path) - before[path]:
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
     return days
 
 
 def publish(df: DataFrame, target: str, fmt: str = "parquet") -> None:
     """Replace the whole target: a path (Parquet) or, with ``fmt="table"``, a catalog table.
 
-    A run with no rows publishes an empty table.
+    A run with no rows publishes an empty table. A path is replaced only once all
+    rows are written beside it, so a job that fails leaves the old table.
     """
-    if fmt == "table":
+    if fmt == "parquet":
+        spark, fresh = df.sparkSession, f"{target.rstrip('/')}.{uuid.uuid4().hex}"
+        df.write.parquet(fresh)
+        spark.read.schema(df.schema).parquet(fresh).write.mode("overwrite").parquet(target)
+        p, fs = _fs(spark, fresh)
+        fs.delete(p, True)
+    elif fmt == "table":
         df.write.mode("overwrite").saveAsTable(target)
     else:
         df.write.mode("overwrite").format(fmt).save(target)

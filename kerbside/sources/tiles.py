@@ -9,6 +9,7 @@ decode (clipping, georeferencing, reprojection, filters) is Spark expressions.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from decimal import Decimal
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kerbside.functions.text import TOKEN_MASK, TOKEN_PATTERN
 from kerbside.sources.mvt import TileError, decode_tile, json_error_message
 
 # Layers each tile dataset asks for.
@@ -131,6 +133,7 @@ def _decoder(layers_by_dataset: Mapping[str, Sequence[str]] | None, carry: Seque
                     zip(d["fetch_id"], d["status"], d["body"], d["error"], datasets)):
                 carried = {c: d[c][i] for c in carry}
                 state, reason, text = _tile_outcome(status, body, err)
+                text = text and re.sub(TOKEN_PATTERN, TOKEN_MASK, text)
                 feats = []
                 summary = {}
                 if state is None:

@@ -55,7 +55,7 @@ def restage_days(spark: SparkSession, kind: str, raw_root: str, staged_root: str
 def batch_handler(spark: SparkSession, kind: str, raw_root: str, staged_root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         target = f"{raw_root}/batch={batch_id}"
-        batch.write.mode("overwrite").partitionBy("dataset", "run_date").parquet(target)
+        LD.redacted(batch).write.mode("overwrite").partitionBy("dataset", "run_date").parquet(target)
         days = LD.payload_days(spark.read.parquet(target).select("dataset", "run_date"))
         restage_days(spark, kind, raw_root, staged_root, days)
     return handle
