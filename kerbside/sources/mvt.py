@@ -78,7 +78,8 @@ def value_text(v) -> str | None:
     shortest round-trip form of floats and doubles, ``true``/``false``."""
     if v.HasField("string_value"):
         try:
-            return v.string_value
+            text = v.string_value
+            return text.decode() if isinstance(text, bytes) else text
         except UnicodeDecodeError as exc:
             raise TileError(f"attribute text is not UTF-8: {exc.reason}") from exc
     if v.HasField("float_value"):
