@@ -142,7 +142,7 @@ def fit(docs: DataFrame, most_grams: int = 300_000, calibrated_on: int = 2000) -
     """Models from every row of ``docs`` (``text, lang``) with a language.
 
     Each language keeps its ``most_grams`` most frequent trigrams, which bounds the
-    model. The limit of rejection is set on ``calibrated_on`` documents at most.
+    model. The limit of rejection is set on ``calibrated_on`` documents and their exact copies.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
     counts = known.mapInArrow(_count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
@@ -166,13 +166,12 @@ def fit(docs: DataFrame, most_grams: int = 300_000, calibrated_on: int = 2000) -
                     yield lang, float(shared.value.entropies(*own)[shared.value.languages.index(lang)])
         return work
 
-    sample = known.orderBy(F.xxhash64("text")).limit(calibrated_on) if calibrated_on else known.limit(0)
-    needed: dict[str, list[float]] = {}
-    for row in map_rows(sample, "lang string, needed double", make).collect():
-        needed.setdefault(row["lang"], []).append(row["needed"])
-    for i, lang in enumerate(models.languages):
-        if lang in needed:
-            models.limits[i] = 1.2 * np.quantile(needed[lang], 0.99)
+    # The smallest hashes choose the sample, so no task gathers its texts.
+    hashes = known.select(F.xxhash64("text").alias("hash")).orderBy("hash").limit(calibrated_on)
+    sample = known.where(F.xxhash64("text") <= F.lit(hashes.agg(F.max("hash")).first()[0]))
+    needed = map_rows(sample, "lang string, needed double", make).groupBy("lang").agg(F.percentile_approx("needed", 0.99).alias("most"))
+    for row in needed.collect():
+        models.limits[models.languages.index(row["lang"])] = 1.2 * row["most"]
     return models
 
 
