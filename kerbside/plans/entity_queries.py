@@ -44,6 +44,17 @@ def tile_cover_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     return GR.tile_cover(TB.read_areas(spark, data_dir), rounding="nearest")
 
 
+def tile_cover_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tiles that at least two rectangles need, counted by areas and by team requests, so that
+    a run fetches each shared tile once. Rows with equal bounds are separate rectangles."""
+    bounds = ("west", "south", "east", "north", "zoom")
+    rectangles = TB.read_areas(spark, data_dir).select(F.lit("areas").alias("area_id"), *bounds).unionByName(
+        TB.read_area_requests(spark, data_dir).select(F.lit("requests").alias("area_id"), *bounds))
+    counts = GR.tile_cover(rectangles).groupBy("z", "tile_x", "tile_y").agg(
+        *[F.count_if(F.col("area_id") == table).alias(table) for table in ("areas", "requests")])
+    return counts.where(F.col("areas") + F.col("requests") >= 2)
+
+
 def entity_requests(spark: SparkSession, data_dir: str, run_date: str = DAY) -> DataFrame:
     """Each cell's request for both entity datasets, with no credential."""
     areas = TB.read_areas(spark, data_dir)

@@ -229,6 +229,18 @@ def check_publishable(failed: int, what: str, allow_partial: bool) -> None:
 
 # ---------------------------------------------------------------- entity loads
 
+ENTITY_TABLE_COLUMNS = {
+    "images": ("area_id", "id", "captured_at", "exif_orientation", "x", "y"),
+    "map_features": ("area_id", "id", "object_value", "object_type", "aligned_direction", "first_seen_at",
+                     "last_seen_at", "x", "y"),
+}
+
+
+def entity_table_rows(staged: DataFrame, cutoffs: DataFrame, dataset: str) -> DataFrame:
+    """Staged rows at or after their area's start date, with Lambert-93 ``x, y``."""
+    return C.with_lambert93(FL.filter_since(staged.join(cutoffs, "area_id"), dataset))
+
+
 def _load_entities(spark, data_dir, root, dataset, run_date, allow_partial, table_prefix):
     root = job_root(spark, root, data_dir)
     raw = LD.only_days(TB.read_entity_payloads(spark, data_dir), dataset, run_date)
@@ -240,13 +252,8 @@ def _load_entities(spark, data_dir, root, dataset, run_date, allow_partial, tabl
     stage_entity_days(spark, landed_root, staged_root, [(dataset, run_date)])
     staged = read_staged(spark, staged_root, STAGED_ENTITY_SCHEMA, dataset, run_date, dataset)
     cut = C.area_cutoffs(TB.read_areas(spark, data_dir))
-    rows = FL.filter_since(staged.join(cut, "area_id"), dataset)
-    rows = C.with_lambert93(rows)
     target = under(root, "published", table_prefix + TABLES[dataset])
-    cols = (["area_id", "id", "captured_at", "exif_orientation", "x", "y"] if dataset == "images" else
-            ["area_id", "id", "object_value", "object_type", "aligned_direction", "first_seen_at", "last_seen_at",
-             "x", "y"])
-    SK.publish(rows.select(*cols), target)
+    SK.publish(entity_table_rows(staged, cut, dataset).select(*ENTITY_TABLE_COLUMNS[dataset]), target)
     return spark.read.parquet(target)
 
 
@@ -264,26 +271,28 @@ def load_map_features(spark: SparkSession, data_dir: str, root: str | None = Non
 
 # ---------------------------------------------------------------- tile loads
 
-def _publish_tile_layer(spark, staged, cut, layer, target):
-    rows = FL.filter_after(staged.join(cut, "area_id"), layer)
+def tile_table_rows(staged: DataFrame, cutoffs: DataFrame, layer: str) -> DataFrame:
+    """Staged features of a layer seen after their area's cutoff: the published row, with
+    its whole geometry in Lambert-93 and every attribute."""
+    rows = FL.filter_after(staged.join(cutoffs, "area_id"), layer)
+    l93 = GEO.map_vertices(F.col("geometry.parts"), crs.mercator_to_lambert93)
+    return rows.select("area_id", "z", "tile_x", "tile_y", "feature_id", "captured_at", "first_seen_at",
+                       "last_seen_at", "attributes", "parts", "points",
+                       F.struct("geometry.type", F.lit(2154).alias("srid"), l93.alias("parts")).alias("geometry"))
+
+
+def tile_table_summary(table: DataFrame, layer: str) -> DataFrame:
+    """A published tile table with the columns most readers need in place of geometry and attributes:
+    the length of lines, the first position of points."""
+    head = ["area_id", "z", "tile_x", "tile_y", "feature_id"]
+    attribute = F.col("attributes")
     if layer == "sequence":
-        l93 = GEO.map_vertices(F.col("geometry.parts"), crs.mercator_to_lambert93)
-        out = rows.select("area_id", "z", "tile_x", "tile_y", "feature_id",
-                          F.col("attributes")["id"].alias("sequence_id"), "captured_at", "parts", "points",
-                          GEO.line_length(l93).alias("length_m"))
-    else:
-        v = GEO.first_vertex(F.col("geometry.parts"))
-        x, y = crs.mercator_to_lambert93(v["x"], v["y"])
-        if layer == "image":
-            extra = [F.col("attributes")["sequence_id"].alias("sequence_id")]
-            head = ["captured_at"]
-        else:
-            extra = [F.col("attributes")["value"].alias("object_value"), "first_seen_at", "last_seen_at"]
-            head = []
-        out = rows.select("area_id", "z", "tile_x", "tile_y", "feature_id", *head, *extra,
-                          x.alias("x"), y.alias("y"))
-    SK.publish(out, target)
-    return spark.read.parquet(target)
+        return table.select(*head, attribute["id"].alias("sequence_id"), "captured_at", "parts", "points",
+                            GEO.line_length(F.col("geometry.parts")).alias("length_m"))
+    first = GEO.first_vertex(F.col("geometry.parts"))
+    own = (["captured_at", attribute["sequence_id"].alias("sequence_id")] if layer == "image" else
+           [attribute["value"].alias("object_value"), "first_seen_at", "last_seen_at"])
+    return table.select(*head, *own, first["x"].alias("x"), first["y"].alias("y"))
 
 
 def _load_tiles(spark, data_dir, root, dataset, run_date, allow_partial, table_prefix):
@@ -303,8 +312,9 @@ def _load_tiles(spark, data_dir, root, dataset, run_date, allow_partial, table_p
     out = {}
     for layer in TL.TILE_LAYERS[dataset]:
         staged = read_staged(spark, staged_root, STAGED_TILE_SCHEMA, dataset, run_date, layer)
-        out[layer] = _publish_tile_layer(spark, staged, cut, layer,
-                                         under(root, "published", table_prefix + TABLES[layer]))
+        target = under(root, "published", table_prefix + TABLES[layer])
+        SK.publish(tile_table_rows(staged, cut, layer), target)
+        out[layer] = tile_table_summary(spark.read.parquet(target), layer)
     return out
 
 
@@ -338,23 +348,20 @@ def load_tile_signs(spark: SparkSession, data_dir: str, root: str | None = None,
     return _load_tiles(spark, data_dir, root, "signs", run_date, allow_partial, table_prefix)["traffic_sign"]
 
 
-def load_by_mode(spark: SparkSession, data_dir: str, root: str | None = None, mode: str = "point") -> DataFrame:
+def load_by_mode(spark: SparkSession, data_dir: str, root: str | None = None, mode: str = "point",
+                 run_date: str | None = None, allow_partial: bool = True) -> DataFrame:
     """Run the load job a mode names; unknown modes raise before anything is read or written.
 
     ``images`` and ``map_features`` load entities; ``image`` loads tile images and
     sequences (returning the images); ``point`` and ``signalisation`` load detections.
+    ``run_date`` is the landed day to load, by default the job's own.
     """
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}; expected one of {', '.join(MODES)}")
-    if mode == "images":
-        return load_images(spark, data_dir, root)
-    if mode == "map_features":
-        return load_map_features(spark, data_dir, root)
-    if mode == "image":
-        return load_tile_images(spark, data_dir, root)
-    if mode == "point":
-        return load_tile_points(spark, data_dir, root)
-    return load_tile_signs(spark, data_dir, root)
+    load = {"images": load_images, "map_features": load_map_features, "image": load_tile_images,
+            "point": load_tile_points, "signalisation": load_tile_signs}[mode]
+    day = {} if run_date is None else {"run_date": run_date}
+    return load(spark, data_dir, root, allow_partial=allow_partial, **day)
 
 
 # ---------------------------------------------------------------- expected results as DuckDB SQL

@@ -6,7 +6,7 @@ greatest); within it each request keeps its latest try. Identical stored copies
 of a row share a ``fetch_id`` and count once.
 
 The run choice aggregates to one tiny row per run before it meets the payloads
-(joined by AQE as a broadcast when it is small), and the per-request choice is a
+(as a broadcast, so bodies are not shuffled by day), and the per-request choice is a
 top-1 window keyed by the request, so no hot key gathers a whole day.
 """
 
@@ -35,7 +35,8 @@ def latest_runs(payloads: DataFrame) -> DataFrame:
 
 def resolve_landed(payloads: DataFrame, request_key: Sequence[str]) -> DataFrame:
     """The landed rows: latest run per day, latest try per request within it."""
-    kept = payloads.join(latest_runs(payloads), [*DAY_COLS, "run_id"], "left_semi")
+    # One short row per dataset and day: small enough to broadcast after any number of years.
+    kept = payloads.join(F.broadcast(latest_runs(payloads)), [*DAY_COLS, "run_id"], "left_semi")
     w = Window.partitionBy(*DAY_COLS, *request_key).orderBy(F.col("fetched_at").desc(), F.col("fetch_id").desc())
     return kept.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 

@@ -153,12 +153,14 @@ def json_error_message(body: bytes) -> str | None:
     return None
 
 
-def decode_tile(body: bytes, layers: frozenset[str] | None = None):
+def decode_tile(body: bytes, layers: frozenset[str] | None = None, found: dict | None = None):
     """Yield one tuple per feature of the tile's (requested) layers:
 
     ``(layer, layer_index, feature_index, extent, feature_id, geom_type, parts, attributes)``
 
-    Raises TileError when the body is not a decodable tile.
+    ``found``, if given, receives every layer read, empty ones included, as
+    ``name: {"features": count, "extent": extent}``. Raises TileError when the
+    body is not a decodable tile.
     """
     msg = tile_class()()
     try:
@@ -173,6 +175,8 @@ def decode_tile(body: bytes, layers: frozenset[str] | None = None):
         if layers is not None and name not in layers:
             continue
         extent = layer.extent if layer.HasField("extent") else DEFAULT_EXTENT
+        if found is not None:
+            found.setdefault(name, {"features": 0, "extent": extent})["features"] += len(layer.features)
         try:
             keys = [k.decode("utf-8") for k in layer.keys]
         except UnicodeDecodeError:

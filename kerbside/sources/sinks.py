@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -77,9 +77,19 @@ def publish(df: DataFrame, target: str, fmt: str = "parquet") -> None:
         df.write.mode("overwrite").format(fmt).save(target)
 
 
-def ewkt(srid: int, geom_type: str, x: str = "x", y: str = "y") -> F.Column:
-    """EWKT text of a point geometry, e.g. ``SRID=2154;POINT(700000 6600000)``."""
-    return F.format_string(f"SRID={srid};{geom_type}(%.3f %.3f)", F.col(x), F.col(y))
+def multi_ewkt(geometry: Column) -> Column:
+    """EWKT text of a multi-geometry (``type, srid, parts``) to a tenth of a millimetre, such as
+    ``SRID=2154;MULTIPOINT((700000.0000 6600000.0000))``."""
+    def part(p):
+        return F.concat(F.lit("("), F.array_join(
+            F.transform(p, lambda v: F.format_string("%.4f %.4f", v["x"], v["y"])), ","), F.lit(")"))
+    return F.concat(F.lit("SRID="), geometry["srid"], F.lit(";"), F.upper(geometry["type"]), F.lit("("),
+                    F.array_join(F.transform(geometry["parts"], part), ","), F.lit(")"))
+
+
+def loadable(rows: DataFrame) -> DataFrame:
+    """Rows in types that a database takes: attributes as JSON text, the geometry as ``geom_ewkt``."""
+    return rows.withColumn("attributes", F.to_json("attributes")).withColumnRenamed("geometry", "geom_ewkt")
 
 
 def publish_jdbc(tables: dict[str, DataFrame], url: str, properties: dict[str, str],

@@ -1,6 +1,7 @@
 """Schemas and readers of the input tables.
 
-``areas`` holds one row per area of interest (the run settings).
+``areas`` holds one row per area of interest (the run settings), ``area_requests``
+one row per rectangle that a team asked for.
 ``entity_payloads`` and ``tile_payloads`` hold one row per fetched response.
 Readers pass explicit schemas, so column pruning and filter pushdown reach the
 Parquet scan and partition discovery never retypes a run day.
@@ -24,6 +25,16 @@ AREAS_SCHEMA = T.StructType([
     T.StructField("tz", T.StringType()),
 ])
 
+AREA_REQUESTS_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("team", T.StringType()),
+    T.StructField("west", T.DecimalType(12, 8)),
+    T.StructField("south", T.DecimalType(12, 8)),
+    T.StructField("east", T.DecimalType(12, 8)),
+    T.StructField("north", T.DecimalType(12, 8)),
+    T.StructField("zoom", T.IntegerType()),
+])
+
 ENTITY_PAYLOADS_SCHEMA = T.StructType([
     T.StructField("fetch_id", T.LongType()),
     T.StructField("run_id", T.StringType()),
@@ -66,6 +77,10 @@ def read_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(AREAS_SCHEMA).parquet(table_path(data_dir, "areas"))
 
 
+def read_area_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(AREA_REQUESTS_SCHEMA).parquet(table_path(data_dir, "area_requests"))
+
+
 def read_entity_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ENTITY_PAYLOADS_SCHEMA).parquet(table_path(data_dir, "entity_payloads"))
 

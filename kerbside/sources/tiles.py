@@ -139,14 +139,10 @@ def _decoder(layers_by_dataset: Mapping[str, Sequence[str]] | None, carry: Seque
                 if state is None:
                     layer_filter = None if wanted is None else wanted.get(ds, frozenset())
                     try:
-                        total = 0
-                        for name, li, fi, extent, feature_id, gtype, parts, attrs in decode_tile(body):
-                            total += 1
-                            s = summary.setdefault(name, {"features": 0, "extent": extent})
-                            s["features"] += 1
+                        for name, li, fi, extent, feature_id, gtype, parts, attrs in decode_tile(body, found=summary):
                             if layer_filter is None or name in layer_filter:
                                 feats.append((name, li, fi, extent, feature_id, gtype, parts, attrs))
-                        state = "ok" if total else "empty"
+                        state = "ok" if any(s["features"] for s in summary.values()) else "empty"
                     except TileError as exc:
                         state, reason, text, feats, summary = "failed", "unreadable", str(exc), [], {}
                 add(carried, fetch_id=fid, state=state, reason=reason, error=text,

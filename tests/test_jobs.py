@@ -137,6 +137,7 @@ def test_coverage_by_tile_matches_plain_decode(spark, small):
 
 
 def test_layer_inventory_matches_plain_decode(spark, small):
+    from kerbside.sources.mvt import decode_tile
     from kerbside.sources.tiles import TILE_LAYERS
     got = {(r.dataset, r.run_date, r.tile_x, r.tile_y, r.layer): (r.present, r.features, r.extent)
            for r in TQ.layer_inventory(spark, small).collect()}
@@ -145,8 +146,11 @@ def test_layer_inventory_matches_plain_decode(spark, small):
         if not ok:
             continue
         for layer in TILE_LAYERS[r.dataset]:
+            found = {}
+            list(decode_tile(r.body, found=found))
             fs = [f for f in feats if f[0] == layer]
-            want[(r.dataset, r.run_date, r.x, r.y, layer)] = (bool(fs), len(fs), fs[0][3] if fs else None)
+            want[(r.dataset, r.run_date, r.x, r.y, layer)] = (
+                layer in found, len(fs), found[layer]["extent"] if layer in found else None)
     assert got == want
 
 
