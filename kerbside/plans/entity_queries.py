@@ -334,30 +334,25 @@ def merge_latest(current: DataFrame | None, new_rows: DataFrame) -> DataFrame:
 
 def density_forecast(spark: SparkSession, data_dir: str, cap: int = 500, safety: float = 0.8,
                      quantile: float = 0.95) -> DataFrame:
-    """Records per square degree of each area's past ok and empty cell responses, the
-    records a cell of the area's step is expected to return, and the largest square
-    step (4 decimals) whose cells stay under ``safety * cap`` at the density quantile.
+    """Records each cell is expected to return, from its past ok and empty responses, and the
+    largest step (4 decimals, in degrees) at which its parts stay under ``safety * cap``.
 
-    Responses that already hit the cap are a lower bound on density, so their
-    share is reported as well.
+    One row per dataset, area and ``bbox`` asked for. A response at the cap says only that
+    there are more records: such a cell is ``capped``, its expected number is a lower bound,
+    and its step is halved at least.
     """
-    cl = C.classified_landed(spark, data_dir).where(F.col("state") != "failed")
-    bbox = F.split(F.regexp_extract(F.col("url"), r"bbox=([^&]*)", 1), ",")
-    w, s, e, n = (F.get(bbox, i).try_cast("double") for i in range(4))
-    area = (e - w) * (n - s)
-    d = cl.withColumn("density", F.when(area > 0, F.col("records") / area)).where(F.col("density").isNotNull())
-    per = d.groupBy("area_id").agg(
-        F.count("*").alias("payloads"),
-        F.avg("density").alias("mean_density"),
-        F.percentile_approx("density", quantile, 10000).alias("p_density"),
-        F.avg((F.col("records") >= cap).cast("double")).alias("capped_share"))
-    areas = TB.read_areas(spark, data_dir).select("area_id", F.col("step").cast("double").alias("step"))
-    j = per.join(areas, "area_id", "left")
-    target = F.lit(safety * cap)
-    rec = F.floor(F.sqrt(target / F.col("p_density")) * 10000) / 10000
-    return j.select("area_id", "payloads", "mean_density", F.col("p_density").alias("density_q"), "capped_share",
-                    "step", (F.col("p_density") * F.col("step") * F.col("step")).alias("expected_records"),
-                    F.when(F.col("p_density") > 0, rec).alias("recommended_step"))
+    past = C.classified_landed(spark, data_dir).where(F.col("state") != "failed")
+    past = past.select("dataset", "area_id", F.regexp_extract("url", "bbox=([^&]*)", 1).alias("bbox"), "records")
+    cells = past.where(F.col("bbox") != "").groupBy("dataset", "area_id", "bbox").agg(
+        F.count("*").alias("responses"),
+        F.percentile_approx("records", quantile, 10000).alias("expected_records"),
+        (F.max("records") >= cap).alias("capped"))
+    edges = F.split("bbox", ",")
+    west, south, east, north = (F.get(edges, i).try_cast("double") for i in range(4))
+    step = F.least(east - west, north - south)
+    parts = F.greatest(F.lit(1.0), F.sqrt(F.col("expected_records") / (safety * cap)),
+                       F.when(F.col("capped"), 2.0).otherwise(1.0))
+    return cells.withColumn("recommended_step", F.floor(step / parts * 10000 + 1e-6) / 10000)
 
 
 # ---------------------------------------------------------------- expected results as DuckDB SQL

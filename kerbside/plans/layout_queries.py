@@ -57,9 +57,10 @@ def zorder(df: DataFrame, zoom: int = 14) -> DataFrame:
 
 def write_clustered(df: DataFrame, target: str, files: int | None = None) -> None:
     """Range-partition by ``zkey`` and sort within files, so each file holds a narrow
-    key range and Parquet keeps min/max lon and lat per row group for pruning."""
+    key range and Parquet keeps min/max lon and lat per row group for pruning. A dense
+    tile is split by position over several files."""
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df.repartitionByRange(n, "zkey").sortWithinPartitions("zkey", "lon", "lat").write.mode("overwrite").parquet(target)
+    df.repartitionByRange(n, "zkey", "lon", "lat").sortWithinPartitions("zkey", "lon", "lat").write.mode("overwrite").parquet(target)
 
 
 def cluster_spatially(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -252,3 +252,25 @@ def test_tile_sequences_match_plain_pipeline(spark, small, root):
     for k, (parts, points, length) in want.items():
         assert got[k][:2] == (parts, points)
         assert got[k][2] == pytest.approx(length, rel=1e-9, abs=1e-6)
+
+
+def test_forecast_halves_the_step_of_capped_cells(spark, small):
+    cells = EQ.density_forecast(spark, small, cap=5).collect()
+    past = {}
+    for r in C.classified_landed(spark, small).where("state != 'failed'").select("dataset", "area_id", "url", "records").collect():
+        past.setdefault((r.dataset, r.area_id, r.url.split("bbox=")[1].split("&")[0]), []).append(r.records)
+    assert {(c.dataset, c.area_id, c.bbox): c.responses for c in cells} == {k: len(v) for k, v in past.items()}
+    assert any(c.capped for c in cells) and not all(c.capped for c in cells)
+    for c in cells:
+        west, south, east, north = map(float, c.bbox.split(","))
+        step = min(east - west, north - south)
+        assert c.capped == (max(past[c.dataset, c.area_id, c.bbox]) >= 5)
+        assert c.recommended_step <= (step / 2 if c.capped else step) + 1e-9
+
+
+def test_dense_tile_is_spread_over_files(spark, tmp_path):
+    from kerbside.plans import layout_queries as LQ
+    points = spark.range(4000).select(F.col("id").cast("string").alias("id"), (2.0 + F.col("id") * 1e-7).alias("lon"),
+                                      F.lit(48.8).alias("lat"))
+    LQ.write_clustered(LQ.zorder(points), str(tmp_path / "points"), files=4)
+    assert len(list((tmp_path / "points").glob("*.parquet"))) == 4
