@@ -1,6 +1,7 @@
 """Credentials in texts: candidates by pattern, false positives removed by a random forest.
 
-Any unbroken run of 16 or more key characters with letters and digits is a candidate.
+Any unbroken run of 16 or more key characters with letters and digits is a candidate,
+and so is a shorter value with both that is assigned to a credential's name.
 The forest sees its length, how often its characters change class, how much of it is
 made of dictionary words, where it stands and which words are next to it. It is trained
 on labelled findings; :func:`known_findings` makes some where there are none.
@@ -9,6 +10,7 @@ on labelled findings; :func:`known_findings` makes some where there are none.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -19,13 +21,19 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.shared import kept, map_rows
 
-CANDIDATE = re.compile(r"[A-Za-z0-9_+/=-]{16,}")
+# An equals sign belongs to a run only at its end; elsewhere it parts a name from its value.
+CANDIDATE = re.compile(r"[A-Za-z0-9_+/-]{16,}(?:=+(?![A-Za-z0-9_+/=-]))?")
 LETTER, DIGIT = re.compile("[A-Za-z]"), re.compile("[0-9]")
 WORD = re.compile(r"[a-z]{3,}")
 # Words next to a credential, and those next to identifiers that are no secret.
-SECRET_WORDS = re.compile(r"(?i)token|secret|passw|pwd|api.?key|apikey|credential|auth|bearer|private")
+SECRET_WORDS = re.compile(r"(?i:token|secret|passw|pwd|api.?key|credential|auth(?!or(?!i[sz]))|bearer|private)")
 HARMLESS_WORDS = re.compile(r"(?i)sha|md5|commit|checksum|digest|uuid|href|src=|id=|version|example")
 ASSIGNED = re.compile(r"[=:]\s*[\"']?$")
+# A credential's name up to the sign that assigns, and a value: to the quote's end, or to what ends a bare one.
+NAME = re.compile(rf"{SECRET_WORDS.pattern}[^\s=:]*\s*$")
+SIGN = re.compile("[=:]")
+VALUE = re.compile(r"""\s{0,8}(?:"([^"\s]{6,})|'([^'\s]{6,})|([^\s"'`&,;<>(){}\[\]=:]{6,}+(?:=+(?![A-Za-z0-9_+/=-]))?)(?![(\[]))""")
+BESIDE = 30
 # Public forms of credentials: access key ids, personal and chat tokens, signed web tokens.
 FORMS = re.compile(r"^(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|eyJ[A-Za-z0-9_-]{10,}|sk_live_[A-Za-z0-9]{16,})$")
 FINDING = "start int, stop int, secret string, before string, after string, features array<double>"
@@ -47,6 +55,23 @@ def features(secret: str, before: str, after: str, words: frozenset[str]) -> lis
             float(bool(HARMLESS_WORDS.search(before))), float(before[-1:] in "\"'"), float(after[:1] in "\"'")]
 
 
+def spans(text: str) -> Iterator[tuple[int, int]]:
+    """Where the candidates of a text are. Runs within a value assigned to a credential's name are part of it."""
+    starts, stops = [], [0]
+    for sign in SIGN.finditer(text):
+        if NAME.search(text, max(0, sign.start() - BESIDE), sign.start()) and (value := VALUE.match(text, sign.end())):
+            start, found = value.start(value.lastindex), value[value.lastindex]
+            found = found if value.lastindex < 3 else found.rstrip(".?")
+            if start >= stops[-1] and "://" not in found and LETTER.search(found) and DIGIT.search(found):
+                starts.append(start)
+                stops.append(start + len(found))
+    yield from zip(starts, stops[1:])
+    for m in CANDIDATE.finditer(text):
+        after = bisect_right(stops, m.start(), 1) - 1
+        if (after == len(starts) or starts[after] >= m.end()) and LETTER.search(m[0]) and DIGIT.search(m[0]):
+            yield m.span()
+
+
 def common_words(docs: DataFrame, sample: int = 2000, most: int = 20_000) -> frozenset[str]:
     """The dictionary: the ``most`` frequent words of ``sample`` documents, chosen by a hash of their id."""
     chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
@@ -62,10 +87,9 @@ def candidates(docs: DataFrame, words: frozenset[str]) -> DataFrame:
     def make():
         def work(ids: list, texts: list) -> Iterator[tuple]:
             for key, text in zip(ids, texts):
-                for m in CANDIDATE.finditer(text or ""):
-                    if LETTER.search(m[0]) and DIGIT.search(m[0]):
-                        before, after = text[max(0, m.start() - 30):m.start()], text[m.end():m.end() + 10]
-                        yield key, m.start(), m.end(), m[0], before, after, features(m[0], before, after, shared.value)
+                for start, stop in spans(text or ""):
+                    secret, before, after = text[start:stop], text[max(0, start - BESIDE):start], text[stop:stop + 10]
+                    yield key, start, stop, secret, before, after, features(secret, before, after, shared.value)
         return work
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -76,11 +100,12 @@ def known_findings(found: DataFrame) -> DataFrame:
     """``features, label`` of candidates that their form or setting decides; the rest is left out.
 
     Public credential forms and values assigned to a credential's name are secrets.
-    Parts of addresses and paths, and what stands alone in prose, are not.
+    Parts of addresses and paths, and what stands alone in prose, are not. What follows a
+    credential's name without a sign may be either.
     """
-    named = F.col("before").rlike(f"(?:{SECRET_WORDS.pattern})[^\\s=:]*\\s*[=:]\\s*[\"']?$")
+    named = F.col("before").rlike(f"{SECRET_WORDS.pattern}[^\\s=:]*\\s*[=:]\\s*[\"']?$")
     secret = F.col("secret").rlike(FORMS.pattern) | named
-    harmless = F.col("before").rlike(r"[/@.]$") | F.col("after").rlike(r"^[/@.]") | F.col("before").rlike(r"\p{L}\s$")
+    harmless = F.col("before").rlike(r"[/@.]$") | F.col("after").rlike(r"^[/@.]") | (F.col("before").rlike(r"\p{L}\s$") & ~F.col("before").rlike(rf"{SECRET_WORDS.pattern}\S*\s$"))
     return found.select("features", F.when(secret, 1.0).when(harmless, 0.0).alias("label")).where(F.col("label").isNotNull())
 
 

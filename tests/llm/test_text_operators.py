@@ -181,6 +181,20 @@ def test_secrets_are_told_from_harmless_ids(spark):
     assert all(texts[r["doc_id"]][r["start"]:r["stop"]] == r["secret"] for r in found)
 
 
+def test_secrets_in_settings_and_addresses(spark):
+    """All credentials and ids here are random and made up for the test."""
+    rng = random.Random(2)
+    forms = [("the api_key={}", 32), ("export SERVICE_TOKEN_V2={}\nexport MODE=fast", 40), ("see https://example.org/cb?access_token={}&page=2", 24),
+             ('password = "{}"', 12), ("db_password={}\n", 9), ("my password: {}.", 8), ("see commit {} for more", None), ("at example.org/{}/index", None)]
+    rows, expected = [], set()
+    for key in range(400):
+        form, length = forms[key % len(forms)]
+        value = "a1" + "".join(rng.choice("0123456789abcdef") for _ in range((length or 40) - 2))
+        rows.append((key, form.format(value)))
+        expected |= {(key, value)} if length else set()
+    assert {(r["doc_id"], r["secret"]) for r in secret_scan.find_secrets(_docs(spark, rows)).collect()} == expected
+
+
 def test_empty_tables(spark):
     none = _docs(spark, ODD).where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int")
