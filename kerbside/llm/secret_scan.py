@@ -43,13 +43,12 @@ def _class(char: str) -> str:
     return "a" if char.islower() else "A" if char.isupper() else "0" if char.isdigit() else "-"
 
 
-def features(secret: str, before: str, after: str, words: frozenset[str]) -> list[float]:
-    """What the forest sees of a candidate."""
+def features(secret: str, before: str, after: str) -> list[float]:
+    """What the forest sees of a candidate, besides its share of dictionary words."""
     classes = [_class(c) for c in secret]
     kinds = Counter(classes)
     changes = sum(a != b for a, b in zip(classes, classes[1:])) / max(1, len(secret) - 1)
-    covered = sum(len(w) for w in WORD.findall(secret.lower()) if w in words) / len(secret)
-    return [float(min(len(secret), 200)), changes, len(set(secret)) / min(len(secret), 64), covered,
+    return [float(min(len(secret), 200)), changes, len(set(secret)) / min(len(secret), 64),
             *(kinds[k] / len(secret) for k in "aA0-"), float(before.endswith(("/", "\\", ".", "@")) or after.startswith(("/", "@", "."))),
             float("/" in secret), float(bool(ASSIGNED.search(before))), float(bool(SECRET_WORDS.search(before))),
             float(bool(HARMLESS_WORDS.search(before))), float(before[-1:] in "\"'"), float(after[:1] in "\"'")]
@@ -72,28 +71,35 @@ def spans(text: str) -> Iterator[tuple[int, int]]:
             yield m.span()
 
 
-def common_words(docs: DataFrame, sample: int = 2000, most: int = 20_000) -> frozenset[str]:
-    """The dictionary: the ``most`` frequent words of ``sample`` documents, chosen by a hash of their id."""
-    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    words = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{3,}"), 0)).alias("word"))
-             .groupBy("word").count().orderBy(F.desc("count"), "word").limit(most))
-    return frozenset(r["word"] for r in words.collect())
+def common_words(docs: DataFrame, least_share: float = 1e-5) -> DataFrame:
+    """The dictionary, a ``word`` a row: those in two or more documents and in ``least_share`` of all.
 
+    Letters next to digits are no word here, or pieces of random keys would become words.
+    """
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{3,}\b"), 0))
+    return (docs.select(F.explode(words).alias("word")).groupBy("word").count()
+            .where(F.col("count") >= max(2.0, least_share * docs.count())).select("word"))
 
-def candidates(docs: DataFrame, words: frozenset[str]) -> DataFrame:
-    """``doc_id`` and one row a candidate: its place in code points, itself, the text beside it and its features."""
-    shared = docs.sparkSession.sparkContext.broadcast(words)
 
+def candidates(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and one row a candidate: its place in code points, itself, the text beside it and its features."""
     def make():
         def work(ids: list, texts: list) -> Iterator[tuple]:
             for key, text in zip(ids, texts):
                 for start, stop in spans(text or ""):
                     secret, before, after = text[start:stop], text[max(0, start - BESIDE):start], text[stop:stop + 10]
-                    yield key, start, stop, secret, before, after, features(secret, before, after, shared.value)
+                    yield key, start, stop, secret, before, after, features(secret, before, after), WORD.findall(secret.lower())
         return work
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return map_rows(docs.select("doc_id", "text"), f"doc_id {id_type}, {FINDING}", make)
+    # The number tells repeated rows apart; it is stored with them, so it stays the same.
+    found = kept(map_rows(docs.select("doc_id", "text"), f"doc_id {id_type}, {FINDING}, words array<string>", make)
+                 .withColumn("number", F.monotonically_increasing_id()))
+    covered = (found.select("number", F.explode("words").alias("word")).join(common_words(docs), "word")
+               .groupBy("number").agg(F.sum(F.length("word")).alias("covered")))
+    share = F.coalesce("covered", F.lit(0)) / F.length("secret")
+    return (found.join(covered, "number", "left").withColumn("features", F.concat("features", F.array(share)))
+            .drop("number", "words", "covered"))
 
 
 def known_findings(found: DataFrame) -> DataFrame:
@@ -129,7 +135,7 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, least: floa
     empty texts hold nothing; repeated rows are each searched; an empty table gives an
     empty result.
     """
-    found = kept(candidates(docs, common_words(docs)))
+    found = kept(candidates(docs))
     model = fit(known_findings(found) if findings is None else findings)
     if model is None:
         scored = found.withColumn("score", F.lit(1.0))

@@ -195,6 +195,16 @@ def test_secrets_in_settings_and_addresses(spark):
     assert {(r["doc_id"], r["secret"]) for r in secret_scan.find_secrets(_docs(spark, rows)).collect()} == expected
 
 
+def test_dictionary_holds_words_of_all_documents(spark):
+    """The words are made up for the test: each stands in two of many documents."""
+    def word(n):
+        return "w" + "".join(chr(97 + n // 26 ** i % 26) for i in range(4))
+    rows = [(key, f"{word(key // 2)} a1{word(key)}2b") for key in range(50_000)]
+    assert {r["word"] for r in secret_scan.common_words(_docs(spark, rows)).collect()} == {word(n) for n in range(25_000)}
+    found = secret_scan.candidates(_docs(spark, [(1, "apple"), (2, "apple"), (3, "12345apple1234567890"), (3, "12345apple1234567890")])).collect()
+    assert [r["features"][-1] for r in found] == [0.25, 0.25]
+
+
 def test_empty_tables(spark):
     none = _docs(spark, ODD).where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int")
