@@ -2,26 +2,33 @@
 
 The models are interpolated Kneser-Ney models of trigrams. Trigrams of all labelled
 documents are counted where the documents are; a trigram's three code points, packed in
-one integer, are its hash. All languages share sorted arrays of these hashes, with a
-column of probabilities each. A text has the language whose model needs the fewest nats
+one integer, are its hash. Each language has a sorted array of these hashes with their
+probabilities. The arrays are files that tasks map into memory, so models may be larger
+than it. A text has the language whose model needs the fewest nats
 a trigram. Where even that one needs more than nearly all texts of the language did, the
 text is rejected as being in no known language.
 """
 
 from __future__ import annotations
 
+import os
+import tempfile
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.shared import map_rows
+from kerbside.llm.shared import kept, map_rows
 
 BITS = 21
 LOW = (1 << BITS) - 1
+PAIR = (1 << 2 * BITS) - 1
 PIECE = 1 << 20
+HELD = 1 << 20  # probabilities looked up at once
 EVIDENCE = 40  # trigrams after which more text adds no confidence
 DISCOUNT = 0.75
 
@@ -69,102 +76,123 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([lang] * len(keys), pa.string()), pa.array(keys), pa.array(counts)], ["lang", "gram", "n"])
 
 
-class Table:
-    """Sorted hashes with a row of values for each, a column a language."""
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes and values of each batch as the bytes of their arrays."""
+    for batch in batches:
+        grams, share, rest = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        yield pa.RecordBatch.from_arrays([pa.array([grams.tobytes()]), pa.array([np.column_stack([share, rest]).tobytes()])], ["grams", "values"])
 
-    def __init__(self, keys: np.ndarray, languages: int, rest: float):
-        self.keys, self.rest = np.unique(keys), rest
-        self.values = np.full((len(self.keys), languages), rest)
 
-    def put(self, keys: np.ndarray, language: int, values: np.ndarray) -> None:
-        self.values[np.searchsorted(self.keys, keys), language] = values
+class LanguageModels:
+    """Where the models of all languages are: in two files, one language after the other."""
+
+    def __init__(self, sizes: dict[str, int], uniform: float, name: str):
+        self.languages, self.uniform, self.name = sorted(sizes), uniform, name
+        self.ends = np.cumsum([sizes[lang] for lang in self.languages])
+        self.limits = np.full(len(sizes), np.inf)
+
+
+class Judge:
+    """The models as a task sees them."""
+
+    def __init__(self, models: LanguageModels):
+        self.models, self.letter, self.parts = models, _is_letter(), []
+        if models.languages:
+            grams = np.memmap(SparkFiles.get(f"{models.name}.grams"), np.int64, "r")
+            values = np.memmap(SparkFiles.get(f"{models.name}.values"), np.float64, "r").reshape(-1, 2)
+            self.parts = list(zip(np.split(grams, models.ends[:-1]), np.split(values, models.ends[:-1])))
+
+    def _values(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each gram's own probability, and the share that it leaves to shorter grams when it is the context."""
+        share, rest = np.zeros((len(keys), len(self.parts))), np.ones((len(keys), len(self.parts)))
+        for i, (grams, values) in enumerate(self.parts):
+            at = np.minimum(np.searchsorted(grams, keys), len(grams) - 1)
+            seen = grams[at] == keys
+            share[seen, i], rest[seen, i] = values[at[seen]].T
+        return share, rest
+
+    def logs(self, keys: np.ndarray) -> np.ndarray:
+        """Logarithms of the trigrams' probabilities, a column a language."""
+        single = 0.99 * self._values(keys & LOW)[0] + 0.01 * self.models.uniform
+        pair = self._values(keys & PAIR)[0] + self._values((keys >> BITS) & LOW)[1] * single
+        return np.log(self._values(keys)[0] + self._values(keys >> BITS)[1] * pair)
+
+    def entropies(self, texts: list[str | None]) -> Iterator[tuple[int, np.ndarray]]:
+        """Each text's number of trigrams, and the nats a trigram under each language's model."""
+        held, size = [], 0
+        for text in texts:
+            held.append(trigrams(text, self.letter))
+            size += len(held[-1][0]) * len(self.parts)
+            if size >= HELD:
+                yield from self._needed(held)
+                held, size = [], 0
+        if held:
+            yield from self._needed(held)
+
+    def _needed(self, held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[int, np.ndarray]]:
+        keys, at = np.unique(np.concatenate([own for own, _ in held]), return_inverse=True)
+        logs, start = self.logs(keys), 0
+        for own, counts in held:
+            total = int(counts.sum())
+            yield total, -(counts @ logs[at[start:start + len(own)]]) / max(1, total)
+            start += len(own)
+
+    def judge(self, texts: list[str | None]) -> Iterator[tuple[str, float, bool]]:
+        """Language, confidence and whether the text is rejected, for each text."""
+        for total, needed in self.entropies(texts):
+            if not total or not self.parts:
+                yield "und", 0.0, True
+                continue
+            best = int(needed.argmin())
+            odds = np.exp((needed[best] - needed) * min(total, EVIDENCE))
+            yield self.models.languages[best], float(1 / odds.sum()), bool(needed[best] > self.models.limits[best])
+
+
+def _discounted(grams: DataFrame) -> DataFrame:
+    """``lang, gram, share, rest``: probabilities after each context, and what the contexts leave."""
+    context = F.shiftright("gram", BITS)
+    contexts = grams.groupBy("lang", context.alias("context")).agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds"))
+    shares = (grams.withColumn("context", context).join(contexts, ["lang", "context"])
+              .select("lang", "gram", ((F.col("n") - DISCOUNT) / F.col("total")).alias("share"), F.lit(None).cast("double").alias("rest")))
+    return shares.unionByName(contexts.select("lang", F.col("context").alias("gram"), F.lit(None).cast("double").alias("share"),
+                                              (DISCOUNT * F.col("kinds") / F.col("total")).alias("rest")))
+
+
+def _models(counts: DataFrame) -> LanguageModels:
+    """Models from all trigrams' counts (``lang, gram, n``)."""
+    # Shorter grams count in how many different contexts they occur.
+    pairs = kept(counts.groupBy("lang", F.col("gram").bitwiseAND(F.lit(PAIR)).alias("gram")).agg(F.count(F.lit(1)).alias("n")))
+    singles = pairs.groupBy("lang", F.col("gram").bitwiseAND(F.lit(LOW)).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
+    totals = pairs.groupBy("lang").agg(F.count(F.lit(1)).alias("total"))
+    alone = singles.join(totals, "lang").select("lang", "gram", (F.col("n") / F.col("total")).alias("share"), F.lit(None).cast("double").alias("rest"))
+    values = kept(_discounted(counts).unionByName(_discounted(pairs)).unionByName(alone).groupBy("lang", "gram")
+                  .agg(F.coalesce(F.max("share"), F.lit(0.0)).alias("share"), F.coalesce(F.max("rest"), F.lit(1.0)).alias("rest")))
+    sizes = {r["lang"]: r["count"] for r in values.groupBy("lang").count().collect()}
+    models = LanguageModels(sizes, 1 / (singles.select("gram").distinct().count() + 1), f"languages-{uuid.uuid4().hex}")
+    if sizes:
+        # Spark removes this folder with the session. One partition is fetched at a time.
+        path = os.path.join(tempfile.mkdtemp(dir=SparkFiles.getRootDirectory()), models.name)
+        packed = values.orderBy("lang", "gram").select("gram", "share", "rest").mapInArrow(_pack, "grams binary, values binary")
+        with open(f"{path}.grams", "wb") as grams, open(f"{path}.values", "wb") as shares:
+            for row in packed.toLocalIterator():
+                grams.write(row["grams"])
+                shares.write(row["values"])
+        for kind in ("grams", "values"):
+            counts.sparkSession.sparkContext.addFile(f"{path}.{kind}")
+    return models
 
-    def get(self, keys: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where((self.keys[at] == keys)[:, None], self.values[at], self.rest)
 
+def fit(docs: DataFrame, calibrated_on: int = 2000) -> LanguageModels:
+    """Models from every trigram of every row of ``docs`` (``text, lang``) with a language.
 
-class LanguageModels:
-    """Interpolated Kneser-Ney trigram models of all languages."""
-
-    def __init__(self, counts: dict[str, tuple[np.ndarray, np.ndarray]]):
-        self.languages = sorted(counts)
-        size = len(self.languages)
-        self.limits = np.full(size, np.inf)
-        if not size:
-            return
-        every = np.concatenate([counts[lang][0] for lang in self.languages])
-        pairs, singles = every & ((1 << 2 * BITS) - 1), every & LOW
-        self.uniform = 1 / (len(np.unique(singles)) + 1)
-        one, two = Table(singles, size, 0.0), Table(pairs, size, 0.0)
-        after_two, after_one = Table(every >> BITS, size, 1.0), Table(np.concatenate([singles, pairs >> BITS]), size, 1.0)
-        three = Table(every, size, 0.0)
-        for i, lang in enumerate(self.languages):
-            keys, n = counts[lang]
-            # Shorter grams count in how many different contexts they occur.
-            short, kinds = np.unique(keys & ((1 << 2 * BITS) - 1), return_counts=True)
-            last, last_kinds = np.unique(short & LOW, return_counts=True)
-            one.put(last, i, last_kinds / last_kinds.sum())
-            for table, rest, own, seen in ((two, after_one, short, kinds), (three, after_two, keys, n)):
-                context, at = np.unique(own >> BITS, return_inverse=True)
-                total = np.bincount(at, seen)
-                table.put(own, i, (seen - DISCOUNT) / total[at])
-                rest.put(context, i, DISCOUNT * np.bincount(at) / total)
-        self.one, self.two, self.after_one, self.after_two = one, two, after_one, after_two
-        self.keys, self.logs = three.keys, np.log(three.values + self._interpolated(three.keys))
-
-    def _interpolated(self, keys: np.ndarray) -> np.ndarray:
-        """What shorter grams give a trigram; all there is for one never seen."""
-        single = 0.99 * self.one.get(keys & LOW) + 0.01 * self.uniform
-        pair = self.two.get(keys & ((1 << 2 * BITS) - 1)) + self.after_one.get((keys >> BITS) & LOW) * single
-        return self.after_two.get(keys >> BITS) * pair
-
-    def entropies(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Nats a trigram under each language's model."""
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        logs, new = self.logs[at], self.keys[at] != keys
-        if new.any():
-            logs[new] = np.log(self._interpolated(keys[new]))
-        return -(counts @ logs) / counts.sum()
-
-    def judge(self, text: str | None, letter: np.ndarray) -> tuple[str, float, bool]:
-        """Language, confidence and whether the text is rejected."""
-        keys, counts = trigrams(text, letter)
-        if not len(keys) or not self.languages:
-            return "und", 0.0, True
-        needed = self.entropies(keys, counts)
-        best = int(needed.argmin())
-        odds = np.exp((needed[best] - needed) * min(int(counts.sum()), EVIDENCE))
-        return self.languages[best], float(1 / odds.sum()), bool(needed[best] > self.limits[best])
-
-
-def fit(docs: DataFrame, most_grams: int = 300_000, calibrated_on: int = 2000) -> LanguageModels:
-    """Models from every row of ``docs`` (``text, lang``) with a language.
-
-    Each language keeps its ``most_grams`` most frequent trigrams, which bounds the
-    model. The limit of rejection is set on ``calibrated_on`` documents and their exact copies.
+    The limit of rejection is set on ``calibrated_on`` documents and their exact copies.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    counts = known.mapInArrow(_count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    grams = counts.withColumn("place", place).where(F.col("place") <= most_grams).select("lang", "gram", "n").toArrow()
-    names, keys, n = grams.column("lang").to_numpy(), grams.column("gram").to_numpy(), grams.column("n").to_numpy()
-    found = {}
-    for lang in set(names):
-        order = np.argsort(keys[names == lang])
-        found[lang] = keys[names == lang][order], n[names == lang][order]
-    models = LanguageModels(found)
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    models = _models(kept(known.mapInArrow(_count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))))
 
     def make():
-        letter = _is_letter()
-
-        def work(langs: list, texts: list) -> Iterator[tuple]:
-            for lang, text in zip(langs, texts):
-                own = trigrams(text, letter)
-                if len(own[0]):
-                    yield lang, float(shared.value.entropies(*own)[shared.value.languages.index(lang)])
-        return work
+        judge, places = Judge(models), {lang: i for i, lang in enumerate(models.languages)}
+        return lambda langs, texts: ((lang, float(needed[places[lang]])) for lang, (total, needed) in zip(langs, judge.entropies(texts)) if total)
 
     # The smallest hashes choose the sample, so no task gathers its texts.
     hashes = known.select(F.xxhash64("text").alias("hash")).orderBy("hash").limit(calibrated_on)
@@ -183,11 +211,9 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
     everything where no language was learnt. Only ``doc_id`` and ``text`` are read, so other
     columns may have any name; repeated rows stay; an empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
     def make():
-        letter = _is_letter()
-        return lambda ids, texts: ((i, *shared.value.judge(t, letter)) for i, t in zip(ids, texts))
+        judge = Judge(models)
+        return lambda ids, texts: ((i, *found) for i, found in zip(ids, judge.judge(texts)))
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return map_rows(docs.select("doc_id", "text"), f"doc_id {id_type}, lang_pred string, score double, rejected boolean", make)

@@ -1,9 +1,11 @@
 """Operators on document texts, against brute force, exact round trips and held-out rows."""
 
 import hashlib
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 import xxhash
@@ -149,6 +151,43 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert {r["lang_pred"] for r in language_id.identify(_docs(spark, ODD), nothing).collect()} == {"und"}
 
 
+def test_language_models_hold_every_trigram(spark):
+    """Texts of random letters, made up for the test, against a plain model of all their trigrams."""
+    rng, texts = random.Random(6), {}
+    for lang, first in (("one", 0x4E00), ("two", 0x5000)):
+        texts[lang] = "".join(chr(first + rng.randrange(1000)) for _ in range(400_000))
+    models = language_id.fit(spark.createDataFrame([(t, lang) for lang, t in texts.items()], "text string, lang string"))
+
+    counts = {lang: Counter(zip(f" {t}", t, f"{t[1:]} ")) for lang, t in texts.items()}
+    letters = len({c for own in counts.values() for _, _, c in own})
+
+    def plain(own):
+        pairs = Counter((b, c) for _, b, c in own)
+        singles, tables = Counter(c for _, c in pairs), []
+        for grams in (own, pairs):
+            total, kinds = Counter(), Counter()
+            for gram, n in grams.items():
+                total[gram[:-1]] += n
+                kinds[gram[:-1]] += 1
+            tables.append((grams, total, kinds))
+
+        def probability(gram):
+            found = 0.99 * singles[gram[2]] / len(pairs) + 0.01 / (letters + 1)
+            for (grams, total, kinds), own_gram in ((tables[1], gram[1:]), (tables[0], gram)):
+                if total[own_gram[:-1]]:
+                    found = (max(0, grams[own_gram] - 0.75) + 0.75 * kinds[own_gram[:-1]] * found) / total[own_gram[:-1]]
+            return found
+        return probability
+    known = {lang: plain(own) for lang, own in counts.items()}
+    # Half of each text is from either language, so neither is certain.
+    docs = [(i, texts["one"][i * 9:i * 9 + 4] + texts["two"][i * 7:i * 7 + 4]) for i in range(50)]
+    for row in language_id.identify(_docs(spark, docs), models).collect():
+        text = docs[row["doc_id"]][1]
+        odds = {lang: math.prod(map(p, zip(f" {text}", text, f"{text[1:]} "))) for lang, p in known.items()}
+        assert row["lang_pred"] == max(odds, key=odds.get)
+        assert row["score"] == pytest.approx(max(odds.values()) / sum(odds.values()), rel=1e-6)
+
+
 def test_leaked_items_equal_brute_force(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs, items = (spark.read.parquet(f"{folder}/{t}.parquet").toPandas() for t in ("documents", "benchmark"))
