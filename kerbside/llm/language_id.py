@@ -182,10 +182,10 @@ def _models(counts: DataFrame) -> LanguageModels:
     return models
 
 
-def fit(docs: DataFrame, calibrated_on: int = 2000) -> LanguageModels:
+def fit(docs: DataFrame) -> LanguageModels:
     """Models from every trigram of every row of ``docs`` (``text, lang``) with a language.
 
-    The limit of rejection is set on ``calibrated_on`` documents and their exact copies.
+    Each language's limit of rejection is set on all its documents.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
     models = _models(kept(known.mapInArrow(_count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))))
@@ -194,10 +194,7 @@ def fit(docs: DataFrame, calibrated_on: int = 2000) -> LanguageModels:
         judge, places = Judge(models), {lang: i for i, lang in enumerate(models.languages)}
         return lambda langs, texts: ((lang, float(needed[places[lang]])) for lang, (total, needed) in zip(langs, judge.entropies(texts)) if total)
 
-    # The smallest hashes choose the sample, so no task gathers its texts.
-    hashes = known.select(F.xxhash64("text").alias("hash")).orderBy("hash").limit(calibrated_on)
-    sample = known.where(F.xxhash64("text") <= F.lit(hashes.agg(F.max("hash")).first()[0]))
-    needed = map_rows(sample, "lang string, needed double", make).groupBy("lang").agg(F.percentile_approx("needed", 0.99).alias("most"))
+    needed = map_rows(known, "lang string, needed double", make).groupBy("lang").agg(F.percentile_approx("needed", 0.99).alias("most"))
     for row in needed.collect():
         models.limits[models.languages.index(row["lang"])] = 1.2 * row["most"]
     return models

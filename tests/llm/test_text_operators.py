@@ -188,6 +188,14 @@ def test_language_models_hold_every_trigram(spark):
         assert row["score"] == pytest.approx(max(odds.values()) / sum(odds.values()), rel=1e-6)
 
 
+def test_rare_languages_reject_texts_too(spark):
+    """One document among thousands, all made up for the test, sets its language's limit."""
+    rows = [(f"the cat and the dog number {'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10 % 10]}{'uvwxyzabcd'[i // 100 % 10]}{'efghijklmn'[i // 1000]}", "en")
+            for i in range(6000)]
+    models = language_id.fit(spark.createDataFrame([*rows, ("le chat et le chien", "fr")], "text string, lang string"))
+    assert models.languages == ["en", "fr"] and all(math.isfinite(limit) for limit in models.limits)
+
+
 def test_leaked_items_equal_brute_force(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs, items = (spark.read.parquet(f"{folder}/{t}.parquet").toPandas() for t in ("documents", "benchmark"))
