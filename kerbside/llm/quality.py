@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.shared import filter_rows, map_rows
 
-BINS = 512
+BINS = 1024
 PIECE = 1 << 20
 
 # Byte classes for the shape of a text: letters, digits, blanks and bytes beyond
@@ -83,7 +83,7 @@ class LatentNeighbours:
         return np.clip(votes / (weight.sum(axis=1) + 1e-6), 0.0, 1.0)
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_label: int = 1000, dimensions: int = 48,
+def fit(docs: DataFrame, labels: DataFrame, per_label: int = 1500, dimensions: int = 48,
         neighbours: int = 9) -> LatentNeighbours:
     """Fit on at most ``per_label`` documents of each label, chosen by a hash of their id.
 

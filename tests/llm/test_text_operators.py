@@ -139,6 +139,13 @@ def test_quality_on_held_out_documents(spark, data_root):
     assert [r["score"] for r in empty] == [1.0] * len(ODD)
 
 
+def test_quality_learns_from_1500_documents_a_label(spark):
+    """The texts are made up for the test."""
+    docs = _docs(spark, [(i, f"text number {i}") for i in range(3200)])
+    model = quality.fit(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality")))
+    assert len(model.labels) == 3000 and len(model.centre) == 2 * 1024 + 1
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
