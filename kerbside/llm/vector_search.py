@@ -2,7 +2,8 @@
 
 Unit vectors are cut into two halves, each quantised with its own centroids, so every
 pair of centroids is a cell. A query visits cells by the sum of its two distances, from
-a heap, until they hold a stated share of all entries, and these are compared exactly.
+a heap, until they hold a stated share of all entries and as many as the result needs,
+and these are compared exactly.
 Centroids are fitted on a bounded sample; every vector is indexed.
 
 Equal vectors are one entry with their smallest ids, however many there are. Cells and
@@ -56,11 +57,11 @@ class MultiIndex:
         left, right = _nearest(vectors[:, :self.half], self.left), _nearest(vectors[:, self.half:], self.right)
         return left.argmin(axis=1) * len(self.right) + right.argmin(axis=1)
 
-    def visited(self, vector: np.ndarray, share: float) -> Iterator[int]:
-        """Filled cells, nearest first, until they hold ``share`` of the entries."""
+    def visited(self, vector: np.ndarray, share: float, least: int = 1) -> Iterator[int]:
+        """Filled cells, nearest first, until they hold ``share`` of the entries, and ``least`` of them."""
         left, right = _nearest(vector[:self.half], self.left), _nearest(vector[self.half:], self.right)
         a, b = left.argsort(kind="stable"), right.argsort(kind="stable")
-        wanted, queue = share * sum(self.sizes.values()), [(left[a[0]] + right[b[0]], 0, 0)]
+        wanted, queue = max(share * sum(self.sizes.values()), least), [(left[a[0]] + right[b[0]], 0, 0)]
         while queue and wanted > 0:
             _, i, j = heapq.heappop(queue)
             cell = int(a[i] * len(b) + b[j])
@@ -137,7 +138,7 @@ def nearest_vectors(vectors: DataFrame, is_query, neighbours: int = 5, share: fl
     def to_visits():
         def work(entry: list, embedding: list) -> Iterator[tuple]:
             for key, vector in zip(entry, unit(np.array(embedding))):
-                for cell in filled.value.visited(vector, share):
+                for cell in filled.value.visited(vector, share, neighbours + 1):
                     for block in range(-(-filled.value.sizes[cell] // BLOCK)):
                         yield cell, block, key, vector.tobytes()
         return work

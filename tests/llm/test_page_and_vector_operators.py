@@ -88,7 +88,7 @@ def test_vector_search_recall_ties_and_odd_rows(spark):
 
 def test_few_vectors_and_none(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<float>")
-    got = vector_search.nearest_vectors(few, F.col("vec_id") == 0, share=1.0).orderBy("rank").collect()
+    got = vector_search.nearest_vectors(few, F.col("vec_id") == 0).orderBy("rank").collect()
     assert [(r["rank"], r["vec_id"]) for r in got] == [(1, 1), (2, 2)]
     assert vector_search.nearest_vectors(few.where("false"), F.col("vec_id") == 0).count() == 0
 
