@@ -1,7 +1,7 @@
 """The text-preparation operators over a folder of tables, each a function of ``(spark, data_dir)``.
 
 The folder holds ``documents`` (``doc_id, text, lang, source, n_chars``), ``labels``
-(``doc_id, quality``), ``benchmark`` (``item_id, text``), ``pages`` (``page_id, url, html``)
+(``doc_id, quality, toxic``), ``benchmark`` (``item_id, text``), ``pages`` (``page_id, url, html``)
 and ``embeddings`` (``vec_id, embedding``).
 """
 
@@ -12,13 +12,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm import (byte_bpe, decontamination, language_id, personal_data, quality, secret_scan, simhash, url_filter,
-                          vector_search, warc)
-from kerbside.llm.shared import new_folder
+from kerbside.llm import (byte_bpe, decontamination, filter_audit, language_id, mixing, personal_data, quality, secret_scan, simhash,
+                          url_filter, vector_search, warc)
+from kerbside.llm.shared import kept, new_folder
 
 ALLOWED = ["org/", "com/fr/"]
 BLOCKED = ["example.org/es/", "example.org/en/1", "com/de/"]
 KEPT_FROM = 0.7
+WORDS = r"[^\x20\x09-\x0D]+"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -108,3 +109,26 @@ def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth."""
     return vector_search.nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, neighbours=5)
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A mix half as large again as all documents, with the sources weighing 3, 1 and 2 in turn."""
+    mixed = mixing.mix(_table(spark, data_dir, "documents"), F.regexp_count("text", F.lit(WORDS)), ["doc_id"], weights=(3, 1, 2), share=1.5)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language, alone and after each other, and how many good and toxic documents go.
+
+    A: under 100 words; B: under 80 % distinct words; C: over 10 % capitals; D: holds one of #$%&*|; E: repeats an earlier text.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.regexp_extract_all("text", F.lit(WORDS), F.lit(0))
+    checked = kept(_table(spark, data_dir, "documents").select("doc_id", "lang", text.alias("text")).select(
+        "doc_id", "lang", F.sha2("text", 256).alias("digest"), F.size(words).alias("words"), F.size(F.array_distinct(words)).alias("distinct_words"),
+        F.length(F.regexp_replace("text", "[^A-Z]+", "")).alias("capitals"), F.length("text").alias("length"), F.col("text").rlike("[#$%&*|]").alias("signs")))
+    labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(*[F.max(F.col(c) == 1).alias(c) for c in ("quality", "toxic")])
+    filters = {"A": F.col("words") < 100, "B": 100 * F.col("distinct_words") < 80 * F.col("words"), "C": 100 * F.col("capitals") > 10 * F.col("length"),
+               "D": F.col("signs"), "E": F.col("repeats")}
+    return filter_audit.audit(filter_audit.with_repeats(checked, "digest").join(labels, "doc_id", "left"), F.col("lang"), filters,
+                              {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")})
