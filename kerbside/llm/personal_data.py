@@ -23,7 +23,7 @@ KINDS = ["email", "ip", "card", "phone"]
 FIXED = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 # Candidates: masked e-mail addresses, IPv6 addresses, card numbers with other separators,
@@ -50,6 +50,7 @@ CONTEXT = {  # words right before a span that speak for it
 AGAINST = r"(?i)\b(?:version|v|isbn|issn|order|item|ref|page|no|nr|id|sha|build|section)[.:#]?\x20?$"
 SPAN = "array<struct<kind:string,start:int,stop:int,found:string,before:string,after:string>>"
 LABELERS = 4
+PIECE = 4096
 ROUNDS = 12
 
 
@@ -57,21 +58,45 @@ def _empty() -> Column:
     return F.array().cast(SPAN)
 
 
+def _with(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _running(values: Column, combine) -> Column:
+    """Running totals under ``combine``: each step doubles how many values before its own a total covers."""
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int"))
+
+    def step(totals: Column, k: Column) -> Column:
+        back = F.call_function("shiftleft", F.lit(1), k)
+        return F.transform(totals, lambda own, i: F.coalesce(combine(F.get(totals, i - back), own), own))
+
+    return F.aggregate(steps, values, step)
+
+
+def _add(a: Column, b: Column) -> Column:
+    return a + b
+
+
+def _highest(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
+
+
 def _matches(text: Column, kind: str, pattern: str) -> Column:
     """All matches with their place in code points and the text beside them."""
-    parts = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), 0).alias("found"),
-                         F.slice(F.split(text, pattern, -1), 2, 1 << 30).alias("after"))
-    first = F.element_at(F.split(text, pattern, 2), 1)
-    start = F.struct(F.length(first).alias("at"), F.right(first, F.lit(24)).alias("before"), _empty().alias("spans"))
+    cut = F.struct(F.split(text, pattern, -1).alias("beside"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("found"))
 
-    def step(state: Column, part: Column) -> Column:
-        stop = state["at"] + F.length(part["found"])
-        span = F.struct(F.lit(kind).alias("kind"), state["at"].alias("start"), stop.alias("stop"), part["found"].alias("found"),
-                        state["before"].alias("before"), F.left(part["after"], F.lit(4)).alias("after"))
-        return F.struct((stop + F.length(part["after"])).alias("at"), F.right(part["after"], F.lit(24)).alias("before"),
-                        F.concat(state["spans"], F.array(span)).alias("spans"))
+    def placed(own: Column) -> Column:
+        widths = F.transform(own["found"], lambda found, i: F.length(F.get(own["beside"], i)) + F.length(found))
 
-    return F.aggregate(parts, start, step, lambda state: state["spans"])
+        def span(stop: Column, i: Column) -> Column:
+            found = F.get(own["found"], i)
+            return F.struct(F.lit(kind).alias("kind"), (stop - F.length(found)).alias("start"), stop.alias("stop"), found.alias("found"),
+                            F.right(F.get(own["beside"], i), F.lit(24)).alias("before"), F.left(F.get(own["beside"], i + 1), F.lit(4)).alias("after"))
+
+        return _with(widths, lambda w: F.transform(_running(w, _add), span))
+
+    return _with(cut, placed)
 
 
 def _digits(found: Column) -> Column:
@@ -107,8 +132,23 @@ def _loose(text: Column, fixed: Column) -> Column:
     may_hold = {"email": text.contains("at)") | text.contains("at]") | text.contains("at}"), "ip": text.contains(":")}
     found = [F.when(may_hold.get(kind, text.rlike("[0-9]{3}")), _matches(text, kind, LOOSE[kind])).otherwise(_empty())
              for kind in KINDS]
-    return F.filter(F.concat(*found),
-                    lambda c: ~F.exists(fixed, lambda s: (s["start"] < c["stop"]) & (c["start"] < s["stop"])))
+
+    def apart(spans: Column) -> Column:
+        """In the order of their starts, a candidate meets a fixed span if one before it stops later or one after it starts earlier."""
+        def line(span: Column, is_fixed: bool) -> Column:
+            return F.struct(span["start"].alias("start"), F.lit(is_fixed).alias("fixed"), span["stop"].alias("stop"), span.alias("span"))
+
+        def free(all_spans: Column) -> Column:
+            stops = _running(F.transform(all_spans, lambda s: F.when(s["fixed"], s["stop"]).otherwise(0)), _highest)
+            starts = F.reverse(_running(F.reverse(F.transform(all_spans, lambda s: F.when(s["fixed"], -s["start"]).otherwise(-(1 << 31) + 1))), _highest))
+            marked = F.arrays_zip(all_spans.alias("own"), stops.alias("stops"), starts.alias("starts"))
+            kept = F.filter(marked, lambda m: ~m["own"]["fixed"] & (m["stops"] <= m["own"]["start"]) & (-m["starts"] >= m["own"]["stop"]))
+            return F.transform(kept, lambda m: m["own"]["span"])
+
+        lined = F.array_sort(F.concat(F.transform(fixed, lambda s: line(s, True)), F.transform(spans, lambda s: line(s, False))))
+        return F.when((F.size(spans) > 0) & (F.size(fixed) > 0), _with(lined, free)).otherwise(spans)
+
+    return _with(F.concat(*found), apart)
 
 
 def _per_kind(span: Column, make) -> Column:
@@ -142,11 +182,6 @@ def _sum(values: Column, of) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, v: total + of(v))
 
 
-def _with(value: Column, use) -> Column:
-    """``use(value)``, with the value computed once."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
 def _probability(state: Column, votes: Column) -> Column:
     def joint(side: str, share: Column) -> Column:
         given = F.zip_with(votes, state[side], lambda vote, rate: F.when(vote == 1, rate).when(vote == 0, 1 - rate).otherwise(1.0))
@@ -243,14 +278,23 @@ def redact(docs: DataFrame) -> DataFrame:
     """
     text = F.col("text")
 
-    def step(state: Column, span: Column) -> Column:
-        kept = F.substring(text, state["at"] + 1, F.greatest(F.lit(0), span["start"] - state["at"]))
-        mark = F.when(span["start"] >= state["at"], F.concat(kept, F.lit("["), F.upper(span["kind"]), F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(state["at"], span["stop"]).alias("at"), F.concat(state["out"], mark).alias("out"))
+    def cleaned(own: Column) -> Column:
+        """The text between spans and their marks. Cut from short pieces, as finding a place takes longer the farther in it lies."""
+        def between(start: Column, stop: Column) -> Column:
+            first = F.floor(start / PIECE).cast("int")
+            near = F.slice(own["pieces"], first + 1, F.floor(stop / PIECE).cast("int") - first + 1)
+            return F.substring(F.array_join(near, ""), start - first * PIECE + 1, F.greatest(F.lit(0), stop - start))
+
+        def marked(stops: Column) -> Column:
+            def part(span: Column, i: Column) -> Column:
+                at = F.coalesce(F.get(stops, i - 1), F.lit(0))
+                return F.when(span["start"] >= at, F.concat(between(at, span["start"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))).otherwise("")
+            return F.concat(F.array_join(F.transform(own["spans"], part), ""), between(F.element_at(stops, -1), F.length(text)))
+
+        return _with(_running(F.transform(own["spans"], lambda s: s["stop"]), _highest), marked)
 
     spans = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"))))
-    cleaned = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                          lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
+    whole = F.struct(spans.alias("spans"), F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), 0).alias("pieces"))
     found = with_personal_data(docs.select(F.struct("*").alias("row"), "text"), train(docs))
-    changed = found.select("row", F.when(F.size("spans") > 0, cleaned).otherwise(text).alias("text"))
+    changed = found.select("row", F.when(F.size("spans") > 0, _with(whole, cleaned)).otherwise(text).alias("text"))
     return changed.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

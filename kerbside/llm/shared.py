@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -34,6 +35,13 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a number of its own for each row, stored in the shared folder so that it stays the same."""
+    spark, folder = df.sparkSession, new_folder(df.sparkSession, "numbered")
+    df.withColumn(name, F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def map_rows(df: DataFrame, schema: str, make: Callable[[], Callable[[list], Iterator[tuple]]]) -> DataFrame:
     """Run a plain function over ``df``'s rows, a few hundred at a time.
 

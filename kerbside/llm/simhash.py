@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.shared import kept, map_rows
+from kerbside.llm.shared import kept, map_rows, numbered
 from kerbside.operators.components import connected_components
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -192,3 +192,16 @@ def near_duplicates(docs: DataFrame, words: int = 4, most_bits: int = 4) -> Data
     found = named.join(component, "label").select(F.col("v").alias("fingerprint"), "component_id")
     return (prints.join(found, "fingerprint")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
+
+
+def one_of_each(docs: DataFrame, words: int = 4, most_bits: int = 4) -> DataFrame:
+    """One row of each group of near-duplicates in ``docs``, with all its columns: the first as stored.
+
+    Rows are told apart by their place, so a null or repeated ``doc_id`` changes nothing. Of
+    repeated rows one stays; null, empty and blank texts are one group.
+    """
+    own = "row number"
+    rows = numbered(docs, own)
+    groups = near_duplicates(rows.select(F.col(own).alias("doc_id"), "text"), words, most_bits)
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(own))
+    return rows.join(first, own, "left_semi").select(docs.columns)

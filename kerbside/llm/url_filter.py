@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.llm.shared import kept
+
 VARIABLE = r"^[^A-Za-z]*[0-9][^/]*$|[0-9]{3,}|^[0-9a-fA-F-]{16,}$"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -31,20 +33,31 @@ def matching_rule(host: Column, path: Column, rules: list[str]) -> Column:
     return F.coalesce(*[F.when(fits(rule), rule) for rule in sorted(rules, key=len, reverse=True)], F.lit(None).cast("string"))
 
 
-def _templates(paths: DataFrame, depth: int, rare: float) -> DataFrame:
-    """``host, pattern, template``: rare segments under a branch become wildcards, level by level."""
-    tree = paths.withColumn("segments", F.split("pattern", "/")).withColumn("template", F.lit(""))
-    for level in range(1, depth + 1):
-        segment = F.get("segments", F.lit(level))
-        branch, child = Window.partitionBy("host", "template"), Window.partitionBy("host", "template", segment)
-        share = F.sum("n").over(child) / F.sum("n").over(branch)
-        tree = (tree.withColumn("share", share)
-                .withColumn("template", F.when(segment.isNull(), F.col("template"))
-                            .otherwise(F.concat("template", F.lit("/"), F.when(F.col("share") < rare, "*").otherwise(segment)))))
-    return tree.select("host", "pattern", "template", "n", "blocked", "labelled")
+def _templates(paths: DataFrame, rare: float) -> DataFrame:
+    """``host, template`` of each path pattern: rare segments under a branch become wildcards, level by level.
+
+    Every level sums the branches and joins the sums back, so no task holds a whole host.
+    A path that is alone on its branch has nothing left to be compared with and ends there.
+    """
+    live, done, level = paths.withColumn("segments", F.split("pattern", "/")).withColumn("template", F.lit("")), None, 0
+    names = live.columns
+    while True:
+        level += 1
+        live = live.withColumn("segment", F.get("segments", F.lit(level)))
+        branches = live.groupBy("host", "template").agg(F.sum("n").alias("of"), F.count(F.lit(1)).alias("paths"))
+        shares = live.groupBy("host", "template", "segment").agg(F.sum("n").alias("own")).join(branches, ["host", "template"])
+        rest = F.array_join(F.slice("segments", level + 1, F.greatest(F.lit(1), F.size("segments") - level)), "/")
+        own = F.when(F.col("paths") == 1, rest).when(F.col("own") / F.col("of") < rare, "*").otherwise(F.col("segment"))
+        grown = kept(live.join(shares, ["host", "template", "segment"], "left")
+                     .withColumn("template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), own))))
+        goes_on = F.coalesce(F.col("paths") > 1, F.lit(False))
+        ended = grown.where(~goes_on).select(names)
+        done, live = ended if done is None else done.unionByName(ended), grown.where(goes_on).select(names)
+        if live.isEmpty():
+            return done.drop("segments")
 
 
-def judge_urls(pages: DataFrame, allow: list[str], block: list[str], depth: int = 4, rare: float = 0.02,
+def judge_urls(pages: DataFrame, allow: list[str], block: list[str], rare: float = 0.02,
                smoothing: float = 10.0, limit: float = 0.8) -> DataFrame:
     """``page_id, host, path, rule, verdict, template, blocked_share`` for every row of ``pages``.
 
@@ -58,11 +71,11 @@ def judge_urls(pages: DataFrame, allow: list[str], block: list[str], depth: int
     rows = pages.select("page_id", host.alias("host"), path.alias("path"))
     segments = F.transform(F.split("path", "/"), lambda s: F.when(s.rlike(VARIABLE), "*").otherwise(s))
     rows = (rows.withColumn("rule", matching_rule(F.col("host"), F.col("path"), [*allow, *block]))
-            .withColumn("pattern", F.array_join(F.slice(segments, 1, depth + 1), "/")))
+            .withColumn("pattern", F.array_join(segments, "/")))
     blocked = F.col("rule").isin(block).cast("int")
     paths = rows.groupBy("host", "pattern").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(blocked), F.lit(0)).alias("blocked"),
                                                 F.count("rule").alias("labelled"))
-    leaves = _templates(paths, depth, rare)
+    leaves = kept(_templates(paths, rare))
 
     # The same template on all hosts is the prior of each host's own.
     everywhere = (leaves.groupBy("template").agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("l"))

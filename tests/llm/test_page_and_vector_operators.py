@@ -61,6 +61,18 @@ def test_templates_take_over_where_no_rule_fits(spark):
     assert len(found) == 100 and all(r["verdict"] == ("block" if "/de/" in r["path"] else "allow") for r in found)
 
 
+def test_templates_reach_down_to_the_last_segment(spark):
+    """Sites whose paths differ in their sixth segment only, and one path of 300 segments."""
+    def path(i):
+        return f"a/b/c/d/e/{'bad' if i % 2 else 'good'}/{i}"
+    rows = [(i, f"http://site.com/{path(i)}") for i in range(400)] + [(1000 + i, f"http://free.net/{path(i)}") for i in range(100)]
+    rows += [(2000, "http://free.net/" + "/".join("abc"[i % 3] for i in range(300)))]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    found = url_filter.judge_urls(pages, ["site.com/a/b/c/d/e/good/"], ["site.com/a/b/c/d/e/bad/"]).where("rule is null").collect()
+    assert len(found) == 101 and all(r["verdict"] == ("block" if "/bad/" in r["path"] else "allow") for r in found)
+    assert next(r["template"] for r in found if r["page_id"] == 2000).count("/") == 300
+
+
 def _exact(vectors, asked, most):
     keys, values = list(vectors), vector_search.unit(np.array(list(vectors.values())))
     found = {}

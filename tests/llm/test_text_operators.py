@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -122,6 +123,34 @@ def test_fixed_spans_equal_the_plain_patterns(spark):
     assert all(set(fixed) <= set(spans) for _, fixed, spans in got)
 
 
+def test_personal_data_beside_the_fixed_patterns(spark):
+    """Invented addresses and numbers: written out ones are added, what follows an order's word is not."""
+    rows = [(i, f"call 030 555 {1000 + i} or write to anna{i} [at] site [dot] org") for i in range(60)]
+    rows += [(100 + i, f"see order 030 555 {1000 + i}-x") for i in range(60)] + [(200 + i, f"phone +49 30 555{1000 + i} now") for i in range(60)]
+    found = {r["doc_id"]: [(s["kind"], s["start"], s["stop"]) for s in r["spans"]] for r in personal_data.find_personal_data(_docs(spark, rows)).collect()}
+    for key, text in rows:
+        expected = ([("email", text.index("anna"), len(text)), ("phone", 5, 17)] if key < 100 else [] if key < 200 else [("phone", 6, 20)])
+        assert found[key] == expected
+
+
+def test_personal_data_in_a_text_of_200000_numbers(spark):
+    """The address is made up. The time for such a text must not grow with the square of its numbers."""
+    text = ", ".join(str(10 + i % 90) for i in range(200_000)) + " me@here.org" + " 1234567" * 3
+    docs = _docs(spark, [(1, text)])
+    start = time.monotonic()
+    found = personal_data.find_personal_data(docs).first()
+    assert [tuple(s) for s in found["fixed_spans"]] == [("email", text.index("me@"), text.index("me@") + 11)]
+    assert personal_data.redact(docs).first()["text"] == text.replace("me@here.org", "[EMAIL]")
+    assert time.monotonic() - start < 60
+
+
+def test_redaction_of_many_spans(spark):
+    """Invented addresses, far more text than one piece."""
+    text = "é🙂 ".join(f"u{i}@ex{i}.org or 10.0.0.{i % 256}, " + "x" * (i % 700) for i in range(400))
+    masked = "é🙂 ".join("[EMAIL] or [IP], " + "x" * (i % 700) for i in range(400))
+    assert personal_data.redact(_docs(spark, [(1, text)])).first()["text"] == masked
+
+
 def test_redaction_keeps_everything_else(spark):
     """The address and number are made up for the test."""
     docs = _docs(spark, [(1, "mail me@here.org or +1 (212) 555-0100."), (2, "nothing here"), (3, None)])
