@@ -13,7 +13,10 @@ from kerbside.operators import filters as FL
 from kerbside.operators import grid as GR
 from kerbside.operators import requests as RQ
 from kerbside.plans import common as C
+from kerbside.session import under
 from kerbside.sources import entities as EN
+from kerbside.sources import landing as LD
+from kerbside.sources import sinks as SK
 from kerbside.sources import tables as TB
 
 DAY = "20240617"
@@ -291,25 +294,32 @@ def retry_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_per_feature(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One current row per detected object: the one last seen most recently.
 
-    Landed days are merged into a persistent table in day order, each merge
-    writing a new snapshot ``<root>/latest_features/run_date=<day>`` that the
-    next merge reads; merging a day again changes nothing.
+    The table below ``<root>/latest_features`` is read and only days that it does not hold yet
+    are merged into it, in one pass; merging a day again changes nothing. A day that
+    was landed anew may have lost rows, so the table is then rebuilt from all days.
     """
     from kerbside.plans.jobs import job_root
 
-    base = f"{job_root(spark, root, data_dir)}/latest_features"
-    pts = C.landed_points(spark, data_dir, "map_features").where(
+    base = under(job_root(spark, root, data_dir), "latest_features")
+    table, merged = under(base, "table"), under(base, "days")
+    # A day is known by its responses: how many, and the sum of their hashed ids.
+    raw = LD.only_days(TB.read_entity_payloads(spark, data_dir), "map_features")
+    days = {tuple(r) for r in LD.chosen_rows(raw, LD.ENTITY_REQUEST_KEY).groupBy("run_date").agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64("fetch_id").cast("decimal(38,0)")).cast("string")).collect()}
+    held = {tuple(r) for r in SK.read_published(spark, merged).collect()} if SK.published_versions(spark, merged) else set()
+    current = SK.read_published(spark, table) if held and held <= days else None
+    new = sorted(day for day, _, _ in (days - held if current is not None else days))
+    if new or current is None:
+        SK.publish(merge_latest(current, _seen_features(spark, data_dir, new)), table)
+        SK.publish(spark.createDataFrame(sorted(days), "run_date string, responses long, ids string"), merged)
+    return SK.read_published(spark, table).select(*LATEST_COLUMNS)
+
+
+def _seen_features(spark: SparkSession, data_dir: str, days: list[str]) -> DataFrame:
+    """Detected objects with an id and a last sighting, of the given landed days."""
+    raw = LD.only_days(TB.read_entity_payloads(spark, data_dir), "map_features").where(F.col("run_date").isin(days))
+    return EN.point_records(EN.classify(LD.landed_entities(raw)), C.ENTITY_KEEP).where(
         F.col("id").isNotNull() & F.col("last_seen_at").isNotNull())
-    days = sorted(r[0] for r in pts.select("run_date").distinct().collect())
-    current = None
-    for day in days:
-        merged = merge_latest(current, pts.where(F.col("run_date") == day))
-        snapshot = f"{base}/run_date={day}"
-        merged.write.mode("overwrite").parquet(snapshot)
-        current = spark.read.parquet(snapshot)
-    if current is None:
-        return merge_latest(None, pts)
-    return current.select(*LATEST_COLUMNS)
 
 
 LATEST_COLUMNS = ("id", "object_value", "object_type", "aligned_direction", "first_seen_at", "last_seen_at",

@@ -2,13 +2,13 @@
 
 Every step ends in a write below ``root`` (a shared folder), so a later step
 can be rerun without the network, lineage stays short, and a lost executor only
-costs the tasks of the current step. Publishing replaces the whole target.
+costs the tasks of the current step. Publishing adds a version and then switches readers to it.
 
     root/landed/entity/dataset=../run_date=..            raw responses, credential masked
     root/landed/tile/dataset=../run_date=..
     root/staged/entity/dataset=../run_date=../layer=..   features before time filter and reprojection
     root/staged/tile/dataset=../run_date=../layer=..     clipped, Web Mercator, multi-geometries
-    root/published/<table>                               filtered, Lambert-93
+    root/published/<table>                               filtered, Lambert-93, one version a run
 """
 
 from __future__ import annotations
@@ -108,7 +108,8 @@ LANDED_ENTITY_SCHEMA = T.StructType(
     + [T.StructField("dataset", T.StringType()), T.StructField("run_date", T.StringType())])
 LANDED_TILE_SCHEMA = T.StructType(
     [f for f in TB.TILE_PAYLOADS_SCHEMA.fields if f.name not in ("dataset", "run_date")]
-    + [T.StructField("dataset", T.StringType()), T.StructField("run_date", T.StringType())])
+    + [T.StructField("tile_path", T.StringType()), T.StructField("dataset", T.StringType()),
+       T.StructField("run_date", T.StringType())])
 
 
 # ---------------------------------------------------------------- staging
@@ -253,8 +254,8 @@ def _load_entities(spark, data_dir, root, dataset, run_date, allow_partial, tabl
     staged = read_staged(spark, staged_root, STAGED_ENTITY_SCHEMA, dataset, run_date, dataset)
     cut = C.area_cutoffs(TB.read_areas(spark, data_dir))
     target = under(root, "published", table_prefix + TABLES[dataset])
-    SK.publish(entity_table_rows(staged, cut, dataset).select(*ENTITY_TABLE_COLUMNS[dataset]), target)
-    return spark.read.parquet(target)
+    SK.publish(entity_table_rows(staged, cut, dataset).select(*ENTITY_TABLE_COLUMNS[dataset]), target, run_date)
+    return SK.read_published(spark, target)
 
 
 def load_images(spark: SparkSession, data_dir: str, root: str | None = None, run_date: str = ENTITY_DAY,
@@ -271,14 +272,14 @@ def load_map_features(spark: SparkSession, data_dir: str, root: str | None = Non
 
 # ---------------------------------------------------------------- tile loads
 
-def tile_table_rows(staged: DataFrame, cutoffs: DataFrame, layer: str) -> DataFrame:
+def tile_table_rows(staged: DataFrame, cutoffs: DataFrame, layer: str, *more: str) -> DataFrame:
     """Staged features of a layer seen after their area's cutoff: the published row, with
-    its whole geometry in Lambert-93 and every attribute."""
+    its whole geometry in Lambert-93 and every attribute. ``more`` names staged columns to add."""
     rows = FL.filter_after(staged.join(cutoffs, "area_id"), layer)
     l93 = GEO.map_vertices(F.col("geometry.parts"), crs.mercator_to_lambert93)
     return rows.select("area_id", "z", "tile_x", "tile_y", "feature_id", "captured_at", "first_seen_at",
                        "last_seen_at", "attributes", "parts", "points",
-                       F.struct("geometry.type", F.lit(2154).alias("srid"), l93.alias("parts")).alias("geometry"))
+                       F.struct("geometry.type", F.lit(2154).alias("srid"), l93.alias("parts")).alias("geometry"), *more)
 
 
 def tile_table_summary(table: DataFrame, layer: str) -> DataFrame:
@@ -313,8 +314,8 @@ def _load_tiles(spark, data_dir, root, dataset, run_date, allow_partial, table_p
     for layer in TL.TILE_LAYERS[dataset]:
         staged = read_staged(spark, staged_root, STAGED_TILE_SCHEMA, dataset, run_date, layer)
         target = under(root, "published", table_prefix + TABLES[layer])
-        SK.publish(tile_table_rows(staged, cut, layer), target)
-        out[layer] = tile_table_summary(spark.read.parquet(target), layer)
+        SK.publish(tile_table_rows(staged, cut, layer), target, run_date)
+        out[layer] = tile_table_summary(SK.read_published(spark, target), layer)
     return out
 
 

@@ -8,6 +8,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.session import under
+
+SWITCHES = "_switches"
+
 
 def partition_path(root: str, **keys: str) -> str:
     return "/".join([root.rstrip("/")] + [f"{k}={v}" for k, v in keys.items()])
@@ -59,22 +63,66 @@ def replace_days(df: DataFrame, root: str, days: Iterable[tuple[str, str]],
     return days
 
 
-def publish(df: DataFrame, target: str, fmt: str = "parquet") -> None:
-    """Replace the whole target: a path (Parquet) or, with ``fmt="table"``, a catalog table.
+def publish(df: DataFrame, target: str, version: str = "current") -> None:
+    """Add a version to the published table at ``target`` and make it the current one.
+
+    The version is written whole beside the others. Then one empty file that names it is
+    added: until that moment readers get the version before, and a job that stops at any
+    point leaves it as it is. A run with no rows publishes an empty table.
+    """
+    publish_versions(df.withColumn("version", F.lit(version)), target, [version])
+
+
+def publish_versions(df: DataFrame, target: str, versions: Sequence[str]) -> str:
+    """Add several versions in one write, rows by their ``version`` column; the last listed becomes current.
 
-    A run with no rows publishes an empty table. A path is replaced only once all
-    rows are written beside it, so a job that fails leaves the old table.
+    Returns the folder of the write, which holds the rows of all of them.
     """
-    if fmt == "parquet":
-        spark, fresh = df.sparkSession, f"{target.rstrip('/')}.{uuid.uuid4().hex}"
-        df.write.parquet(fresh)
-        spark.read.schema(df.schema).parquet(fresh).write.mode("overwrite").parquet(target)
-        p, fs = _fs(spark, fresh)
-        fs.delete(p, True)
-    elif fmt == "table":
-        df.write.mode("overwrite").saveAsTable(target)
-    else:
-        df.write.mode("overwrite").format(fmt).save(target)
+    spark, written = df.sparkSession, uuid.uuid4().hex
+    df.write.partitionBy("version").parquet(under(target, written))
+    for version in versions:
+        place = under(target, written, f"version={version}")
+        if not data_files(spark, place):
+            spark.createDataFrame([], df.drop("version").schema).write.mode("overwrite").parquet(place)
+    for version in versions:
+        _switch(spark, target, version, written)
+    return under(target, written)
+
+
+def _switch(spark, target: str, version: str, written: str) -> None:
+    """Name the current version. A file's name says it all, so there is no half-written state."""
+    number = max([n for n, _, _ in _switches(spark, target)], default=0) + 1
+    p, fs = _fs(spark, under(target, SWITCHES, f"{number:012d}~{version}~{written}"))
+    if not fs.createNewFile(p):
+        raise FileExistsError(f"{p} was published meanwhile")
+
+
+def _switches(spark, target: str) -> list[tuple[int, str, str]]:
+    """Every switch so far, oldest first: its number, the version and the write that holds it."""
+    p, fs = _fs(spark, under(target, SWITCHES))
+    names = sorted(f.getPath().getName() for f in fs.listStatus(p)) if fs.exists(p) else []
+    return [(int(number), version, written) for number, version, written in (n.split("~") for n in names if n[0] != ".")]
+
+
+def published_versions(spark, target: str) -> list[str]:
+    """The versions that can be read, the current one last."""
+    return list(dict.fromkeys(version for _, version, _ in reversed(_switches(spark, target))))[::-1]
+
+
+def read_published(spark, target: str, version: str | None = None) -> DataFrame:
+    """The current version of a published table, or the newest write of a named one."""
+    found = [(v, written) for _, v, written in _switches(spark, target) if version in (None, v)]
+    if not found:
+        raise FileNotFoundError(f"{target} has no version {version or 'yet'}")
+    return spark.read.parquet(under(target, found[-1][1], f"version={found[-1][0]}"))
+
+
+def restore(spark, target: str, version: str) -> None:
+    """Make an earlier version current again, without writing its rows anew."""
+    found = [written for _, v, written in _switches(spark, target) if v == version]
+    if not found:
+        raise FileNotFoundError(f"{target} has no version {version}")
+    _switch(spark, target, version, found[-1])
 
 
 def multi_ewkt(geometry: Column) -> Column:

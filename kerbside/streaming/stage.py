@@ -2,11 +2,16 @@
 
 The payload table is read as a file stream. Each micro-batch is written to a
 raw store under ``batch=<id>/dataset=../run_date=..`` (overwriting that batch's
-folder, so a replayed batch never doubles rows), then every (dataset, run_date)
-the batch touched is restaged from all raw rows of that day: the latest run of
-the day wins, the latest try of each request wins, copies count once. The
-staged store therefore ends equal to a batch staging of the same rows, whatever
+folder, so a replayed batch never doubles rows). Then the landed rows of the days it
+touched are chosen anew, from short columns: the latest run of the day wins, the latest try
+of each request wins, copies count once. Only chosen rows that were not staged
+before are parsed or decoded. Features of rows that lost their place are dropped, the others are kept as
+they are. The staged store therefore ends equal to a batch staging of the same rows, whatever
 the batch sizes, arrival order, or stops and restarts from the checkpoint.
+
+    root/raw/batch=../dataset=../run_date=..             payload rows as they came, credential masked
+    root/staged/dataset=../run_date=../layer=..          features of the landed rows
+    root/chosen/dataset=../run_date=..                   ids of the rows that are staged
 """
 
 from __future__ import annotations
@@ -20,6 +25,7 @@ from kerbside.plans import jobs as J
 from kerbside.session import under
 from kerbside.sources import entities as EN
 from kerbside.sources import landing as LD
+from kerbside.sources import sinks as SK
 from kerbside.sources import tables as TB
 from kerbside.sources import tiles as TL
 
@@ -41,23 +47,52 @@ def _staged_rows(kind: str, landed: DataFrame) -> DataFrame:
     return J.tile_features(TL.decode_tiles(landed, TL.TILE_LAYERS, carry=C.TILE_CARRY))
 
 
-def restage_days(spark: SparkSession, kind: str, raw_root: str, staged_root: str,
-                 days: list[tuple[str, str]]) -> None:
-    """Restage the given days from every raw row stored for them."""
-    schema, key = KINDS[kind]
-    raw = spark.read.schema(_raw_schema(schema)).option("basePath", raw_root).parquet(raw_root)
-    layers_of = (lambda d: [d]) if kind == "entity" else (lambda d: TL.TILE_LAYERS.get(d, ()))
-    touched = raw.where(F.col("dataset").isin(*{d for d, _ in days}) & F.col("run_date").isin(*{r for _, r in days}))
-    landed = LD.resolve_landed(touched.drop("batch"), key)
-    J.stage_days(spark, _staged_rows(kind, landed), staged_root, days, layers_of)
+CHOSEN_SCHEMA = T.StructType([T.StructField("fetch_id", T.LongType()), T.StructField("dataset", T.StringType()),
+                              T.StructField("run_date", T.StringType())])
+ROW = ["dataset", "run_date", "fetch_id"]
+
+
+def _of_days(rows: DataFrame, days: list[tuple[str, str]]) -> DataFrame:
+    """Rows of the given days; the filters on each column prune partitions."""
+    return rows.where(F.col("dataset").isin(*{d for d, _ in days}) & F.col("run_date").isin(*{r for _, r in days})
+                      & F.concat_ws("/", "dataset", "run_date").isin(*[f"{d}/{r}" for d, r in days]))
 
 
-def batch_handler(spark: SparkSession, kind: str, raw_root: str, staged_root: str):
+def _stored(spark: SparkSession, root: str, schema: T.StructType, days: list[tuple[str, str]]) -> DataFrame:
+    """What a day-partitioned store holds of the days; nothing before its first write."""
+    if not SK.data_files(spark, root):
+        return spark.createDataFrame([], schema)
+    return _of_days(spark.read.schema(schema).option("basePath", root).parquet(root), days)
+
+
+def restage_days(spark: SparkSession, kind: str, root: str, days: list[tuple[str, str]]) -> None:
+    """Bring the given days of the staged store up to date with the raw rows stored for them."""
+    schema, key = KINDS[kind]
+    raw_root, staged_root, chosen_root = under(root, "raw"), under(root, "staged"), under(root, "chosen")
+    layers_of = (lambda d: [d]) if kind == "entity" else (lambda d: TL.TILE_LAYERS.get(d, ()))
+    raw = LD.with_place(_of_days(spark.read.schema(_raw_schema(schema)).option("basePath", raw_root).parquet(raw_root), days))
+    chosen = LD.chosen_rows(raw, key).checkpoint()
+    before = _stored(spark, chosen_root, CHOSEN_SCHEMA, days)
+    first = raw.groupBy(*ROW).agg(F.min(F.struct("batch", *LD.PLACE)).alias("at")).select(*ROW, "at.*")
+    fresh = chosen.join(before, ROW, "left_anti").join(first, ROW).checkpoint()
+
+    # Fresh rows lie in few batches, mostly the newest; bodies of other batches are not read.
+    batches = [r["batch"] for r in fresh.select("batch").distinct().collect()]
+    bodies = (raw.where(F.col("batch").isin(batches)).join(LD.if_few(fresh.select(*LD.PLACE)), LD.PLACE, "left_semi")
+              .drop("batch", *LD.PLACE))
+    staged_schema = J.STAGED_ENTITY_SCHEMA if kind == "entity" else J.STAGED_TILE_SCHEMA
+    # A stop between the two writes below leaves fresh rows staged but not listed: they are staged anew.
+    unchanged = LD.if_few(chosen.join(fresh, ROW, "left_anti"))
+    stays = _stored(spark, staged_root, staged_schema, days).join(unchanged, ROW, "left_semi")
+    J.stage_days(spark, stays.unionByName(_staged_rows(kind, bodies)), staged_root, days, layers_of)
+    SK.replace_days(chosen, chosen_root, days)
+
+
+def batch_handler(spark: SparkSession, kind: str, root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        target = f"{raw_root}/batch={batch_id}"
+        target = under(root, "raw", f"batch={batch_id}")
         LD.redacted(batch).write.mode("overwrite").partitionBy("dataset", "run_date").parquet(target)
-        days = LD.payload_days(spark.read.parquet(target).select("dataset", "run_date"))
-        restage_days(spark, kind, raw_root, staged_root, days)
+        restage_days(spark, kind, root, LD.payload_days(spark.read.parquet(target).select("dataset", "run_date")))
     return handle
 
 
@@ -65,7 +100,7 @@ def start_staging(spark: SparkSession, kind: str, source: str, root: str, checkp
                   files_per_batch: int | None = None, available_now: bool = True):
     """Start the staging stream over payload files at ``source`` (a folder or glob).
 
-    ``root`` receives ``raw/`` and ``staged/``; ``checkpoint`` holds the stream's
+    ``root`` receives ``raw/``, ``staged/`` and ``chosen/``; ``checkpoint`` holds the stream's
     progress. With ``available_now`` the query processes what has landed and
     stops; otherwise it keeps running. Returns the StreamingQuery.
     """
@@ -74,8 +109,7 @@ def start_staging(spark: SparkSession, kind: str, source: str, root: str, checkp
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source)
-    raw_root, staged_root = under(root, "raw"), under(root, "staged")
-    writer = (stream.writeStream.foreachBatch(batch_handler(spark, kind, raw_root, staged_root))
+    writer = (stream.writeStream.foreachBatch(batch_handler(spark, kind, root))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

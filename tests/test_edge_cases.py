@@ -30,7 +30,33 @@ def test_failed_publish_leaves_the_old_table(spark, root):
     SK.publish(spark.range(3), root)
     with pytest.raises(Exception, match="stop here"):
         SK.publish(spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("stop here"))).otherwise(F.col("id")).cast("long").alias("id")), root)
-    assert spark.read.parquet(root).count() == 3
+    assert SK.read_published(spark, root).count() == 3
+
+
+def test_publishing_that_stops_before_its_switch_changes_nothing(spark, root, monkeypatch):
+    SK.publish(spark.range(3), root, "first")
+    with monkeypatch.context() as patched:
+        patched.setattr(SK, "_switch", lambda *a: (_ for _ in ()).throw(RuntimeError("stop here")))
+        with pytest.raises(RuntimeError, match="stop here"):
+            SK.publish(spark.range(5), root, "second")
+    assert SK.read_published(spark, root).count() == 3 and SK.published_versions(spark, root) == ["first"]
+
+
+def test_versions_stay_readable_and_can_be_restored(spark, root):
+    SK.publish(spark.range(3), root, "first")
+    SK.publish(spark.range(0), root, "second")
+    held = SK.read_published(spark, root, "first")
+    SK.publish(spark.range(4), root, "first")
+    assert held.count() == 3 and SK.read_published(spark, root, "second").count() == 0
+    assert SK.published_versions(spark, root) == ["second", "first"] and SK.read_published(spark, root).count() == 4
+    def written():
+        return {name for name in SK.data_files(spark, root) if name.startswith("part-")}
+    files = written()
+    SK.restore(spark, root, "second")
+    assert SK.read_published(spark, root).columns == ["id"] and SK.read_published(spark, root).count() == 0
+    assert written() == files
+    with pytest.raises(FileNotFoundError):
+        SK.restore(spark, root, "third")
 
 
 def test_points_just_below_a_cell_edge_stay_in_their_cell(spark):

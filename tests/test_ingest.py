@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.plans import ingest_jobs as IJ
 from kerbside.plans import jobs as J
 from kerbside.plans import tile_queries as TQ
+from kerbside.sources import sinks as SK
 from kerbside.sources.fetch import HttpTransport
 from kerbside.sources.mvt import decode_tile
 from test_fetch import _areas
@@ -46,7 +47,7 @@ def test_entities_go_from_areas_to_tables_with_one_request_each(spark, tmp_path,
     assert len(rows) == len(os.listdir(calls)) == 8
     assert sorted((r.state, r.records, r.published) for r in rows if r.state == "ok") == [("ok", 3, 1)] * 6
     assert [(r.records, r.published) for r in rows if r.state == "failed"] == [(None, 0)] * 2
-    assert spark.read.parquet(root + "/published/images").count() == 3
+    assert SK.read_published(spark, root + "/published/images").count() == 3
     landed = spark.read.parquet(root + "/landed/entity")
     assert landed.count() == 8 and landed.where(F.col("error").contains("made-up")).count() == 0
     with pytest.raises(J.PartialDayError):
@@ -67,7 +68,7 @@ def test_tiles_go_from_areas_to_tables_with_lines(spark, tmp_path, root):
     assert len(os.listdir(calls)) == 3 * len(tiles) and len(rows) == 4 * len(tiles)
     assert {(r.layer, r.state) for r in rows} == {("sequence", "ok"), ("image", "ok"), ("point", "empty"),
                                                  ("traffic_sign", "empty")}
-    lines = spark.read.parquet(root + "/published/tile_sequences")
+    lines = SK.read_published(spark, root + "/published/tile_sequences")
     assert lines.count() == sum(r.published for r in rows if r.layer == "sequence")
     assert lines.where(F.size("geometry.parts") != F.col("parts")).count() == 0
 
@@ -101,7 +102,7 @@ def test_newest_good_answers_fill_the_tables(spark, odd, root):
     staged = J.read_staged(spark, root + "/last_good/staged/entity", J.STAGED_ENTITY_SCHEMA, "images").drop("area_id")
     cut = J.C.area_cutoffs(J.TB.read_areas(spark, odd))
     want = staged.join(images, ["run_date", "fetch_id"]).join(cut, "area_id").where("captured_at >= cutoff_ms").count()
-    assert spark.read.parquet(root + "/last_good/published/images").count() == want
+    assert SK.read_published(spark, root + "/last_good/published/images").count() == want
 
 
 def test_exported_tables_hold_what_the_loads_publish(spark, small, root):
@@ -109,7 +110,7 @@ def test_exported_tables_hold_what_the_loads_publish(spark, small, root):
     counts = {r.target: r["count"] for r in rows.groupBy("target").count().collect()}
     for name, target in IJ.DATABASE_TABLES.items():
         path = f"{root}/spatial/published/{name}"
-        assert counts.get(target, 0) == spark.read.parquet(path).count()
+        assert counts.get(target, 0) == SK.read_published(spark, path).count()
         assert spark.read.option("header", True).option("escape", '"').csv(
             f"{root}/spatial/export/{target}").count() == counts.get(target, 0)
     line = rows.where("target = 'vt_sequence'").first()

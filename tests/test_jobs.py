@@ -8,6 +8,7 @@ from kerbside.plans import entity_queries as EQ
 from kerbside.plans import jobs as J
 from kerbside.plans import spatial_queries as SQ
 from kerbside.plans import tile_queries as TQ
+from kerbside.sources import sinks as SK
 from kerbside.plans import common as C
 
 
@@ -41,7 +42,7 @@ def test_unknown_mode_raises_before_reading(spark):
 
 def test_tile_loads_share_staging(spark, small, root):
     img = J.load_tile_images(spark, small, root)
-    seq = spark.read.parquet(root + "/published/tile_sequences")
+    seq = SK.read_published(spark, root + "/published/tile_sequences")
     assert img.columns[-2:] == ["x", "y"]
     assert seq.where(F.col("parts") < 1).count() == 0
 

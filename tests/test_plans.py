@@ -1,6 +1,8 @@
 """Physical plans: day filters reach the scan, no Python runs for entity work,
 and columns are pruned."""
 
+import re
+
 from kerbside.plans import common as C
 from kerbside.plans import entity_queries as EQ
 from kerbside.plans import tile_queries as TQ
@@ -21,6 +23,17 @@ def test_entity_reports_stay_in_jvm(spark, small):
         assert "Python" not in p and "ArrowEval" not in p and "MapInArrow" not in p
 
 
+def test_landing_shuffles_no_bodies(spark, small):
+    """Every exchange of the plan, with the columns it moves, is free of bodies; the result still has them."""
+    for landed in (C.landed_entity_payloads(spark, small), C.landed_tile_payloads(spark, small)):
+        assert "body" in landed.columns
+        lines = landed._jdf.queryExecution().toString().split("== Physical Plan ==")[1].splitlines()
+        moved = [i for i, line in enumerate(lines) if re.search(r"\bExchange hashpartitioning", line)]
+        below = [next(line for line in lines[i + 1:] if "Project" in line or "Scan" in line or "Aggregate" in line) for i in moved]
+        assert not [line for line in below if re.search(r"\bbody#", line)]
+        assert "SortMergeJoin" not in "".join(lines) and "BroadcastHashJoin" in "".join(lines)
+
+
 def test_tile_reports_use_one_python_stage(spark, small):
     p = plan(TQ.pano_share(spark, small))
     assert p.count("MapInArrow") == 1
