@@ -41,7 +41,8 @@ def _build_tile_class():
     feature.field.add(name="id", number=1, type=F.TYPE_UINT64, label=opt)
     feature.field.add(name="tags", number=2, type=F.TYPE_UINT32, label=rep)
     feature.field.add(name="type", number=3, type=F.TYPE_UINT32, label=opt)
-    feature.field.add(name="geometry", number=4, type=F.TYPE_UINT32, label=rep)
+    # Packed numbers are bytes on the wire; a whole layer's are decoded together.
+    feature.field.add(name="geometry", number=4, type=F.TYPE_BYTES, label=rep)
 
     layer = fdp.message_type.add(name="Layer")
     layer.field.add(name="version", number=15, type=F.TYPE_UINT32, label=opt)
@@ -97,43 +98,68 @@ def value_text(v) -> str | None:
     return None
 
 
-def decode_geometry(cmds) -> list[list[tuple[int, int]]]:
-    """Decode a command stream into parts of integer vertices.
+def _varints(data: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The 32-bit numbers packed in ``data``, and how many of them lie before each of the ``ends``."""
+    raw = np.frombuffer(data, np.uint8)
+    last = np.flatnonzero(raw < 128)
+    starts = np.concatenate(([0], last[:-1] + 1))[:len(last)]
+    lengths = last - starts + 1
+    if len(raw) and (raw[ends[ends > 0] - 1] > 127).any() or (lengths > 10).any():
+        raise TileError("geometry holds an unfinished number")
+    shift = 7 * (np.arange(len(raw)) - np.repeat(starts, lengths)).astype(np.uint64)
+    values = np.add.reduceat((raw & 127).astype(np.uint64) << shift, starts) if len(raw) else np.zeros(0, np.uint64)
+    return (values & np.uint64(0xFFFFFFFF)).astype(np.int64), np.searchsorted(last, ends)
+
+
+def _commands(values: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Place, kind, count and feature of every command, in order. All features are read side by side, a command at a time."""
+    at, found = np.concatenate(([0], stops[:-1]))[:len(stops)], [np.zeros((4, 0), np.int64)]
+    live = np.flatnonzero(at < stops)
+    while live.size:
+        kind, count = values[at[live]] & 7, values[at[live]] >> 3
+        if not np.isin(kind, (CMD_MOVE_TO, CMD_LINE_TO, CMD_CLOSE_PATH)).all():
+            raise TileError("unknown geometry command")
+        after = at[live] + 1 + 2 * np.where(kind == CMD_CLOSE_PATH, 0, count)
+        if (after > stops[live]).any():
+            raise TileError("geometry command runs past its parameters")
+        found.append(np.stack([at[live], kind, count, live]))
+        at[live] = after
+        live = live[after < stops[live]]
+    commands = np.concatenate(found, axis=1)
+    return tuple(commands[:, commands[0].argsort()])
+
+
+def decode_geometry(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Decode the command streams of a layer's features: ``x, y`` of all vertices, where each part stops
+    among them, and where each feature stops among the parts.
 
     Every MoveTo vertex opens a part (so a multi-point has one part per point);
     LineTo vertices extend the open part; ClosePath repeats a ring's first
     vertex. The cursor carries across parts, as the specification requires.
     """
-    parts: list[list[tuple[int, int]]] = []
-    cur = None
-    x = y = 0
-    i, n = 0, len(cmds)
-    while i < n:
-        c = cmds[i]
-        i += 1
-        cid, cnt = c & 7, c >> 3
-        if cid == CMD_MOVE_TO or cid == CMD_LINE_TO:
-            if i + 2 * cnt > n:
-                raise TileError("geometry command runs past its parameters")
-            for _ in range(cnt):
-                dx, dy = cmds[i], cmds[i + 1]
-                i += 2
-                x += (dx >> 1) ^ -(dx & 1)
-                y += (dy >> 1) ^ -(dy & 1)
-                if cid == CMD_MOVE_TO:
-                    cur = [(x, y)]
-                    parts.append(cur)
-                else:
-                    if cur is None:
-                        raise TileError("LineTo before MoveTo")
-                    cur.append((x, y))
-        elif cid == CMD_CLOSE_PATH:
-            if cur is None:
-                raise TileError("ClosePath before MoveTo")
-            cur.append(cur[0])
-        else:
-            raise TileError(f"unknown geometry command {cid}")
-    return parts
+    values, stops = _varints(b"".join(packed), np.cumsum([len(p) for p in packed], dtype=np.int64))
+    place, kind, count, feature = _commands(values, stops)
+    count = np.where(kind == CMD_CLOSE_PATH, 1, count)
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    place, kind, feature = (np.repeat(c, count) for c in (place, kind, feature))
+    moves, closes = kind == CMD_MOVE_TO, kind == CMD_CLOSE_PATH
+    first = np.flatnonzero(np.diff(feature, prepend=-1))
+    if not moves[first].all():
+        raise TileError("a line or ring has no MoveTo before it")
+
+    part_starts, part = np.flatnonzero(moves), np.cumsum(moves) - 1
+    of_feature = np.repeat(first, np.diff(first, append=len(feature)))
+
+    def positions(offset: int) -> np.ndarray:
+        steps = np.where(closes, 0, values[np.where(closes, 0, place + offset + 2 * nth)])
+        steps = (steps >> 1) ^ -(steps & 1)
+        total = np.cumsum(steps)
+        found = total - (total - steps)[of_feature]
+        found[closes] = found[part_starts[part[closes]]]
+        return found
+
+    parts_of = np.bincount(feature[part_starts], minlength=len(packed))
+    return positions(1), positions(2), np.append(part_starts[1:], len(feature))[:len(part_starts)], np.cumsum(parts_of)
 
 
 def json_error_message(body: bytes) -> str | None:
@@ -153,14 +179,11 @@ def json_error_message(body: bytes) -> str | None:
     return None
 
 
-def decode_tile(body: bytes, layers: frozenset[str] | None = None, found: dict | None = None):
-    """Yield one tuple per feature of the tile's (requested) layers:
-
-    ``(layer, layer_index, feature_index, extent, feature_id, geom_type, parts, attributes)``
+def read_layers(body: bytes):
+    """Yield ``(layer, layer_index, extent, features, geometry)`` for each layer of a tile.
 
-    ``found``, if given, receives every layer read, empty ones included, as
-    ``name: {"features": count, "extent": extent}``. Raises TileError when the
-    body is not a decodable tile.
+    ``features`` has ``(feature_id, geom_type, attributes)`` of each, ``geometry`` is that of
+    :func:`decode_geometry`. Raises TileError when the body is not a decodable tile.
     """
     msg = tile_class()()
     try:
@@ -172,27 +195,38 @@ def decode_tile(body: bytes, layers: frozenset[str] | None = None, found: dict |
             name = layer.name.decode("utf-8")
         except UnicodeDecodeError:
             raise TileError("layer name is not UTF-8") from None
-        if layers is not None and name not in layers:
-            continue
         extent = layer.extent if layer.HasField("extent") else DEFAULT_EXTENT
-        if found is not None:
-            found.setdefault(name, {"features": 0, "extent": extent})["features"] += len(layer.features)
         try:
             keys = [k.decode("utf-8") for k in layer.keys]
         except UnicodeDecodeError:
             raise TileError("attribute key is not UTF-8") from None
         values = [value_text(v) for v in layer.values]
-        for fi, feat in enumerate(layer.features):
+        features = []
+        for feat in layer.features:
             tags = feat.tags
             if len(tags) % 2:
                 raise TileError("odd number of tag indices")
-            attrs = {}
-            for k in range(0, len(tags), 2):
-                ki, vi = tags[k], tags[k + 1]
-                if ki >= len(keys) or vi >= len(values):
-                    raise TileError("tag index out of range")
-                attrs[keys[ki]] = values[vi]
-            fid = feat.id if feat.HasField("id") else None
-            gtype = feat.type if feat.HasField("type") else 0
-            parts = decode_geometry(feat.geometry)
-            yield name, li, fi, extent, fid, gtype, parts, attrs
+            try:
+                attrs = {keys[k]: values[v] for k, v in zip(tags[::2], tags[1::2])}
+            except IndexError:
+                raise TileError("tag index out of range") from None
+            features.append((feat.id if feat.HasField("id") else None, feat.type if feat.HasField("type") else 0, attrs))
+        yield name, li, extent, features, decode_geometry([b"".join(feat.geometry) for feat in layer.features])
+
+
+def decode_tile(body: bytes, layers: frozenset[str] | None = None, found: dict | None = None):
+    """Yield one tuple per feature of a single tile's (requested) layers:
+
+    ``(layer, layer_index, feature_index, extent, feature_id, geom_type, parts, attributes)``
+
+    ``found``, if given, receives every layer read, empty ones included, as
+    ``name: {"features": count, "extent": extent}``.
+    """
+    for name, li, extent, features, (x, y, part_stops, feature_stops) in read_layers(body):
+        if found is not None:
+            found.setdefault(name, {"features": 0, "extent": extent})["features"] += len(features)
+        if layers is None or name in layers:
+            vertices = list(zip(x.tolist(), y.tolist()))
+            parts = [vertices[start:stop] for start, stop in zip([0, *part_stops], part_stops)]
+            for fi, ((fid, gtype, attrs), start, stop) in enumerate(zip(features, [0, *feature_stops], feature_stops)):
+                yield name, li, fi, extent, fid, gtype, parts[start:stop], attrs

@@ -13,13 +13,14 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from decimal import Decimal
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbside.functions.text import TOKEN_MASK, TOKEN_PATTERN
-from kerbside.sources.mvt import TileError, decode_tile, json_error_message
+from kerbside.sources.mvt import TileError, json_error_message, read_layers
 
 # Layers each tile dataset asks for.
 TILE_LAYERS = {
@@ -92,39 +93,33 @@ def _decoder(layers_by_dataset: Mapping[str, Sequence[str]] | None, carry: Seque
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cols = {name: [] for name in plain}
-        # Geometry is gathered flat (vertex coordinates plus part and row offsets)
-        # and assembled into nested Arrow lists without per-vertex objects.
-        geo = {"rows": [0], "parts": [0], "x": [], "y": [], "null": []}
+        # Geometry stays in arrays, one of each kind a layer: coordinates, and where parts and rows stop.
+        geo = {"x": [], "y": [], "parts": [np.zeros(1, np.int64)], "rows": [np.zeros(1, np.int64)]}
+        sizes, null = {"x": 0, "parts": 0}, []
 
-        def add(carried, parts=None, **row):
+        def add(carried, **row):
             row.update(carried)
             for name in plain:
                 cols[name].append(row.get(name))
-            geo["null"].append(parts is None)
-            if parts is not None:
-                for part in parts:
-                    for x, y in part:
-                        geo["x"].append(x)
-                        geo["y"].append(y)
-                    geo["parts"].append(len(geo["x"]))
-            geo["rows"].append(len(geo["parts"]) - 1)
+
+        def add_geometry(x, y, part_stops, feature_stops):
+            for name, values in (("x", x), ("y", y), ("parts", part_stops + sizes["x"]), ("rows", feature_stops + sizes["parts"])):
+                geo[name].append(values)
+            sizes["x"] += len(x)
+            sizes["parts"] += len(part_stops)
 
         def flush():
-            arrays = []
-            for n in names:
-                if n == "parts":
-                    vertices = pa.StructArray.from_arrays(
-                        [pa.array(geo["x"], pa.int64()), pa.array(geo["y"], pa.int64())], names=["x", "y"])
-                    inner = pa.ListArray.from_arrays(pa.array(geo["parts"], pa.int32()), vertices)
-                    arrays.append(pa.ListArray.from_arrays(pa.array(geo["rows"], pa.int32()), inner,
-                                                           mask=pa.array(geo["null"], pa.bool_())))
-                else:
-                    arrays.append(pa.array(cols[n], type=arrow_schema.field(n).type))
-            batch = pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+            x, y, parts, rows = (np.concatenate([np.zeros(0, np.int64), *geo[n]]) for n in ("x", "y", "parts", "rows"))
+            vertices = pa.StructArray.from_arrays([pa.array(x), pa.array(y)], names=["x", "y"])
+            inner = pa.ListArray.from_arrays(pa.array(parts.astype(np.int32)), vertices)
+            nested = pa.ListArray.from_arrays(pa.array(rows.astype(np.int32)), inner, mask=pa.array(null, pa.bool_()))
+            arrays = [nested if n == "parts" else pa.array(cols[n], type=arrow_schema.field(n).type) for n in names]
             for v in cols.values():
                 v.clear()
-            geo.update({"rows": [0], "parts": [0], "x": [], "y": [], "null": []})
-            return batch
+            geo.update({"x": [], "y": [], "parts": [np.zeros(1, np.int64)], "rows": [np.zeros(1, np.int64)]})
+            sizes.update({"x": 0, "parts": 0})
+            null.clear()
+            return pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
         for batch in batches:
             d = batch.to_pydict()
@@ -134,26 +129,31 @@ def _decoder(layers_by_dataset: Mapping[str, Sequence[str]] | None, carry: Seque
                 carried = {c: d[c][i] for c in carry}
                 state, reason, text = _tile_outcome(status, body, err)
                 text = text and re.sub(TOKEN_PATTERN, TOKEN_MASK, text)
-                feats = []
-                summary = {}
+                layers, summary = [], {}
                 if state is None:
                     layer_filter = None if wanted is None else wanted.get(ds, frozenset())
                     try:
-                        for name, li, fi, extent, feature_id, gtype, parts, attrs in decode_tile(body, found=summary):
+                        for layer in read_layers(body):
+                            name, _, extent, features, _ = layer
+                            summary.setdefault(name, {"features": 0, "extent": extent})["features"] += len(features)
                             if layer_filter is None or name in layer_filter:
-                                feats.append((name, li, fi, extent, feature_id, gtype, parts, attrs))
+                                layers.append(layer)
                         state = "ok" if any(s["features"] for s in summary.values()) else "empty"
                     except TileError as exc:
-                        state, reason, text, feats, summary = "failed", "unreadable", str(exc), [], {}
+                        state, reason, text, layers, summary = "failed", "unreadable", str(exc), [], {}
                 add(carried, fetch_id=fid, state=state, reason=reason, error=text,
                     tile_features=sum(s["features"] for s in summary.values()),
                     tile_layers=list(summary.items()))
-                for name, li, fi, extent, feature_id, gtype, parts, attrs in feats:
-                    add(carried, fetch_id=fid, state=state, layer=name, layer_index=li, feature_index=fi, extent=extent,
-                        feature_id=None if feature_id is None else Decimal(feature_id), geom_type=gtype,
-                        parts=parts,
-                        attributes=list(attrs.items()))
-                if len(cols["fetch_id"]) >= _FLUSH_ROWS or len(geo["x"]) >= 8 * _FLUSH_ROWS:
+                null.append(True)
+                geo["rows"].append(np.array([sizes["parts"]]))
+                for name, li, extent, features, geometry in layers:
+                    for fi, (feature_id, gtype, attrs) in enumerate(features):
+                        add(carried, fetch_id=fid, state=state, layer=name, layer_index=li, feature_index=fi, extent=extent,
+                            feature_id=None if feature_id is None else Decimal(feature_id), geom_type=gtype,
+                            attributes=list(attrs.items()))
+                    null += [False] * len(features)
+                    add_geometry(*geometry)
+                if len(cols["fetch_id"]) >= _FLUSH_ROWS or sizes["x"] >= 8 * _FLUSH_ROWS:
                     yield flush()
         if cols["fetch_id"]:
             yield flush()
