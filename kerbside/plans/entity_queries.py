@@ -12,6 +12,7 @@ from kerbside.functions.timeparse import day_start_millis, millis_to_utc_day
 from kerbside.operators import filters as FL
 from kerbside.operators import grid as GR
 from kerbside.operators import requests as RQ
+from kerbside.operators.cover import in_rectangles
 from kerbside.plans import common as C
 from kerbside.session import under
 from kerbside.sources import entities as EN
@@ -82,19 +83,10 @@ def read_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def points_in_area(spark: SparkSession, data_dir: str, run_date: str = DAY) -> DataFrame:
     """Image points of a landed day lying inside each area's rectangle (closed bounds)."""
-    areas = TB.read_areas(spark, data_dir).where(
-        (F.col("west") < F.col("east")) & (F.col("south") < F.col("north")))
     ids = C.day_points(spark, data_dir, "images", run_date).groupBy("id").agg(
         F.min(F.struct("lon_dec", "lat_dec")).alias("p")).select("id", "p.*")
-    # Rectangles meet points through an equi-join on 1-degree buckets, then the
-    # exact decimal bounds decide; no point is compared with every area.
-    buckets = GR.degree_buckets(areas).select("area_id", "west", "south", "east", "north", "gx", "gy")
-    pts = (ids.withColumn("gx", F.floor("lon_dec").cast("bigint"))
-           .withColumn("gy", F.floor("lat_dec").cast("bigint")))
-    j = pts.join(buckets, ["gx", "gy"])
-    inside = ((F.col("lon_dec") >= F.col("west")) & (F.col("lon_dec") <= F.col("east"))
-              & (F.col("lat_dec") >= F.col("south")) & (F.col("lat_dec") <= F.col("north")))
-    return j.where(inside).select("area_id", "id")
+    areas = TB.read_areas(spark, data_dir).select("area_id", "west", "south", "east", "north")
+    return in_rectangles(ids, areas).select("area_id", "id")
 
 
 def assign_cells(spark: SparkSession, data_dir: str, run_date: str = DAY) -> DataFrame:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import operator
+from collections import deque
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,3 +76,41 @@ def cluster_spatially(spark: SparkSession, data_dir: str, root: str | None = Non
     target = under(root, "clustered", "images")
     write_clustered(rows, target)
     return spark.read.parquet(target).select("run_date", "cell_key", "id", "lon", "lat", "tile_x", "tile_y", "zkey")
+
+
+def key_ranges(west: float, south: float, east: float, north: float, most: int = 32, zoom: int = 14) -> list[tuple[int, int]]:
+    """At most about ``most`` ranges of Z-order keys that hold every tile of a rectangle, and few others.
+
+    A quarter of the map is one range of keys. Quarters that the rectangle cuts are halved
+    both ways, largest first, until there are enough of them.
+    """
+    x0, x1 = (math.floor((lon + 180) / 360 * 2 ** zoom + near) for lon, near in ((west, -1e-6), (east, 1e-6)))
+    y0, y1 = (math.floor((1 - math.asinh(math.tan(math.radians(lat))) / math.pi) / 2 * 2 ** zoom + near) for lat, near in ((north, -1e-6), (south, 1e-6)))
+    found, cut = [], deque([(zoom, 0, 0, 0)])
+    while cut:
+        bits, x, y, key = cut.popleft()
+        last_x, last_y = x + (1 << bits) - 1, y + (1 << bits) - 1
+        if x > x1 or last_x < x0 or y > y1 or last_y < y0:
+            continue
+        if x0 <= x and last_x <= x1 and y0 <= y and last_y <= y1 or len(found) + len(cut) >= most:
+            found.append((key, key + (1 << 2 * bits) - 1))
+        else:
+            half = bits - 1
+            cut += [(half, x + (i << half), y + (j << half), key + ((i + 2 * j) << 2 * half)) for j in (0, 1) for i in (0, 1)]
+    joined = []
+    for low, high in sorted(found):
+        if joined and joined[-1][1] + 1 == low:
+            joined[-1] = (joined[-1][0], high)
+        else:
+            joined.append((low, high))
+    return joined
+
+
+def in_rectangle(clustered: DataFrame, west: float, south: float, east: float, north: float) -> DataFrame:
+    """The points of a clustered layout inside a rectangle, bounds included.
+
+    Its key ranges reach the scan, which skips all files and row groups outside them.
+    """
+    ranges = [F.col("zkey").between(low, high) for low, high in key_ranges(west, south, east, north)]
+    near = reduce(operator.or_, ranges, F.lit(False))
+    return clustered.where(near & F.col("lon").between(west, east) & F.col("lat").between(south, north))

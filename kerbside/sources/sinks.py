@@ -63,23 +63,24 @@ def replace_days(df: DataFrame, root: str, days: Iterable[tuple[str, str]],
     return days
 
 
-def publish(df: DataFrame, target: str, version: str = "current") -> None:
+def publish(df: DataFrame, target: str, version: str = "current", partition_by: Sequence[str] = ()) -> None:
     """Add a version to the published table at ``target`` and make it the current one.
 
     The version is written whole beside the others. Then one empty file that names it is
     added: until that moment readers get the version before, and a job that stops at any
-    point leaves it as it is. A run with no rows publishes an empty table.
+    point leaves it as it is. A run with no rows publishes an empty table. ``partition_by``
+    gives each value of its columns a folder within the version.
     """
-    publish_versions(df.withColumn("version", F.lit(version)), target, [version])
+    publish_versions(df.withColumn("version", F.lit(version)), target, [version], partition_by)
 
 
-def publish_versions(df: DataFrame, target: str, versions: Sequence[str]) -> str:
+def publish_versions(df: DataFrame, target: str, versions: Sequence[str], partition_by: Sequence[str] = ()) -> str:
     """Add several versions in one write, rows by their ``version`` column; the last listed becomes current.
 
     Returns the folder of the write, which holds the rows of all of them.
     """
     spark, written = df.sparkSession, uuid.uuid4().hex
-    df.write.partitionBy("version").parquet(under(target, written))
+    df.write.partitionBy("version", *partition_by).parquet(under(target, written))
     for version in versions:
         place = under(target, written, f"version={version}")
         if not data_files(spark, place):
@@ -109,12 +110,16 @@ def published_versions(spark, target: str) -> list[str]:
     return list(dict.fromkeys(version for _, version, _ in reversed(_switches(spark, target))))[::-1]
 
 
-def read_published(spark, target: str, version: str | None = None) -> DataFrame:
-    """The current version of a published table, or the newest write of a named one."""
+def read_published(spark, target: str, version: str | None = None, schema=None) -> DataFrame:
+    """The current version of a published table, or the newest write of a named one.
+
+    A version with folders of its own needs the table's ``schema``, which says of what type their names are.
+    """
     found = [(v, written) for _, v, written in _switches(spark, target) if version in (None, v)]
     if not found:
         raise FileNotFoundError(f"{target} has no version {version or 'yet'}")
-    return spark.read.parquet(under(target, found[-1][1], f"version={found[-1][0]}"))
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(under(target, found[-1][1], f"version={found[-1][0]}"))
 
 
 def restore(spark, target: str, version: str) -> None:
