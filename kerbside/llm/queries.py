@@ -1,7 +1,7 @@
 """The text-preparation operators over a folder of tables, each a function of ``(spark, data_dir)``.
 
 The folder holds ``documents`` (``doc_id, text, lang, source, n_chars``), ``labels``
-(``doc_id, quality, toxic``), ``benchmark`` (``item_id, text``), ``pages`` (``page_id, url, html``)
+(``doc_id, quality, toxic``), ``benchmark`` (``item_id, text``), ``pages`` (``page_id, url, html``), ``finding_reviews`` (``text, found, verdict``)
 and ``embeddings`` (``vec_id, embedding``).
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kerbside.llm import (byte_bpe, decontamination, filter_audit, language_id, mixing, personal_data, quality, secret_scan, simhash,
                           url_filter, vector_search, warc)
 from kerbside.llm.shared import kept, new_folder
+from kerbside.plans.review_queries import labelled_findings
 
 ALLOWED = ["org/", "com/fr/"]
 BLOCKED = ["example.org/es/", "example.org/en/1", "com/de/"]
@@ -70,7 +71,9 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return secret_scan.find_secrets(_table(spark, data_dir, "documents"))
+    """Credentials in all documents, told from harmless strings as reviewers tell them."""
+    docs = _table(spark, data_dir, "documents")
+    return secret_scan.find_secrets(docs, secret_scan.reviewed_findings(labelled_findings(spark, data_dir), docs))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Any unbroken run of 16 or more key characters with letters and digits is a candi
 and so is a shorter value with both that is assigned to a credential's name.
 The forest sees its length, how often its characters change class, how much of it is
 made of dictionary words, where it stands and which words are next to it. It is trained
-on labelled findings; :func:`known_findings` makes some where there are none.
+on findings that people have judged (:func:`reviewed_findings`); :func:`known_findings` makes some where there are none.
 """
 
 from __future__ import annotations
@@ -92,9 +92,13 @@ def candidates(docs: DataFrame) -> DataFrame:
         return work
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
+    return _with_dictionary_share(map_rows(docs.select("doc_id", "text"), f"doc_id {id_type}, {FINDING}, words array<string>", make), docs)
+
+
+def _with_dictionary_share(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """``found`` with the share of each ``secret`` that dictionary ``words`` cover as its last feature."""
     # The number tells repeated rows apart; it is stored with them, so it stays the same.
-    found = kept(map_rows(docs.select("doc_id", "text"), f"doc_id {id_type}, {FINDING}, words array<string>", make)
-                 .withColumn("number", F.monotonically_increasing_id()))
+    found = kept(found.withColumn("number", F.monotonically_increasing_id()))
     covered = (found.select("number", F.explode("words").alias("word")).join(common_words(docs), "word")
                .groupBy("number").agg(F.sum(F.length("word")).alias("covered")))
     share = F.coalesce("covered", F.lit(0)) / F.length("secret")
@@ -102,6 +106,23 @@ def candidates(docs: DataFrame) -> DataFrame:
             .drop("number", "words", "covered"))
 
 
+def reviewed_findings(reviewed: DataFrame, docs: DataFrame) -> DataFrame:
+    """``features, label`` of ``reviewed`` strings: ``text, found, is_credential``. ``docs`` give the dictionary.
+
+    A string is seen where its text holds it first. Rows with a null, and strings that are empty or not in their text, are left out.
+    """
+    def make():
+        def work(texts: list, found: list, labels: list) -> Iterator[tuple]:
+            for text, secret, label in zip(texts, found, labels):
+                if text and secret and label is not None and (at := text.find(secret)) >= 0:
+                    before, after = text[max(0, at - BESIDE):at], text[at + len(secret):at + len(secret) + 10]
+                    yield secret, features(secret, before, after), float(label), WORD.findall(secret.lower())
+        return work
+
+    rows = map_rows(reviewed.select("text", "found", "is_credential"), "secret string, features array<double>, label double, words array<string>", make)
+    return _with_dictionary_share(rows, docs).select("features", "label")
+
+
 def known_findings(found: DataFrame) -> DataFrame:
     """``features, label`` of candidates that their form or setting decides; the rest is left out.
 
@@ -127,8 +148,8 @@ def fit(findings: DataFrame, most: int = 20_000) -> RandomForestClassificationMo
 def find_secrets(docs: DataFrame, findings: DataFrame | None = None, least: float = 0.5) -> DataFrame:
     """``doc_id, start, stop, secret, score``: each credential found in ``docs``.
 
-    ``findings`` has ``features`` and ``label`` (1 secret, 0 not); without it, candidates
-    that their form or setting decides are the labelled ones. ``start`` and ``stop`` count
+    The forest learns from candidates that their form or setting decides, and from ``findings``
+    where given: ``features`` and ``label`` (1 secret, 0 not). ``start`` and ``stop`` count
     code points. Where only one label is known, every candidate is returned with score 1.
 
     Only ``doc_id`` and ``text`` are read, so other columns may have any name. Null and
@@ -136,7 +157,8 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, least: floa
     empty result.
     """
     found = kept(candidates(docs))
-    model = fit(known_findings(found) if findings is None else findings)
+    known = known_findings(found)
+    model = fit(known if findings is None else known.unionByName(findings.select("features", F.col("label").cast("double").alias("label"))))
     if model is None:
         scored = found.withColumn("score", F.lit(1.0))
     else:

@@ -10,9 +10,11 @@ from collections import Counter
 
 import pytest
 import xxhash
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from kerbside.llm import byte_bpe, decontamination, language_id, personal_data, quality, queries, secret_scan, simhash
+from kerbside.plans.review_queries import labelled_findings
 
 # Invented texts: null, empty, blank, repeated, short and very long ones.
 ODD = [(1, None), (2, ""), (3, " \t\n"), (4, "one two"), (5, "one two"), (5, "one two"), (6, "x" * 200_000), (7, "a b " * 30_000), (8, "É🙂 中文  's")]
@@ -264,6 +266,19 @@ def test_secrets_are_told_from_harmless_ids(spark):
     assert all(texts[r["doc_id"]][r["start"]:r["stop"]] == r["secret"] for r in found)
 
 
+def test_forest_judges_held_out_reviews(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    reviewed = labelled_findings(spark, folder).withColumn("held_out", F.crc32("found") % 4 == 0)
+    model = secret_scan.fit(secret_scan.reviewed_findings(reviewed.where("not held_out"), docs))
+    rest = secret_scan.reviewed_findings(reviewed.where("held_out"), docs)
+    judged = model.transform(rest.withColumn("features", array_to_vector("features"))).select("label", "prediction").toPandas()
+    usual = max(judged["label"].mean(), 1 - judged["label"].mean())
+    accuracy = (judged["label"] == judged["prediction"]).mean()
+    print("accuracy on held-out reviews", accuracy, "of the usual label", usual, len(judged))
+    assert len(judged) > 200 and accuracy > usual + 0.1
+
+
 def test_secrets_in_settings_and_addresses(spark):
     """All credentials and ids here are random and made up for the test."""
     rng = random.Random(2)
