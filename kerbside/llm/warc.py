@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 import uuid
 import zlib
@@ -31,7 +32,7 @@ FILE_BYTES = 256 << 20
 CHUNK_BYTES = 1 << 20
 RECORD = "urn:page:"
 INDEX = "archive string, records bigint"
-CHUNKS = ("record_id bigint, record_type string, target_uri string, refers_to bigint, chunk int, last boolean, "
+CHUNKS = ("record_id string, record_type string, target_uri string, refers_to string, chunk int, last boolean, "
           "data binary, payload_bytes bigint, payload_digest string")
 
 
@@ -118,7 +119,7 @@ def read_chunks(stream, chunk_bytes: int) -> Iterator[tuple]:
             raise ValueError(f"not a WARC record: {line[:80]!r}")
         head: dict[str, str] = {}
         while (line := stream.readline()).strip():
-            name, _, value = line.decode().partition(":")
+            name, _, value = line.decode(errors="replace").partition(":")
             head[name.strip().lower()] = value.strip()
         left = int(head["content-length"])
         if head.get("content-type", "").startswith("application/http"):
@@ -126,9 +127,8 @@ def read_chunks(stream, chunk_bytes: int) -> Iterator[tuple]:
                 left -= len(line)
                 if not line.strip():
                     break
-        refers_to = head.get("warc-refers-to", "").strip("<>").removeprefix(RECORD)
-        own = (int(head["warc-record-id"].strip("<>").removeprefix(RECORD)), head["warc-type"], head.get("warc-target-uri"),
-               int(refers_to) if refers_to else None)
+        own_id, refers_to = (head.get(f"warc-{name}", "").strip("<>").removeprefix(RECORD) or None for name in ("record-id", "refers-to"))
+        own = (own_id, head["warc-type"], head.get("warc-target-uri"), refers_to)
         digest, size, chunk = hashlib.sha1(), 0, 0
         while True:
             data = stream.read(min(left, chunk_bytes))
@@ -138,7 +138,7 @@ def read_chunks(stream, chunk_bytes: int) -> Iterator[tuple]:
             size += len(data)
             digest.update(data)
             so_far = base64.b32encode(digest.digest()).decode()
-            if own[1] == "revisit":
+            if own[1] == "revisit" and "warc-payload-digest" in head:
                 so_far = head["warc-payload-digest"].removeprefix("sha1:")
             yield *own, chunk, left == 0, data, size, so_far
             chunk += 1
@@ -147,14 +147,17 @@ def read_chunks(stream, chunk_bytes: int) -> Iterator[tuple]:
 
 
 def read_archive(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """All records of :func:`write_archive`'s ``folder`` as rows of at most ``chunk_bytes``.
+    """All records of the archives in ``folder`` as rows of at most ``chunk_bytes``.
+
+    The archives are those that :func:`write_archive` listed, or else all ``.warc`` and ``.warc.gz`` files.
+    A record's id is the number that it was written for, or the whole id of other people's records.
 
     Columns: ``record_id, record_type, target_uri, refers_to, chunk`` (from 0), ``last, data,
     payload_bytes, payload_digest``; the last two cover the payload up to the chunk's end. An
     empty payload is one empty chunk. A revisit has its response's digest and no bytes.
     """
     names = [column.split()[0] for column in CHUNKS.split(", ")]
-    types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int32(), pa.bool_(), pa.binary(), pa.int64(), pa.string()]
+    types = [pa.string(), pa.string(), pa.string(), pa.string(), pa.int32(), pa.bool_(), pa.binary(), pa.int64(), pa.string()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_folder(folder)
@@ -165,7 +168,8 @@ def read_archive(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTE
         for batch in batches:
             for name in batch.column(0).to_pylist():
                 rows, size = [], 0
-                with store.open_input_stream(f"{path}/{name}", compression=None) as raw, gzip.GzipFile(fileobj=raw) as stream:
+                with (store.open_input_stream(f"{path}/{name}", compression=None) as raw,
+                      gzip.GzipFile(fileobj=raw) if name.endswith(".gz") else io.BufferedReader(raw) as stream):
                     for row in read_chunks(stream, chunk_bytes):
                         rows.append(row)
                         size += len(row[6]) + 200
@@ -175,7 +179,12 @@ def read_archive(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTE
                 if rows:
                     yield packed(rows)
 
-    archives = spark.read.schema(INDEX).parquet(f"{folder}/index").select("archive")
+    store, path = open_folder(folder)
+    if store.get_file_info(f"{path}/index").type == fs.FileType.NotFound:
+        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+        archives = files.select(F.regexp_extract("path", "[^/]*$", 0).alias("archive"))
+    else:
+        archives = spark.read.schema(INDEX).parquet(f"{folder}/index").select("archive")
     tasks = max(1, min(archives.count(), 10_000))
     return archives.repartition(tasks).mapInArrow(run, CHUNKS)
 
@@ -183,10 +192,11 @@ def read_archive(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTE
 def payloads(records: DataFrame) -> DataFrame:
     """``page_id, payload_bytes, payload_digest, record_type, refers_to`` of each record.
 
-    ``records`` are the chunks of an archive; a revisit has its response's length.
+    ``records`` are the chunks of an archive of :func:`write_archive`; a revisit has its response's length.
     """
     whole = kept(records.where("last").select("record_id", "record_type", "refers_to", "payload_bytes", "payload_digest"))
     full = whole.where(F.col("record_type") == "response").select(F.col("record_id").alias("refers_to"), F.col("payload_bytes").alias("full"))
     revisits = whole.where(F.col("record_type") == "revisit").join(full.distinct(), "refers_to", "left").withColumn("payload_bytes", F.col("full"))
     return (whole.where(F.col("record_type") != "revisit").unionByName(revisits.drop("full"))
-            .select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"))
+            .select(F.col("record_id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                    F.col("refers_to").cast("bigint").alias("refers_to")))

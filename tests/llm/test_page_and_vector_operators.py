@@ -32,6 +32,24 @@ def test_archive_round_trip(spark, tmp_path):
     assert raw.startswith(b"WARC/1.1\r\nWARC-Type: ")
 
 
+def test_other_peoples_archives(spark, tmp_path):
+    """Records of several kinds with made-up ids, one file packed and one plain."""
+    def record(kind, key, content, kind_of_content, *more):
+        lines = [f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{key}>", *more, f"Content-Type: {kind_of_content}", f"Content-Length: {len(content)}"]
+        return "\r\n".join([*lines, "", ""]).encode() + content + b"\r\n\r\n"
+
+    http = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"
+    packed = [record("warcinfo", "a", b"software: x\r\n", "application/warc-fields"), record("request", "b", b"GET / HTTP/1.1\r\nHost: x\r\n\r\n", "application/http; msgtype=request"),
+              record("response", "c", http + b"hello", "application/http; msgtype=response", "WARC-Target-URI: http://x/"),
+              record("revisit", "d", http, "application/http; msgtype=response", "WARC-Refers-To: <urn:uuid:c>", "WARC-Payload-Digest: sha1:ABC")]
+    (tmp_path / "one.warc.gz").write_bytes(b"".join(map(gzip.compress, packed)))
+    (tmp_path / "two.warc").write_bytes(record("resource", "e", b"plain", "text/plain") + record("metadata", "f", b"", "text/plain"))
+    (tmp_path / "notes.txt").write_text("no archive")
+    found = {r["record_id"]: (r["record_type"], r["refers_to"], bytes(r["data"])) for r in warc.read_archive(spark, str(tmp_path)).collect()}
+    assert found == {"urn:uuid:a": ("warcinfo", None, b"software: x\r\n"), "urn:uuid:b": ("request", None, b""), "urn:uuid:c": ("response", None, b"hello"),
+                     "urn:uuid:d": ("revisit", "urn:uuid:c", b""), "urn:uuid:e": ("resource", None, b"plain"), "urn:uuid:f": ("metadata", None, b"")}
+
+
 def test_archive_without_pages_and_with_least_bytes(spark, tmp_path):
     pages = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab")], "page_id long, url string, html string")
     warc.write_archive(pages.where("false"), str(tmp_path / "none"))
