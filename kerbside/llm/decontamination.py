@@ -1,17 +1,20 @@
 """Find test items inside training documents, by BM25 retrieval and an overlap check.
 
-The test items are the indexed side: an inverted index with, for every term, its
-largest impact in each block of items. Every passage of every document is a query.
-As in block-max WAND, a passage's sum of largest impacts bounds the score of all
-items of a block, so most blocks are passed over unscored. What is retrieved counts
-only if the passage also holds the item's word shingles and its answer's words.
+The test items are the indexed side: an inverted index whose posting lists are cut into
+blocks of items, each with its largest impact. Every passage of every document is a query
+against block-max WAND's conditions. Long lists that together can't make up much of a
+score only count with their largest impacts at first; the other lists' block maxima then
+say which blocks may hold an item that reaches the threshold. Only the postings of
+these blocks are scored. As the threshold is fixed, all blocks are tested at once instead
+of one after the other. What is retrieved counts only if the passage also holds the item's
+word shingles and its answer's words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import repeat
+from itertools import groupby, repeat
+from operator import itemgetter
 
 import numpy as np
 from pyspark import Broadcast
@@ -24,7 +27,10 @@ from kerbside.llm.shared import filter_rows, map_rows
 WORDS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 SHINGLE = 5
 BLOCK = 16
-SHARD = 2000
+SHARD = 1 << 24  # bytes of test items searched at once
+PASSAGES = 128  # searched at once
+PUT_OFF = 0.3  # score that long lists may make up before they are read
+REACHED = 1 - 1e-9  # for bounds, which are summed in another order than scores
 K1, B = 1.2, 0.75
 
 
@@ -32,77 +38,111 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(WORDS).split()
 
 
-def shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
+def shingles(words: list) -> set[tuple]:
     """All runs of five words; a shorter text is one run."""
     return set(zip(*(words[i:] for i in range(SHINGLE)))) if len(words) >= SHINGLE else {tuple(words)}
 
 
-@dataclass
-class Item:
-    key: int
-    words: list[bytes]
-    answer: set[bytes]
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The whole numbers of all ranges, one range after the other."""
+    sizes = ends - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 class ItemIndex:
-    """Impacts of each term in each item, as shares of the score that retrieves the item."""
+    """Posting lists of the items' words. Impacts are shares of the score that retrieves the item."""
 
-    def __init__(self, items: list[Item], share: float):
-        self.items = items
-        self.shingles = [shingles(i.words) for i in items]
+    def __init__(self, items: list[tuple], share: float):
         self.terms: dict[bytes, int] = {}
-        rows, columns, counts = [], [], []
-        for column, item in enumerate(items):
-            for word in set(item.words):
-                rows.append(self.terms.setdefault(word, len(self.terms) + 1))
-                columns.append(column)
-                counts.append(item.words.count(word))
-        lengths = np.array([len(i.words) for i in items], float)
-        blocks = -(-len(items) // BLOCK)
-        impacts = np.zeros((len(self.terms) + 1, blocks * BLOCK), np.float32)
-        found = np.bincount(rows, minlength=len(self.terms) + 1)
-        rarity = np.log1p((len(items) - found + 0.5) / (found + 0.5))
-        tf = np.array(counts, float)
-        impacts[rows, columns] = rarity[rows] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[columns] / lengths.mean()))
-        impacts[:, :len(items)] /= share * impacts[:, :len(items)].sum(axis=0)
-        self.impacts = impacts.reshape(-1, blocks, BLOCK)
-        self.most_in_block = self.impacts.max(axis=2)
-        self.most = self.most_in_block.max(axis=1).astype(np.float64)
+        read = [(key, self._numbers(question), self._numbers(answer)) for key, question, answer in items]
+        # Items of like length share a block, so that its largest impact fits all of them.
+        self.items = sorted((i for i in read if i[1] or i[2]), key=lambda i: len(i[1]) + len(i[2]))
+        lengths = np.array([len(question) + len(answer) for _, question, answer in self.items])
         # Passages overlap by half, so each holds whole what is no longer than a step.
-        self.step = max(64, int(lengths.max()))
+        self.step = max(64, int(lengths.max(initial=0)))
+        self.blocks = -(-len(self.items) // BLOCK)
+        words = np.fromiter((w for _, question, answer in self.items for w in question + answer), np.int64, lengths.sum())
+        pairs, tf = np.unique(words * len(self.items) + np.repeat(np.arange(len(self.items)), lengths), return_counts=True)
+        term, self.item = np.divmod(pairs, max(1, len(self.items)))
+        found = np.bincount(term, minlength=len(self.terms) + 1)
+        rarity = np.log1p((len(self.items) - found + 0.5) / (found + 0.5))
+        impact = rarity[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[self.item] / max(1, lengths.sum()) * len(self.items)))
+        self.impact = impact / (share * np.bincount(self.item, impact)[self.item])
+        self.places, starts = np.unique(term * self.blocks + self.item // BLOCK, return_index=True)
+        self.starts = np.append(starts, len(term))
+        self.peaks = np.maximum.reduceat(self.impact, starts) if len(starts) else self.impact
+        self.block = self.places % max(1, self.blocks)
+        self.lists = np.searchsorted(self.places, np.arange(len(self.terms) + 2) * self.blocks)
+        self.most = np.zeros(len(self.terms) + 1)
+        np.maximum.at(self.most, term, self.impact)
+        longest = np.argsort(self.most / np.maximum(1, np.diff(self.lists)), kind="stable")
+        self.late = np.zeros(len(self.most), bool)
+        self.late[longest[np.cumsum(self.most[longest]) <= PUT_OFF]] = True
+
+    def _numbers(self, text: str | None) -> list[int]:
+        return [self.terms.setdefault(word, len(self.terms) + 1) for word in words_of(text)]
+
+    def retrieve(self, terms: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Passage, item and score wherever a passage (a range of ``terms``) reaches an item's threshold."""
+        own = np.repeat(np.arange(len(starts)), ends - starts) * len(self.most) + terms[_ranges(starts, ends)]
+        passage, term = np.divmod(np.unique(own), len(self.most))
+        late = self.late[term]
+        lists = self.lists[term[~late]], self.lists[term[~late] + 1]
+        at = _ranges(*lists)
+        reach = np.bincount(np.repeat(passage[~late], lists[1] - lists[0]) * self.blocks + self.block[at], self.peaks[at], len(starts) * self.blocks)
+        reach = reach.reshape(-1, self.blocks) + np.bincount(passage[late], self.most[term[late]], len(starts))[:, None]
+        passages, blocks = np.nonzero(reach >= REACHED)
+        if not len(blocks):
+            return
+        # All lists of these passages, in these blocks only.
+        lists = np.searchsorted(passage, passages), np.searchsorted(passage, passages, "right")
+        pair = np.repeat(np.arange(len(blocks)), lists[1] - lists[0])
+        wanted = term[_ranges(*lists)] * self.blocks + blocks[pair]
+        at = np.minimum(np.searchsorted(self.places, wanted), len(self.places) - 1)
+        held = self.places[at] == wanted
+        at, pair = at[held], pair[held]
+        held = (np.bincount(pair, self.peaks[at], len(blocks)) >= REACHED)[pair]
+        at, pair = at[held], pair[held]
+        postings = _ranges(self.starts[at], self.starts[at + 1])
+        places = np.repeat(pair, self.starts[at + 1] - self.starts[at]) * BLOCK + self.item[postings] % BLOCK
+        scores = np.bincount(places, self.impact[postings])
+        for place in np.flatnonzero(scores >= 1).tolist():
+            pair, column = divmod(place, BLOCK)
+            yield int(passages[pair]), int(blocks[pair]) * BLOCK + column, float(scores[place])
 
     def matches(self, text: str | None, overlap: float) -> Iterator[tuple[int, float, float]]:
         """Each item found in the text, with its best BM25 share and overlap."""
         words = words_of(text)
-        terms = np.fromiter(map(self.terms.get, words, repeat(0)), np.int32, len(words))
+        terms = np.fromiter(map(self.terms.get, words, repeat(0)), np.int64, len(words))
         reach = np.concatenate([[0.0], np.cumsum(self.most[terms])])
         starts = np.arange(0, max(1, len(words) - self.step), self.step)
         ends = np.minimum(starts + 2 * self.step, len(words))
+        likely = reach[ends] - reach[starts] >= REACHED
+        starts, ends = starts[likely], ends[likely]
         best: dict[int, tuple[float, float]] = {}
-        for start, end in zip(starts[reach[ends] - reach[starts] >= 1], ends[reach[ends] - reach[starts] >= 1]):
-            own = np.unique(terms[start:end])
-            blocks = np.flatnonzero(self.most_in_block[own].sum(axis=0) >= 1)
-            if not len(blocks):
-                continue
-            scores = self.impacts[own[:, None], blocks].sum(axis=0)
-            rows, columns = np.nonzero(scores >= 1)
-            found = shingles(words[start:end]) if len(rows) else set()
-            for at, score in zip((blocks[rows] * BLOCK + columns).tolist(), scores[rows, columns].tolist()):
-                shared = len(self.shingles[at] & found) / len(self.shingles[at])
-                answer = self.items[at].answer
-                if shared >= overlap and len(answer.intersection(words[start:end])) >= overlap * len(answer):
-                    best[at] = max(best.get(at, (0.0, 0.0)), (shared, score))
-        return ((self.items[at].key, score, shared) for at, (shared, score) in best.items())
+        for first in range(0, len(starts), PASSAGES):
+            own = slice(first, first + PASSAGES)
+            for passage, retrieved in groupby(self.retrieve(terms, starts[own], ends[own]), itemgetter(0)):
+                held = terms[starts[first + passage]:ends[first + passage]].tolist()
+                found, held = shingles(held), set(held)
+                for _, at, score in retrieved:
+                    _, question, answer = self.items[at]
+                    wanted, needed = shingles(question + answer), set(answer)
+                    shared = len(wanted & found) / len(wanted)
+                    if shared >= overlap and len(needed & held) >= overlap * len(needed):
+                        best[at] = max(best.get(at, (0.0, 0.0)), (shared, score))
+        return ((self.items[at][0], score, shared) for at, (shared, score) in best.items())
 
 
 def _indexes(items: DataFrame, share: float) -> Iterator[Broadcast[ItemIndex]]:
     """An index for each shard of the items, built when its turn comes."""
-    shards = -(-items.count() // SHARD)
+    size = sum(F.coalesce(F.octet_length(c), F.lit(0)) for c in ("question", "answer"))
+    shards = -(-(items.agg(F.sum(size)).first()[0] or 0) // SHARD)
     for shard in range(shards):
         rows = items.where(F.pmod(F.xxhash64("question", "answer"), F.lit(shards)) == shard).distinct().collect()
-        own = [Item(r["item_id"], words_of(r["question"]) + words_of(r["answer"]), set(words_of(r["answer"]))) for r in rows]
-        if own := [i for i in own if i.words]:
-            yield items.sparkSession.sparkContext.broadcast(ItemIndex(own, share))
+        index = ItemIndex([tuple(r) for r in rows], share)
+        if index.items:
+            yield items.sparkSession.sparkContext.broadcast(index)
 
 
 def find_items(docs: DataFrame, items: DataFrame, share: float = 0.7, overlap: float = 0.8) -> DataFrame:
@@ -113,7 +153,8 @@ def find_items(docs: DataFrame, items: DataFrame, share: float = 0.7, overlap: f
     text, and kept if the passage holds ``overlap`` of its five-word shingles and of
     its answer's words. Case and punctuation don't count.
 
-    Items go to the tasks in shards of about 2,000; each shard reads the documents once.
+    Items go to the tasks in shards of about 16 MB of text, tens of thousands of items; each shard
+    reads the documents once.
     Only the named columns are read, so others may have any name. Items and texts that
     are null or without words match nothing; a repeated row is searched and returned
     again; without items or documents the result is empty.

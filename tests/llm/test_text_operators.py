@@ -8,6 +8,7 @@ import re
 import time
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.ml.functions import array_to_vector
@@ -251,6 +252,34 @@ def test_leaked_items_equal_brute_force(spark, data_root):
     assert decontamination.find_items(odd, one.where("false")).count() == 0
 
 
+def test_index_retrieves_what_scoring_every_item_does():
+    """Words and items are random and made up for the test."""
+    rng = random.Random(4)
+    words = [f"w{int(rng.paretovariate(0.6))}" for _ in range(6000)]
+    texts = [" ".join(words[at:at + rng.randrange(1, 60)]) for at in rng.sample(range(5900), 300)]
+    index = decontamination.ItemIndex([(i, t, None) for i, t in enumerate(texts)] + [(-1, None, None)], 0.7)
+    assert len(index.items) == 300 and index.late.any()
+    terms = np.array([index.terms.get(w.encode(), 0) for w in words])
+    starts = np.arange(0, 5900, 50)
+    found = {(p, at): score for p, at, score in index.retrieve(terms, starts, starts + 100)}
+    expected = {}
+    for p, start in enumerate(starts):
+        held = np.isin(np.repeat(index.places // index.blocks, np.diff(index.starts)), terms[start:start + 100])
+        scores = np.bincount(index.item[held], index.impact[held], 300)
+        expected |= {(p, at): scores[at] for at in np.flatnonzero(scores >= 1).tolist()}
+    assert found == pytest.approx(expected) and 100 < len(found) < 300 * len(starts)
+
+
+def test_documents_are_read_once_for_ten_thousand_items(spark):
+    """Items are numbers in words, made up for the test; two documents hold one each."""
+    items = spark.range(10000).selectExpr("id AS item_id", "concat_ws(' ', transform(sequence(1, 12), i -> concat('n', id, 'x', i))) AS question",
+                                          "concat('answer ', id) AS answer")
+    held = [(r["item_id"], f"before it {r['question']} {r['answer']} after it") for r in items.where("item_id IN (7, 9999)").collect()]
+    found = decontamination.find_items(_docs(spark, held + ODD), items)
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(7, 7), (9999, 9999)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_secrets_are_told_from_harmless_ids(spark):
     """All credentials and ids here are random and made up for the test."""
     rng = random.Random(9)
