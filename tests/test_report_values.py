@@ -1,5 +1,6 @@
 """Reports compared with the same figures worked out in plain Python from decoded tiles and records."""
 
+import json
 import math
 from collections import Counter, defaultdict
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from kerbside.functions import crs
 from kerbside.plans import common as C
 from kerbside.plans import entity_queries as EQ
+from kerbside.plans import jobs as J
+from kerbside.plans import layout_queries as LQ
 from kerbside.plans import payload_reports as PR
 from kerbside.plans import tile_queries as TQ
 from kerbside.sources.tiles import TILE_LAYERS
@@ -224,3 +227,51 @@ def test_retries_are_cells_without_a_good_answer(spark, small):
             if not found - {"failed"}:
                 want.add((dataset, cell.area_id, cell.ix, cell.iy, "failed" if found else "missing"))
     assert {tuple(r) for r in EQ.retry_requests(spark, small).collect()} == want and want
+
+
+def test_signs_load_by_their_mode(spark, small, root, features):
+    cutoffs, want = {r.area_id: r.cutoff_ms for r in EQ.since_cutoff(spark, small).collect()}, {}
+    for tile, layer, _, _, extent, key, kind, parts, attributes in features:
+        seen, cutoff, kept = _whole(attributes.get("last_seen_at")), cutoffs.get(tile.area_id), _inside(extent, parts)
+        if (tile.dataset, tile.run_date, layer, kind) == ("signs", J.TILE_DAY, "traffic_sign", 1) and kept and None not in (seen, cutoff) and seen > cutoff:
+            want[tile.x, tile.y, key] = _lambert(*_mercator(tile, extent, *kept[0]))
+    got = {(r.tile_x, r.tile_y, int(r.feature_id)): (r.x, r.y) for r in J.load_by_mode(spark, small, root, "signalisation").collect()}
+    assert want and got.keys() == want.keys() and all(math.dist(got[k], want[k]) < 1e-3 for k in want)
+
+
+def test_documents_hold_the_records_with_a_geometry(spark, small, root):
+    want = {}
+    for r in C.classified_landed(spark, small).where("state = 'ok'").collect():
+        body = r.body if isinstance(r.body, str) else bytes(r.body).decode()
+        want[r.dataset, r.run_date, r.cell_key] = [
+            {"type": "Feature", "id": record.get("id"), "geometry": record["geometry"],
+             "properties": {k: v for k, v in record.items() if k not in ("id", "geometry")}}
+            for record in json.loads(body)["data"] if isinstance(record, dict) and record.get("geometry") is not None]
+    rows = LQ.to_feature_collections(spark, small, root).collect()
+    assert want and len(rows) == len(want)
+    for r in rows:
+        features = want[r.dataset, r.run_date, r.cell_key]
+        document = json.loads(r.document)
+        assert document["type"] == "FeatureCollection" and r.features == len(features)
+        assert [{"id": None, **f} for f in document["features"]] == features
+    files = spark.read.text(f"{root}/geojson", recursiveFileLookup=True)
+    assert sorted(r.value for r in files.collect()) == sorted(r.document for r in rows)
+
+
+def test_tiles_shared_by_rectangles(spark, small):
+    def place(degrees, zoom):
+        return min(max(math.floor(degrees * 2 ** zoom), 0), 2 ** zoom - 1)
+
+    def down(lat):
+        return (1 - math.asinh(math.tan(math.radians(min(max(float(lat), -85.05112878), 85.05112878)))) / math.pi) / 2
+
+    counts = defaultdict(Counter)
+    for name, table in (("areas", "areas"), ("requests", "area_requests")):
+        for r in spark.read.parquet(f"{small}/{table}.parquet").select("west", "south", "east", "north", "zoom").collect():
+            if None not in tuple(r) and r.east >= r.west and r.north >= r.south:
+                columns = range(place((float(r.west) + 180) / 360, r.zoom), place((float(r.east) + 180) / 360, r.zoom) + 1)
+                for x in columns:
+                    for y in range(place(down(r.north), r.zoom), place(down(r.south), r.zoom) + 1):
+                        counts[r.zoom, x, y][name] += 1
+    got = {(r.z, r.tile_x, r.tile_y): (r.areas, r.requests) for r in EQ.tile_cover_overlap(spark, small).collect()}
+    assert got == {k: (n["areas"], n["requests"]) for k, n in counts.items() if n.total() > 1} and got
