@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.operators.components import connected_components
-from kerbside.operators.proximity import pairs_within
+from kerbside.operators.proximity import chained, pairs_within
+from kerbside.operators.revisits import first_visits
 from kerbside.plans import common as C
+from kerbside.plans.tile_queries import image_catalogue
 
 DAY = "20240617"
 
@@ -38,7 +39,9 @@ def images_near_features(spark: SparkSession, data_dir: str, run_date: str = DAY
         "area_id", F.col("id").alias("feature_id"), "object_type", "x", "y")
     images = _day_l93(spark, data_dir, "images", run_date).select(
         "area_id", F.col("id").alias("image_id"), F.col("x").alias("ix"), F.col("y").alias("iy"))
-    pairs = pairs_within(feats, images, radius_m, ["area_id"], right_xy=("ix", "iy"))
+    # The right side is copied to neighbouring cells, and there are fewer objects than images.
+    spots = feats.drop("object_type")
+    pairs = pairs_within(images, spots, radius_m, ["area_id"], left_xy=("ix", "iy"))
     per = pairs.groupBy("area_id", "feature_id").agg(F.countDistinct("image_id").alias("images"))
     return (feats.join(per, ["area_id", "feature_id"], "left")
             .select("area_id", "feature_id", "object_type", F.coalesce("images", F.lit(0)).cast("bigint")
@@ -48,16 +51,16 @@ def images_near_features(spark: SparkSession, data_dir: str, run_date: str = DAY
 def detection_groups(spark: SparkSession, data_dir: str, run_date: str = DAY, link_m: float = 10.0) -> DataFrame:
     """Detections of the same kind chained within the link distance, grouped transitively."""
     feats = _day_l93(spark, data_dir, "map_features", run_date, ("object_value",))
-    left = feats.where(F.col("object_value").isNotNull()).select("area_id", "object_value", "id", "x", "y")
-    right = left.select("area_id", "object_value", F.col("id").alias("id2"), F.col("x").alias("x2"),
-                        F.col("y").alias("y2"))
-    links = pairs_within(left, right, link_m, ["area_id", "object_value"], right_xy=("x2", "y2")).where(
-        F.col("id") < F.col("id2"))
-    edges = links.select(F.struct("area_id", "id").alias("src"),
-                         F.struct("area_id", F.col("id2").alias("id")).alias("dst"))
-    vertices = feats.select(F.struct("area_id", "id").alias("v"))
-    comp = connected_components(vertices, edges)
-    sized = comp.groupBy("label").agg(F.count("*").alias("size"))
-    return comp.join(sized, "label").select(
-        F.col("v.area_id").alias("area_id"), F.col("v.id").alias("id"), F.col("label.id").alias("group_id"),
-        F.col("size").cast("bigint").alias("size"))
+    return chained(feats, link_m, ["area_id", "object_value"]).select("area_id", "id", "group_id", "size")
+
+
+def before_after_images(spark: SparkSession, data_dir: str, max_m: float = 10.0, max_turn: float = 30.0,
+                        min_days: int = 365) -> DataFrame:
+    """Each image with the oldest one of the same spot and viewing direction, to compare a street over time.
+
+    The older image is at least ``min_days`` older, at most ``max_m`` metres away and turned by at most
+    ``max_turn`` degrees. Images without a time, a direction or a position are left out.
+    """
+    images = image_catalogue(spark, data_dir).select("id", F.col("captured_at").alias("at"), F.col("compass_angle").alias("angle"), "x", "y")
+    known = images.dropna()
+    return first_visits(known, max_m, max_turn, min_days * 86_400_000)
