@@ -2,9 +2,11 @@
 
 Unit vectors are cut into two halves, each quantised with its own centroids, so every
 pair of centroids is a cell. A query visits cells by the sum of its two distances, from
-a heap, until they hold a stated share of all entries and as many as the result needs,
+a heap, until they hold a share of all entries and as many as the result needs,
 and these are compared exactly.
-Centroids are fitted on a bounded sample; every vector is indexed.
+Centroids are fitted on a bounded sample; every vector is indexed. The number of cells grows
+with the square root of the number of entries. How large a share finds the wanted part of
+the neighbours is measured on the sample: small where vectors form clusters, large where they don't.
 
 Equal vectors are one entry with their smallest ids, however many there are. Cells and
 queries are dealt out in blocks of bounded size, each pair of blocks compared once.
@@ -13,6 +15,7 @@ queries are dealt out in blocks of bounded size, each pair of blocks compared on
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 from kerbside.llm.shared import kept, map_rows
 
 BLOCK = 4096
+DIGITS = 12  # cosines are rounded to this many, so that vectors of one direction tie
 
 
 def unit(values: np.ndarray) -> np.ndarray:
@@ -57,6 +61,22 @@ class MultiIndex:
         left, right = _nearest(vectors[:, :self.half], self.left), _nearest(vectors[:, self.half:], self.right)
         return left.argmin(axis=1) * len(self.right) + right.argmin(axis=1)
 
+    def share_for(self, recall: float, neighbours: int, sample: np.ndarray, asked: int = 200) -> float:
+        """The share of entries to visit for finding ``recall`` of the neighbours, measured inside ``sample``.
+
+        Neighbours lie nearer in the whole table than in a sample of it, so there the share finds no fewer.
+        """
+        cells = np.divmod(self.cells(sample), len(self.right))
+        needed = []
+        for at in np.unique(np.linspace(0, len(sample) - 1, asked).astype(int)):
+            left, right = (_nearest(part, known) for part, known in ((sample[at, :self.half], self.left), (sample[at, self.half:], self.right)))
+            far = left[cells[0]] + right[cells[1]]
+            scores = sample @ sample[at]
+            scores[at] = -np.inf
+            nearest = np.argsort(-scores)[:min(neighbours, len(sample) - 1)]
+            needed += np.searchsorted(np.sort(far), far[nearest], side="right").tolist()
+        return float(np.quantile(needed, recall, method="higher")) / len(sample) if needed else 1.0
+
     def visited(self, vector: np.ndarray, share: float, least: int = 1) -> Iterator[int]:
         """Filled cells, nearest first, until they hold ``share`` of the entries, and ``least`` of them."""
         left, right = _nearest(vector[:self.half], self.left), _nearest(vector[self.half:], self.right)
@@ -78,7 +98,7 @@ class MultiIndex:
 def _best(queries: np.ndarray, entries: np.ndarray, ids: list[list[int]], most: int) -> Iterator[tuple[int, int, float]]:
     """The nearest ``most`` ids of each query, ties to the smaller id."""
     first = np.array([i[0] for i in ids])
-    scores = queries @ entries.T
+    scores = np.round(queries @ entries.T, DIGITS)
     for row, own in enumerate(scores):
         floor = np.partition(own, -most)[-most] if len(own) > most else -np.inf
         near = np.flatnonzero(own >= floor)
@@ -88,13 +108,13 @@ def _best(queries: np.ndarray, entries: np.ndarray, ids: list[list[int]], most:
             yield row, key, -score
 
 
-def nearest_vectors(vectors: DataFrame, is_query, neighbours: int = 5, share: float = 0.6, cells_a_half: int = 16,
-                    sample: int = 10_000) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, is_query, neighbours: int = 5, recall: float = 0.95, sample: int = 10_000) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query row's nearest other rows.
 
     ``vectors`` has ``vec_id, embedding``; ``is_query`` is a condition on it. ``score`` is
     the cosine in double precision; ranks start at 1 and ties go to the smaller id. With
-    fewer candidates, all are returned.
+    fewer candidates, all are returned. ``recall`` is the part of the true neighbours to find,
+    ``sample`` the number of entries on which the index is fitted.
 
     Vectors that are null, zero, of another length than most, or hold a null or a
     non-finite component take no part. Other columns may have any name. Repeated vectors
@@ -116,7 +136,9 @@ def nearest_vectors(vectors: DataFrame, is_query, neighbours: int = 5, share: fl
                    .where(F.col("place") <= neighbours + 1)
                    .groupBy("embedding").agg(F.array_sort(F.collect_set("vec_id")).alias("ids")))
     fitted = entries.orderBy(F.xxhash64("embedding")).limit(sample).select("embedding").collect()
-    index = MultiIndex(unit(np.array([r["embedding"] for r in fitted])), cells_a_half)
+    known = unit(np.array([r["embedding"] for r in fitted]))
+    index = MultiIndex(known, max(16, math.ceil(entries.count() ** 0.25)))
+    share = index.share_for(recall, neighbours, known)
     plain = spark.sparkContext.broadcast(index)
 
     def to_cells():
@@ -127,7 +149,8 @@ def nearest_vectors(vectors: DataFrame, is_query, neighbours: int = 5, share: fl
 
     placed = kept(map_rows(entries.select("embedding", "ids"), "cell int, vector binary, ids array<bigint>", to_cells))
     # At most one row for each pair of centroids.
-    index.sizes = {r["cell"]: r["count"] for r in placed.groupBy("cell").count().collect()}
+    sizes = placed.groupBy("cell").count()
+    index.sizes = {r["cell"]: r["count"] for r in sizes.collect()}
     filled = spark.sparkContext.broadcast(index)
 
     asking = rows.where("asks").select("vec_id", "embedding").distinct()
@@ -145,8 +168,7 @@ def nearest_vectors(vectors: DataFrame, is_query, neighbours: int = 5, share: fl
 
     visits = (map_rows(questions.select("entry", "embedding"), "cell int, block int, entry bigint, vector binary", to_visits)
               .withColumn("asked", F.pmod(F.xxhash64("entry"), F.lit(query_blocks)).cast("int")))
-    sizes = F.create_map(*[F.lit(x) for cell, n in index.sizes.items() for x in (cell, -(-n // BLOCK))])
-    dealt = (placed.withColumn("block", F.pmod(F.xxhash64("vector"), sizes[F.col("cell")]).cast("int"))
+    dealt = (placed.join(sizes, "cell").withColumn("block", F.pmod(F.xxhash64("vector"), F.ceil(F.col("count") / BLOCK)).cast("int")).drop("count")
              .withColumn("asked", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))))
 
     def compare(asked_rows: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:

@@ -132,3 +132,22 @@ def test_random_cells_are_visited_by_distance():
     order = list(index.visited(sample[0], 1.0))
     distances = [left[c // 4] + right[c % 4] for c in order]
     assert sorted(order) == list(range(16)) and distances == sorted(distances)
+
+
+def test_scaled_vectors_tie(spark):
+    """Vectors of one direction are equally near, whatever their lengths."""
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=24)
+    vectors = [(0, rng.normal(size=24).tolist()), *((i, (base * rng.uniform(0.01, 90)).tolist()) for i in range(1, 60))]
+    got = vector_search.nearest_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<double>"), F.col("vec_id") == 0).orderBy("rank")
+    assert [r["vec_id"] for r in got.collect()] == [1, 2, 3, 4, 5]
+
+
+def test_clustered_vectors_need_few_visits():
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(40, 16))
+    clustered = vector_search.unit(np.repeat(centres, 50, axis=0) + 0.05 * rng.normal(size=(2000, 16)))
+    spread = vector_search.unit(rng.normal(size=(2000, 16)))
+    small, large = (vector_search.MultiIndex(v, 16).share_for(0.95, 5, v) for v in (clustered, spread))
+    assert small < 0.1 < large <= 1
+    assert vector_search.MultiIndex(spread[:1], 16).share_for(0.95, 5, spread[:1]) == 1.0
