@@ -79,7 +79,7 @@ def test_attribute_text_that_is_not_utf8_fails_its_tile_only(spark):
     layer = tile.layers.add(name=b"image", version=2)
     layer.keys.append(b"k")
     layer.values.add(string_value="wxyz")
-    layer.features.add(type=1, tags=[0, 0], geometry=[9, 2, 2])
+    layer.features.add(type=1, tags=[0, 0], geometry=[bytes([9, 2, 2])])
     good = tile.SerializeToString()
     rows = [(1, 200, good, None), (2, 200, good.replace(b"wxyz", b"w\xff\xfez"), None), (3, None, None, "GET /x?access_token=made-up&y failed")]
     payloads = spark.createDataFrame([(*r, "coverage") for r in rows], "fetch_id long, status int, body binary, error string, dataset string")
