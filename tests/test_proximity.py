@@ -6,7 +6,7 @@ import random
 import pytest
 
 from kerbside.operators.proximity import chained
-from kerbside.operators.revisits import first_visits
+from kerbside.operators.revisits import FEW, _blocks, first_visits
 from kerbside.plans import common as C
 from kerbside.plans import spatial_queries as SQ
 from kerbside.plans.tile_queries import image_catalogue
@@ -76,3 +76,19 @@ def test_images_near_features_brute_force(spark, small):
     images = points("images")
     want = {(f.area_id, f.id): sum(i.area_id == f.area_id and math.hypot(i.x - f.x, i.y - f.y) <= 25 for i in images) for f in points("map_features")}
     assert {(r.area_id, r.feature_id): r.images for r in SQ.images_near_features(spark, small).collect()} == want
+
+
+def test_first_visits_moves_few_copies_of_scattered_images(spark):
+    """Each image of a street goes to the blocks within reach, not to every neighbouring cell."""
+    street = spark.range(2000).selectExpr("cast(id as string) id", "id * 86400000 at", "double(id % 360) angle", "id * 7.0D x", "0D y")
+    assert _blocks(street, 10.0).count() < 4 * 2000
+
+
+def test_first_visits_in_a_crowded_block_beside_a_quiet_one(spark):
+    """The block from 0 to 40 m has too many images to compare them all; its neighbour has few."""
+    draw = random.Random(5)
+    images = [{"id": str(i), "at": draw.randrange(9) * YEAR // 2, "angle": float(draw.randrange(360)),
+               "x": float(draw.randrange(0, 40) if i < 3 * FEW else draw.randrange(40, 80)), "y": float(draw.randrange(0, 20))} for i in range(3 * FEW + 40)]
+    df = spark.createDataFrame(images, "id string, at bigint, angle double, x double, y double")
+    assert {r[0] > FEW for r in _blocks(df, 10.0).select("_near").collect()} == {True, False}
+    assert _rows(first_visits(df, 10.0, 30.0, YEAR)) == _first_visits(images)
