@@ -3,7 +3,9 @@
 import tracemalloc
 
 import pyarrow as pa
+from pyspark.sql import types as T
 
+from kerbside.sources.fetch import fetch
 from kerbside.sources.tiles import _ARROW_SCHEMA, _decoder
 
 MB = 1 << 20
@@ -21,3 +23,27 @@ def test_decoder_takes_few_bodies_at_a_time():
     finally:
         tracemalloc.stop()
     assert rows == n and peak < 20 * MB
+
+
+class _Requests:
+    """Stands in for a request table and gives the function that runs in its tasks."""
+
+    schema, columns = T.StructType([T.StructField("url", T.StringType()), T.StructField("key", T.StringType())]), ["url", "key"]
+
+    def repartition(self, partitions):
+        return self
+
+    def mapInArrow(self, run, schema):
+        return run
+
+
+class _Answers:
+    def get(self, url, key):
+        return 200, bytes(bytearray(100_000)), None
+
+
+def test_fetched_bodies_are_passed_on_soon():
+    names = [str(i) for i in range(300)]
+    run = fetch(_Requests(), _Answers(), 8)
+    sizes = [(b.num_rows, b.nbytes) for b in run(iter([pa.RecordBatch.from_pydict({"url": names, "key": names})]))]
+    assert sum(n for n, _ in sizes) == 300 and max(size for _, size in sizes) < 5 * MB
