@@ -3,9 +3,12 @@ and columns are pruned."""
 
 import re
 
+from pyspark.sql import DataFrameWriter
+
 from kerbside.plans import common as C
 from kerbside.plans import entity_queries as EQ
 from kerbside.plans import tile_queries as TQ
+from kerbside.sources import sinks as SK
 
 
 def plan(df):
@@ -42,3 +45,14 @@ def test_tile_reports_use_one_python_stage(spark, small):
 def test_scan_reads_only_needed_columns(spark, small):
     p = plan(EQ.since_cutoff(spark, small))
     assert "ReadSchema: struct<area_id:string,since:string,tz:string>" in p
+
+
+
+def test_days_are_written_without_sorting_a_tasks_rows(spark, root, monkeypatch):
+    name, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a, **k: (seen.append(spark.conf.get(name)), write(*a, **k)))
+    before, days = spark.conf.get(name), [("a", "20240601"), ("b", "20240601")]
+    rows = spark.range(0, 100, 1, 1).selectExpr("id", "if(id % 2 = 0, 'a', 'b') AS dataset", "'20240601' AS run_date")
+    SK.replace_days(rows, root, days)
+    assert int(seen[0]) > 1 and spark.conf.get(name) == before
+    assert spark.read.parquet(root).groupBy("dataset").count().orderBy("dataset").collect() == [("a", 50), ("b", 50)]
