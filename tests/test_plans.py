@@ -7,8 +7,10 @@ from pyspark.sql import DataFrameWriter
 
 from kerbside.plans import common as C
 from kerbside.plans import entity_queries as EQ
+from kerbside.plans import payload_reports as PR
 from kerbside.plans import tile_queries as TQ
 from kerbside.sources import sinks as SK
+from kerbside.sources import tiles as TL
 
 
 def plan(df):
@@ -56,3 +58,10 @@ def test_days_are_written_without_sorting_a_tasks_rows(spark, root, monkeypatch)
     SK.replace_days(rows, root, days)
     assert int(seen[0]) > 1 and spark.conf.get(name) == before
     assert spark.read.parquet(root).groupBy("dataset").count().orderBy("dataset").collect() == [("a", 50), ("b", 50)]
+
+
+def test_quarantine_decodes_tiles_once_and_no_features(spark, small, root, monkeypatch):
+    asked, decode = [], TL.decode_tiles
+    monkeypatch.setattr(TL, "decode_tiles", lambda rows, layers=None, **k: (asked.append(layers), decode(rows, layers, **k))[1])
+    found = PR.quarantine_payloads(spark, small, root)
+    assert found.where("source = 'tile'").count() > 0 and asked == [{}]
