@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from kerbside.plans import common as C
 from kerbside.plans import entity_queries as EQ
+from kerbside.plans import jobs as J
 from kerbside.plans import payload_reports as PR
 from kerbside.plans import tile_queries as TQ
 from kerbside.sources import sinks as SK
@@ -49,6 +50,10 @@ def test_scan_reads_only_needed_columns(spark, small):
     assert "ReadSchema: struct<area_id:string,since:string,tz:string>" in p
 
 
+def test_staging_clips_each_feature_once(spark, small):
+    plan = J.tile_features(C.decoded_landed_tiles(spark, small))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_distinct") == 1
+
 
 def test_days_are_written_without_sorting_a_tasks_rows(spark, root, monkeypatch):
     name, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
