@@ -65,6 +65,14 @@ def test_days_are_written_without_sorting_a_tasks_rows(spark, root, monkeypatch)
     assert spark.read.parquet(root).groupBy("dataset").count().orderBy("dataset").collect() == [("a", 50), ("b", 50)]
 
 
+def test_days_are_written_with_small_python_batches(spark, root, monkeypatch):
+    name, seen, write = "spark.sql.execution.arrow.maxBytesPerBatch", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a, **k: (seen.append(spark.conf.get(name)), write(*a, **k)))
+    before = spark.conf.get(name)
+    SK.replace_days(spark.range(9).selectExpr("id", "'a' AS dataset", "'20240601' AS run_date"), root, [("a", "20240601")])
+    assert seen[0] == "4MB" and spark.conf.get(name) == before
+
+
 def test_quarantine_decodes_tiles_once_and_no_features(spark, small, root, monkeypatch):
     asked, decode = [], TL.decode_tiles
     monkeypatch.setattr(TL, "decode_tiles", lambda rows, layers=None, **k: (asked.append(layers), decode(rows, layers, **k))[1])
