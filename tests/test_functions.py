@@ -1,5 +1,6 @@
 """Column expressions: time parsing, projections, tile and grid maths, clipping."""
 
+import time
 from decimal import Decimal
 
 import pytest
@@ -149,3 +150,18 @@ def test_redact(spark):
                                 (None,)], "t string")
     got = [r[0] for r in df.select(redact(F.col("t"))).collect()]
     assert got == ["https://h/x?access_token=***&bbox=1", "curl: x?access_token=*** returned", None]
+
+
+def test_long_lines_are_clipped_in_linear_time(spark):
+    """Comparing every vertex with all others would take minutes here."""
+    line = "transform(sequence(1, 200000), i -> struct(CAST(i % 4000 AS DOUBLE) AS x, CAST(i DIV 4000 AS DOUBLE) AS y))"
+    began = time.monotonic()
+    row = spark.range(1).selectExpr(f"array({line}) AS parts").select(F.size(F.get(GEO.clip_lines(F.col("parts"), F.lit(4096)), 0)).alias("n")).first()
+    assert row.n == 200_000 and time.monotonic() - began < 30
+
+
+def test_clipped_lines_need_two_different_vertices(spark):
+    def clipped(*xs):
+        line = "array(" + ",".join(f"struct({x}D AS x, 5D AS y)" for x in xs) + ")"
+        return spark.range(1).selectExpr(f"array({line}) AS parts").select(F.size(GEO.clip_lines(F.col("parts"), F.lit(4096))).alias("n")).first().n
+    assert [clipped(1, 1), clipped(1, 1, 2), clipped(1, 2, 1), clipped(1)] == [0, 1, 1, 0]
