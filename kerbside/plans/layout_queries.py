@@ -38,10 +38,17 @@ def feature_collections(classified: DataFrame) -> DataFrame:
                      doc.alias("document"))
 
 
+# For a write of many small files: without checksum files where the file system is a disk.
+PLAIN_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+
 def write_feature_collections(docs: DataFrame, root: str) -> None:
-    """One text file per cell and day: ``root/dataset=../run_date=../cell_key=../part-*.txt``."""
+    """One text file per cell and day: ``root/dataset=../run_date=../cell_key=../part-*.txt``.
+
+    On a local or mounted disk they get no checksum files beside them, which take as long to create as the documents.
+    """
     (docs.repartition("dataset", "run_date", "cell_key").select("dataset", "run_date", "cell_key", "document")
-     .write.mode("overwrite").partitionBy("dataset", "run_date", "cell_key").text(root))
+     .write.mode("overwrite").options(**PLAIN_FILES).partitionBy("dataset", "run_date", "cell_key").text(root))
 
 
 def to_feature_collections(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

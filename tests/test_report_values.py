@@ -2,6 +2,7 @@
 
 import json
 import math
+import pathlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -256,6 +257,7 @@ def test_documents_hold_the_records_with_a_geometry(spark, small, root):
         assert [{"id": None, **f} for f in document["features"]] == features
     files = spark.read.text(f"{root}/geojson", recursiveFileLookup=True)
     assert sorted(r.value for r in files.collect()) == sorted(r.document for r in rows)
+    assert not list(pathlib.Path(root, "geojson").rglob(".part-*.crc"))
 
 
 def test_tiles_shared_by_rectangles(spark, small):
