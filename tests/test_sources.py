@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from kerbside.sources import landing as LD
 from kerbside.sources import tables as TB
 from kerbside.sources import tiles as TL
 from kerbside.sources.mvt import TileError, decode_tile
+from kerbside.sources.sinks import replace_days
 
 # Two one-feature tiles (layers image and sequence), extent 4096, feature id 1.
 IMAGE_TILE = bytes.fromhex("1a330a05696d616765120f0801120200001801220509802080201a0b63617074757265645f617422072081f8"
@@ -108,3 +110,15 @@ def test_landed_urls_hold_no_token(spark, small, root):
     LD.land_payloads(spark, raw, root, LD.ENTITY_REQUEST_KEY)
     written = spark.read.parquet(root)
     assert written.where(F.col("url").rlike("access_token=[^*]") | F.col("error").rlike("access_token=[^*]")).count() == 0
+
+
+def test_one_stored_file_can_be_read_by_several_tasks(spark, tmp_path):
+    """Made-up bodies of 64 kB each, written by one task."""
+    digits = F.transform(F.sequence(F.lit(1), F.lit(2000)), lambda i: F.sha2(F.concat_ws("-", "id", i), 256))
+    rows = spark.range(0, 400, 1, 1).select("id", F.to_binary(F.array_join(digits, ""), F.lit("hex")).alias("body"),
+                                            F.lit("signs").alias("dataset"), F.lit("20240604").alias("run_date"))
+    replace_days(rows, str(tmp_path / "days"), [("signs", "20240604")])
+    file, = (tmp_path / "days").rglob("*.parquet")
+    parts = pq.ParquetFile(file).metadata
+    sizes = [parts.row_group(i).num_rows for i in range(parts.num_row_groups)]
+    assert sum(sizes) == 400 and max(sizes) <= 200
