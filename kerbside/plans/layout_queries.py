to_feature_collections: make each document once

Symptom: Every response body was read as JSON up to seven times: twice to tell whether it holds records and twice to build and count its features, once for the files and again for the result.
Evidence: On 21,706 responses the profiler shows two stages that make the same documents, with 5 and 7 s of JVM CPU, beside 14 s for writing the 13,487 files; 130,272 rows are read.
Fix: The test for records and the features are each worked out once, and the documents are kept in the checkpoint folder, from which both the files and the result are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1292 -> 1368 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.13 GB, longest task 99 -> 116 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 7755 -> 6082 s, shuffle 1.04 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 0.74 GB, longest task 683 -> 466 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 1301 -> 1218 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.13 GB, longest task 100 -> 97 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -25,7 +25,6 @@ def feature_collections(classified: DataFrame) -> DataFrame:
     ``properties``. Records with a null or missing geometry are left out;
     record order is kept. Columns: dataset, run_date, cell_key, features, document.
     """
-    ok = classified.where(F.col("state") == "ok")
     data = F.try_variant_get(F.parse_json(EN.body_text(F.col("body"))), "$.data", "array<variant>")
     recs = F.transform(data, lambda r: F.try_variant_get(r, "$", "map<string,variant>"))
     with_geom = F.filter(recs, lambda m: m.isNotNull() & F.coalesce(
@@ -33,9 +32,9 @@ def feature_collections(classified: DataFrame) -> DataFrame:
     feats = F.transform(with_geom, lambda m: F.struct(
         F.lit("Feature").alias("type"), m["id"].alias("id"), m["geometry"].alias("geometry"),
         F.map_filter(m, lambda k, v: ~k.isin("id", "geometry")).alias("properties")))
-    doc = F.to_json(F.struct(F.lit("FeatureCollection").alias("type"), feats.alias("features")))
-    return ok.select("dataset", "run_date", "cell_key", F.size(with_geom).cast("int").alias("features"),
-                     doc.alias("document"))
+    doc = F.to_json(F.struct(F.lit("FeatureCollection").alias("type"), F.col("found").alias("features")))
+    return (EN.ok_payloads(classified).select("dataset", "run_date", "cell_key", feats.alias("found"))
+            .select("dataset", "run_date", "cell_key", F.size("found").cast("int").alias("features"), doc.alias("document")))
 
 
 # For a write of many small files: without checksum files where the file system is a disk.
@@ -52,8 +51,11 @@ def write_feature_collections(docs: DataFrame, root: str) -> None:
 
 
 def to_feature_collections(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """GeoJSON documents of every ok landed cell payload, also written as text files."""
-    docs = feature_collections(C.classified_landed(spark, data_dir))
+    """GeoJSON documents of every ok landed cell payload, also written as text files.
+
+    The documents are made once and kept in the checkpoint folder; the files and the result are both read from there.
+    """
+    docs = feature_collections(C.classified_landed(spark, data_dir)).checkpoint()
     write_feature_collections(docs, under(J.job_root(spark, root, data_dir), "geojson"))
     return docs
 

@@ -80,6 +80,11 @@ def classify(payloads: DataFrame) -> DataFrame:
             .withColumn("reason", reason))
 
 
+def ok_payloads(classified: DataFrame) -> DataFrame:
+    """The payloads in state ok. The test names the parsed body once, so a filter on it parses each body once."""
+    return classified.where(_is_2xx(F.col("status")) & (F.size("doc.data") > 0))
+
+
 def classification(payloads: DataFrame) -> DataFrame:
     """One row per distinct fetch_id: ``fetch_id, state, records``."""
     return (classify(payloads.dropDuplicates(["fetch_id"]))

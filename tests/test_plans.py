@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from kerbside.plans import common as C
 from kerbside.plans import entity_queries as EQ
 from kerbside.plans import jobs as J
+from kerbside.plans import layout_queries as LQ
 from kerbside.plans import payload_reports as PR
 from kerbside.plans import tile_queries as TQ
 from kerbside.sources import sinks as SK
@@ -55,6 +56,12 @@ def test_staging_clips_each_feature_once(spark, small):
     assert plan.count("array_distinct") == 1
 
 
+def test_documents_are_made_once(spark, small, root):
+    made = LQ.feature_collections(C.classified_landed(spark, small))._jdf.queryExecution().optimizedPlan().toString()
+    assert made.count("from_json(") == 1 and made.count("parseJson(") == 1
+    assert "FileScan" not in plan(LQ.to_feature_collections(spark, small, root))
+
+
 def test_days_are_written_without_sorting_a_tasks_rows(spark, root, monkeypatch):
     name, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a, **k: (seen.append(spark.conf.get(name)), write(*a, **k)))

@@ -73,7 +73,9 @@ def test_entity_classification_and_records(spark):
     c = {r.fetch_id: (r.state, r.records) for r in EN.classification(_entity_payloads(spark, rows)).collect()}
     assert c == {1: ("ok", 4), 2: ("empty", 0), 3: ("empty", 0), 4: ("failed", None), 5: ("failed", None),
                  6: ("failed", None), 7: ("failed", None), 8: ("failed", None), 9: ("failed", None)}
-    recs = EN.records(EN.classify(_entity_payloads(spark, rows))).orderBy("ordinal").collect()
+    classified = EN.classify(_entity_payloads(spark, rows))
+    assert [r.fetch_id for r in EN.ok_payloads(classified).collect()] == [1]
+    recs = EN.records(classified).orderBy("ordinal").collect()
     assert [(r.id, r.geom_type, r.lon, r.captured_at) for r in recs] == [
         ("1", "Point", 4.135, 1705276800001), ("2", "Point", 4.1, 1705312800000),
         ("3", "LineString", None, None), ("4", None, None, None)]
