@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import uuid
 
 import pytest
@@ -105,6 +106,25 @@ def test_newest_good_answers_fill_the_tables(spark, odd, root):
     assert SK.read_published(spark, root + "/last_good/published/images").count() == want
 
 
+def test_tables_are_filled_from_the_days_of_the_answers(spark, odd, root, monkeypatch):
+    plans, publish = {}, SK.publish
+    monkeypatch.setattr(SK, "publish", lambda df, target, *a: (
+        plans.update({target.rpartition("/")[2]: df._jdf.queryExecution().optimizedPlan().toString()}), publish(df, target, *a)))
+    used = IJ.publish_last_good(spark, odd, root)
+    assert len(plans) == 6
+    for plan in plans.values():
+        assert re.search(r"run_date#\d+ (IN \(|= \d)", plan) and "strategy=broadcast" in plan or "Relation" not in plan
+    # Areas that nothing was fetched for: every request is missing, and the tables become empty.
+    data = f"{root}-data"
+    J.TB.read_areas(spark, odd).limit(1).selectExpr(
+        "area_id", "label", "cast(-30 as decimal(12,8)) west", "cast(10 as decimal(12,8)) south", "cast(-29.99 as decimal(12,8)) east",
+        "cast(10.01 as decimal(12,8)) north", "cast(0.01 as decimal(12,8)) step", "14 zoom", "since", "tz").write.parquet(f"{data}/areas.parquet")
+    for name in ("entity_payloads", "tile_payloads"):
+        os.symlink(f"{odd}/{name}.parquet", f"{data}/{name}.parquet")
+    assert {r.state for r in IJ.publish_last_good(spark, data, root).collect()} == {"missing"} and used.count()
+    assert all(SK.read_published(spark, f"{root}/last_good/published/{name}").count() == 0 for name in plans)
+
+
 def test_exported_tables_hold_what_the_loads_publish(spark, small, root):
     rows = IJ.export_spatial_tables(spark, small, root)
     counts = {r.target: r["count"] for r in rows.groupBy("target").count().collect()}
