@@ -5,13 +5,14 @@ raw store under ``batch=<id>/dataset=../run_date=..`` (overwriting that batch's
 folder, so a replayed batch never doubles rows). Then the landed rows of the days it
 touched are chosen anew, from short columns: the latest run of the day wins, the latest try
 of each request wins, copies count once. Only chosen rows that were not staged
-before are parsed or decoded. Features of rows that lost their place are dropped, the others are kept as
-they are. The staged store therefore ends equal to a batch staging of the same rows, whatever
-the batch sizes, arrival order, or stops and restarts from the checkpoint.
+before are parsed or decoded. Their features are added to the day. Only a day with rows that lost their
+place, or of a batch that is tried again after a stop, is written anew from its remaining features and
+the new ones. The staged store therefore ends equal to a batch staging of the same rows, whatever the batch sizes, arrival order, or stops and restarts from the checkpoint.
 
     root/raw/batch=../dataset=../run_date=..             payload rows as they came, credential masked
     root/staged/dataset=../run_date=../layer=..          features of the landed rows
     root/chosen/dataset=../run_date=..                   ids of the rows that are staged
+    root/begun/<batch>                                   empty files, one for each batch whose staging has begun
 """
 
 from __future__ import annotations
@@ -65,8 +66,18 @@ def _stored(spark: SparkSession, root: str, schema: T.StructType, days: list[tup
     return _of_days(spark.read.schema(schema).option("basePath", root).parquet(root), days)
 
 
-def restage_days(spark: SparkSession, kind: str, root: str, days: list[tuple[str, str]]) -> None:
-    """Bring the given days of the staged store up to date with the raw rows stored for them."""
+def _growing_days(before: DataFrame, chosen: DataFrame) -> list[tuple[str, str]]:
+    """Days with staged rows, all of which are still chosen (a short list)."""
+    rows = before.join(chosen.withColumn("kept", F.lit(True)), ROW, "left")
+    lost = rows.groupBy(*LD.DAY_COLS).agg(F.count_if(F.col("kept").isNull()).alias("lost"))
+    return LD.payload_days(lost.where(F.col("lost") == 0))
+
+
+def restage_days(spark: SparkSession, kind: str, root: str, days: list[tuple[str, str]], repeated: bool = True) -> None:
+    """Bring the given days of the staged store up to date with the raw rows stored for them.
+
+    A stop may have left features of the same rows in the store. When ``repeated``, each day is therefore written whole.
+    """
     schema, key = KINDS[kind]
     raw_root, staged_root, chosen_root = under(root, "raw"), under(root, "staged"), under(root, "chosen")
     layers_of = (lambda d: [d]) if kind == "entity" else (lambda d: TL.TILE_LAYERS.get(d, ()))
@@ -81,10 +92,15 @@ def restage_days(spark: SparkSession, kind: str, root: str, days: list[tuple[str
     bodies = (raw.where(F.col("batch").isin(batches)).join(LD.if_few(fresh.select(*LD.PLACE)), LD.PLACE, "left_semi")
               .drop("batch", *LD.PLACE))
     staged_schema = J.STAGED_ENTITY_SCHEMA if kind == "entity" else J.STAGED_TILE_SCHEMA
-    # A stop between the two writes below leaves fresh rows staged but not listed: they are staged anew.
-    unchanged = LD.if_few(chosen.join(fresh, ROW, "left_anti"))
-    stays = _stored(spark, staged_root, staged_schema, days).join(unchanged, ROW, "left_semi")
-    J.stage_days(spark, stays.unionByName(_staged_rows(kind, bodies)), staged_root, days, layers_of)
+    growing = [] if repeated else _growing_days(before, chosen)
+    if growing:
+        SK.add_to_days(_staged_rows(kind, _of_days(bodies, growing)), staged_root, ("layer",))
+    # A stop before the last write below leaves fresh rows staged but not listed: they are staged anew.
+    whole = sorted(set(days) - set(growing))
+    if whole:
+        unchanged = LD.if_few(chosen.join(fresh, ROW, "left_anti"))
+        stays = _stored(spark, staged_root, staged_schema, whole).join(unchanged, ROW, "left_semi")
+        J.stage_days(spark, stays.unionByName(_staged_rows(kind, _of_days(bodies, whole))), staged_root, whole, layers_of)
     SK.replace_days(chosen, chosen_root, days)
 
 
@@ -92,7 +108,9 @@ def batch_handler(spark: SparkSession, kind: str, root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         target = under(root, "raw", f"batch={batch_id}")
         LD.redacted(batch).write.mode("overwrite").partitionBy("dataset", "run_date").parquet(target)
-        restage_days(spark, kind, root, LD.payload_days(spark.read.parquet(target).select("dataset", "run_date")))
+        days = LD.payload_days(spark.read.schema(CHOSEN_SCHEMA).parquet(target))
+        repeated = not SK.leave_mark(spark, under(root, "begun", str(batch_id)))
+        restage_days(spark, kind, root, days, repeated)
     return handle
 
 
@@ -100,7 +118,7 @@ def start_staging(spark: SparkSession, kind: str, source: str, root: str, checkp
                   files_per_batch: int | None = None, available_now: bool = True):
     """Start the staging stream over payload files at ``source`` (a folder or glob).
 
-    ``root`` receives ``raw/``, ``staged/`` and ``chosen/``; ``checkpoint`` holds the stream's
+    ``root`` receives ``raw/``, ``staged/``, ``chosen/`` and ``begun/``; ``checkpoint`` holds the stream's
     progress. With ``available_now`` the query processes what has landed and
     stops; otherwise it keeps running. Returns the StreamingQuery.
     """

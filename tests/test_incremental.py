@@ -56,6 +56,24 @@ def test_a_stop_between_the_writes_of_a_batch_doubles_nothing(spark, small, root
     assert _rows(ST.staged_store(spark, "entity", root)) == _rows(J.stage_entity_features(spark, small, root + "-whole"))
 
 
+@pytest.mark.parametrize("stopped", [False, True])
+def test_a_day_that_only_gains_rows_is_not_written_anew(spark, small, root, monkeypatch, stopped):
+    data, day = f"{root}-data", TB.read_tile_payloads(spark, small).where("run_date = '20240618'").dropDuplicates(["dataset", "z", "x", "y"])
+    day.write.parquet(f"{data}/tile_payloads.parquet")
+    day = TB.read_tile_payloads(spark, data)
+    handle, late = ST.batch_handler(spark, "tile", root), F.xxhash64("x", "y") % 3 == 0
+    handle(day.where(~late), 0)
+    before, replace_days = SK.data_files(spark, f"{root}/staged"), SK.replace_days
+    if stopped:
+        with monkeypatch.context() as patched:
+            patched.setattr(SK, "replace_days", lambda df, path, *a, **k: 1 / 0 if path.endswith("chosen") else replace_days(df, path, *a, **k))
+            with pytest.raises(ZeroDivisionError):
+                handle(day.where(late), 1)
+    handle(day.where(late), 1)
+    assert stopped or before < SK.data_files(spark, f"{root}/staged")
+    assert _rows(ST.staged_store(spark, "tile", root)) == _rows(J.stage_tile_features(spark, data, root + "-whole"))
+
+
 def test_new_days_are_merged_and_changed_days_rebuilt(spark, small, root, tmp_path, monkeypatch):
     table, data = TB.read_entity_payloads(spark, small), str(tmp_path / "data")
     days, read = sorted(r[0] for r in table.where("dataset = 'map_features'").select("run_date").distinct().collect()), []
